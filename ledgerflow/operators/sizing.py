@@ -1,0 +1,21 @@
+"""Join-side sizing: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be shipped to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast after counting at most ``max_rows + 1`` of its rows.
+
+    Beyond the limit the DataFrame is returned unmarked, and the join falls
+    back to a shuffle join (which AQE may still convert at run time from the
+    measured size).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
