@@ -122,3 +122,336 @@ def revenue_report(spark: SparkSession, root: str) -> DataFrame:
 def signal_report(spark: SparkSession, root: str) -> DataFrame:
     """The signals, newest date first, then customer and signal type."""
     return gold.signal_report(from_root(spark, root).suspicious_activity_signals)
+
+
+# ---------------------------------------------------------------- bronze --
+def _ingest_one(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
+    from ledgerflow.feeds import FEEDS
+    from ledgerflow.session import prepare
+    from ledgerflow.sources.ingest import bronze_table, ingest_feed
+    from ledgerflow.sources.landed import read_landed
+
+    prepare(spark)
+    feed = FEEDS[feed_name]
+    wh = _warehouse(spark, "bronze")
+    ingest_feed(wh, read_landed(spark, root, feed), feed)
+    return wh.read("bronze", bronze_table(feed))
+
+
+def ingest_customers_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Append every landed customer line to bronze with lineage and JSON payload."""
+    return _ingest_one(spark, root, "customers")
+
+
+def ingest_accounts_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Append every landed account line to bronze with lineage and JSON payload."""
+    return _ingest_one(spark, root, "accounts")
+
+
+def ingest_fx_rates_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Append every landed rate line to bronze with lineage and JSON payload."""
+    return _ingest_one(spark, root, "fx_rates")
+
+
+def ingest_transactions_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Append every landed transaction line to bronze with lineage and JSON payload."""
+    return _ingest_one(spark, root, "transactions")
+
+
+def ingest_feed_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Land all four feeds in one run and report the rows appended per feed."""
+    from ledgerflow.plans.rebuild import read_feeds
+    from ledgerflow.session import prepare
+    from ledgerflow.sources.ingest import ingest_feeds
+
+    prepare(spark)
+    counts = ingest_feeds(_warehouse(spark, "bronze"), read_feeds(spark, root))
+    return counts
+
+
+def ingest_new_files_only(spark: SparkSession, root: str) -> DataFrame:
+    """Land transaction files incrementally: each source file once, with the first load that offered it.
+
+    Loads arrive in two runs (the first half of the loads, then all of
+    them) followed by a rerun, which must add nothing.
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerflow.feeds import TRANSACTIONS
+    from ledgerflow.session import prepare
+    from ledgerflow.sources.ingest import land_new_files, read_landed_by_load
+    from ledgerflow.sources.landed import read_landed
+
+    prepare(spark)
+    landed = read_landed(spark, root, TRANSACTIONS)
+    loads = [r.batch_id for r in landed.select("batch_id").distinct().orderBy("batch_id").collect()]
+    middle = loads[len(loads) // 2] if loads else ""
+    wh = _warehouse(spark, "bronze")
+    land_new_files(wh, landed.where(F.col("batch_id") <= F.lit(middle)), TRANSACTIONS)
+    land_new_files(wh, landed, TRANSACTIONS)
+    land_new_files(wh, landed, TRANSACTIONS)
+    return read_landed_by_load(wh, TRANSACTIONS)
+
+
+# ----------------------------------------------------------------- audits --
+def raw_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction lines landed more than once, with copy and load counts."""
+    from ledgerflow.feeds import TRANSACTIONS
+    from ledgerflow.operators.audit import exact_duplicates
+    from ledgerflow.session import prepare
+    from ledgerflow.sources.landed import read_landed
+
+    prepare(spark)
+    return exact_duplicates(read_landed(spark, root, TRANSACTIONS), TRANSACTIONS)
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and load: rows, distinct keys, and keys whose current version came from it."""
+    from functools import reduce
+
+    from ledgerflow.feeds import ACCOUNTS, CUSTOMERS, FX_RATES, TRANSACTIONS
+    from ledgerflow.operators.audit import load_reconciliation
+
+    layers = from_root(spark, root)
+    current = {
+        "customers": layers.silver_customers,
+        "accounts": layers.silver_accounts,
+        "fx_rates": layers.silver_fx_rates,
+        "transactions": layers.latest_transactions,
+    }
+    parts = [
+        load_reconciliation(layers.landed[f.name], current[f.name], f) for f in (CUSTOMERS, ACCOUNTS, FX_RATES, TRANSACTIONS)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fx_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Rate keys landed with different rates: first and final rate, and whether a later load changed it."""
+    from ledgerflow.feeds import FX_RATES
+    from ledgerflow.operators.audit import rate_corrections
+
+    layers = from_root(spark, root)
+    return rate_corrections(layers.bronze(FX_RATES))
+
+
+# --------------------------------------------------------------- quality --
+def _published_tables(spark: SparkSession, root: str) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """Publish silver and gold once and return the stored tables by short name."""
+    from ledgerflow.operators import classify as cl
+    from ledgerflow.operators import gold as g
+    from ledgerflow.operators.signals import risk_signals
+
+    layers = from_root(spark, root)
+    wh, classified = _classified_store(spark, layers)
+    wh.replace(layers.silver_customers, "silver", "silver_customers")
+    wh.replace(layers.silver_accounts, "silver", "silver_accounts")
+    wh.replace(layers.silver_fx_rates, "silver", "silver_fx_rates")
+    wh.replace(cl.accepted(classified), "silver", "silver_transactions")
+    wh.replace(cl.rejected(classified), "silver", "silver_transactions_rejected")
+    wh.replace(g.transaction_fact(wh.read("silver", "silver_transactions")), "gold", "gold_fact_transactions")
+    fact = wh.read("gold", "gold_fact_transactions")
+    wh.replace(g.daily_customer_spend(fact), "gold", "gold_daily_customer_spend")
+    wh.replace(g.monthly_revenue(fact), "gold", "gold_monthly_revenue")
+    wh.replace(risk_signals(fact), "gold", "gold_suspicious_activity_signals")
+    tables = {
+        "customers": wh.read("silver", "silver_customers"),
+        "accounts": wh.read("silver", "silver_accounts"),
+        "fx_rates": wh.read("silver", "silver_fx_rates"),
+        "transactions": wh.read("silver", "silver_transactions"),
+        "rejected": wh.read("silver", "silver_transactions_rejected"),
+        "fact": fact,
+        "daily_spend": wh.read("gold", "gold_daily_customer_spend"),
+        "monthly_revenue": wh.read("gold", "gold_monthly_revenue"),
+        "signals": wh.read("gold", "gold_suspicious_activity_signals"),
+    }
+    return wh, tables
+
+
+def quality_suite_results(spark: SparkSession, root: str) -> DataFrame:
+    """Run the 30 configured checks on the published tables and store the results.
+
+    Failing checks are reported in the stored rows; :func:`ledgerflow.operators.quality.enforce`
+    turns them into an error for callers that must stop.
+    """
+    from ledgerflow.operators.quality import STANDARD_SUITE, run_checks
+
+    wh, tables = _published_tables(spark, root)
+    wh.append(run_checks(tables, STANDARD_SUITE), "gold", "data_quality_results")
+    return wh.read("gold", "data_quality_results")
+
+
+def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Supported currency codes, non-negative rates and creation not after update."""
+    from ledgerflow.operators.quality import EXTENDED_SUITE, run_checks
+
+    layers = from_root(spark, root)
+    tables = {
+        "silver_transactions": layers.silver_transactions,
+        "silver_accounts": layers.silver_accounts,
+        "silver_fx_rates": layers.silver_fx_rates,
+        "silver_customers": layers.silver_customers,
+    }
+    wh = _warehouse(spark, "quality")
+    wh.append(run_checks(tables, EXTENDED_SUITE), "gold", "data_quality_results")
+    return wh.read("gold", "data_quality_results")
+
+
+# -------------------------------------------------------------- analytics --
+def daily_transaction_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Daily accepted transactions, settled ones, settled USD volume and customers."""
+    from ledgerflow.operators import analytics as a
+
+    return a.daily_transaction_volume(from_root(spark, root).fact_transactions)
+
+
+def top_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most active customers by accepted transactions."""
+    from ledgerflow.operators import analytics as a
+
+    return a.top_active_customers(from_root(spark, root).fact_transactions, 10)
+
+
+def international_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of settled purchases that were international."""
+    from ledgerflow.operators import analytics as a
+
+    return a.international_share_monthly(from_root(spark, root).fact_transactions)
+
+
+def failure_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily failed and rejected latest versions, as counts and rates."""
+    from ledgerflow.operators import analytics as a
+
+    return a.failure_rate_daily(from_root(spark, root).classified)
+
+
+def monthly_revenue_by_channel_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly settled volume and fee revenue by channel and currency."""
+    from ledgerflow.operators import analytics as a
+
+    return a.monthly_revenue_by_channel_currency(from_root(spark, root).fact_transactions)
+
+
+def spend_by_country_month(spark: SparkSession, root: str) -> DataFrame:
+    """Settled USD volume per month and customer country."""
+    from ledgerflow.operators import analytics as a
+
+    layers = from_root(spark, root)
+    return a.spend_by_country_month(layers.fact_transactions, layers.silver_customers)
+
+
+def account_customer_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted transactions of customers with no record or not ACTIVE."""
+    from ledgerflow.operators import analytics as a
+
+    layers = from_root(spark, root)
+    return a.account_customer_mismatch(layers.fact_transactions, layers.silver_customers)
+
+
+def busy_customer_signal_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and day: settled purchases, channels and multi-channel signals."""
+    from ledgerflow.operators import analytics as a
+
+    layers = from_root(spark, root)
+    return a.busy_customer_signal_load(layers.fact_transactions, layers.suspicious_activity_signals)
+
+
+def customer_risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Risk signals per customer with settled purchase volume, for case review."""
+    from ledgerflow.operators import analytics as a
+
+    layers = from_root(spark, root)
+    return a.customer_risk_summary(layers.fact_transactions, layers.suspicious_activity_signals)
+
+
+def frozen_account_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted activity on frozen or closed accounts since their last change."""
+    from ledgerflow.operators import analytics as a
+
+    layers = from_root(spark, root)
+    return a.frozen_account_activity(layers.fact_transactions, layers.silver_accounts)
+
+
+def daily_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active customers per day from HLL sketches."""
+    from ledgerflow.operators import analytics as a
+
+    return a.daily_active_customers_approx(from_root(spark, root).fact_transactions)
+
+
+def amount_quantiles_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of accepted amounts per currency."""
+    from ledgerflow.operators import analytics as a
+
+    return a.amount_quantiles_by_currency(from_root(spark, root).silver_transactions)
+
+
+def heavy_hitter_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts carrying at least one percent of all landed transaction versions."""
+    from ledgerflow.operators import analytics as a
+
+    return a.heavy_hitter_accounts(from_root(spark, root).landed["transactions"])
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's settled volume and fee revenue from the monthly trend."""
+    from ledgerflow.operators import analytics as a
+
+    return a.monthly_revenue_forecast(from_root(spark, root).monthly_revenue)
+
+
+def spend_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer-day of settled spend scored against the customer's earlier days."""
+    from ledgerflow.operators import analytics as a
+
+    return a.spend_anomaly_scores(from_root(spark, root).daily_customer_spend)
+
+
+# The clock instant the future-dated report compares against.
+FUTURE_CLOCK = "2026-05-01T00:00:00"
+
+
+def future_dated_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest versions stamped after the report clock, with seconds ahead."""
+    import datetime as dt
+
+    from ledgerflow.operators import analytics as a
+
+    now = dt.datetime.fromisoformat(FUTURE_CLOCK)
+    return a.future_dated(from_root(spark, root).latest_transactions, now)
+
+
+def rejection_reason_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined transactions per transaction date and reason."""
+    from ledgerflow.operators import analytics as a
+
+    return a.rejection_reason_daily_counts(from_root(spark, root).silver_transactions_rejected)
+
+
+def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Currency and date pairs used by transactions that have no USD rate."""
+    from ledgerflow.operators import analytics as a
+
+    layers = from_root(spark, root)
+    return a.fx_rate_gaps(layers.latest_transactions, layers.silver_fx_rates)
+
+
+def transactions_in_quote_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Latest amounts converted into USD after normalising currency codes."""
+    from ledgerflow.feeds import TRANSACTIONS
+    from ledgerflow.operators import analytics as a
+    from ledgerflow.operators.conform import latest_transaction_rows
+
+    layers = from_root(spark, root)
+    rows = latest_transaction_rows(layers.bronze(TRANSACTIONS))
+    return a.transactions_in_quote_currency(rows, layers.silver_fx_rates, "USD")
+
+
+def currency_code_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised currency codes of latest versions: use, support and raw spellings."""
+    from ledgerflow.feeds import TRANSACTIONS
+    from ledgerflow.operators import analytics as a
+    from ledgerflow.operators.conform import latest_transaction_rows
+
+    layers = from_root(spark, root)
+    return a.currency_code_audit(latest_transaction_rows(layers.bronze(TRANSACTIONS)))

@@ -159,3 +159,9 @@ def latest_transactions(bronze: DataFrame) -> DataFrame:
     """Latest conformed version of each transaction, before any validation."""
     rows = transaction_rows(bronze)
     return latest_per_key(rows, TRANSACTIONS.key, transaction_order()).select(*TRANSACTION_COLUMNS)
+
+
+def latest_transaction_rows(bronze: DataFrame) -> DataFrame:
+    """Latest version of each transaction, keeping the raw feed text as ``__<field>``."""
+    rows = transaction_rows(bronze)
+    return latest_per_key(rows, TRANSACTIONS.key, transaction_order())
