@@ -455,3 +455,151 @@ def currency_code_audit(spark: SparkSession, root: str) -> DataFrame:
 
     layers = from_root(spark, root)
     return a.currency_code_audit(latest_transaction_rows(layers.bronze(TRANSACTIONS)))
+
+
+# ----------------------------------------------------------- incremental --
+def _entity_rows(layers: Layers, name: str) -> DataFrame:
+    from ledgerflow.feeds import FEEDS
+    from ledgerflow.operators import conform
+
+    bronze = layers.bronze(FEEDS[name])
+    rows = {"customers": conform.customer_rows, "accounts": conform.account_rows, "fx_rates": conform.rate_rows}[name]
+    return rows(bronze)
+
+
+def _spec(name: str):
+    from ledgerflow.plans import replay
+
+    return {"customers": replay.customer_spec, "accounts": replay.account_spec, "fx_rates": replay.rate_spec}[name]()
+
+
+def _refresh_entity(spark: SparkSession, root: str, name: str, table: str) -> DataFrame:
+    from ledgerflow.plans import replay
+
+    layers = from_root(spark, root)
+    spec = _spec(name)
+    final = replay.entity_final(replay.entity_changes(_entity_rows(layers, name), spec), spec)
+    return _publish(spark, final, "silver", table)
+
+
+def refresh_customers_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Silver customers after every load upserted in turn above the high-water mark."""
+    return _refresh_entity(spark, root, "customers", "silver_customers")
+
+
+def refresh_accounts_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Silver accounts after every load upserted in turn above the high-water mark."""
+    return _refresh_entity(spark, root, "accounts", "silver_accounts")
+
+
+def refresh_fx_rates_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rates after every load upserted in turn from the newest stored rate date."""
+    return _refresh_entity(spark, root, "fx_rates", "silver_fx_rates")
+
+
+def entity_high_water_marks(spark: SparkSession, root: str) -> DataFrame:
+    """The mark each incremental load of customers, accounts and rates filtered on."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.plans import replay
+
+    layers = from_root(spark, root)
+    parts = []
+    for name in ("customers", "accounts", "fx_rates"):
+        spec = _spec(name)
+        marks = replay.load_marks(_entity_rows(layers, name), spec.mark, spec.mark_is_date)
+        parts.append(marks.select(F.lit(name).alias("entity"), "batch_id", "mark"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def late_records_skipped_by_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Entity keys whose incrementally stored row differs from a full rebuild."""
+    from functools import reduce
+
+    from ledgerflow.plans import replay
+
+    layers = from_root(spark, root)
+    rebuilt = {"customers": layers.silver_customers, "accounts": layers.silver_accounts, "fx_rates": layers.silver_fx_rates}
+    parts = []
+    for name in ("customers", "accounts", "fx_rates"):
+        spec = _spec(name)
+        stored = replay.entity_final(replay.entity_changes(_entity_rows(layers, name), spec), spec)
+        parts.append(replay.skipped_by_mark(rebuilt[name], stored, spec))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _pieces(layers: Layers, incremental: bool = True) -> DataFrame:
+    from ledgerflow.feeds import TRANSACTIONS
+    from ledgerflow.operators import conform
+    from ledgerflow.plans import replay
+
+    accounts = replay.entity_changes(_entity_rows(layers, "accounts"), _spec("accounts"), use_mark=incremental)
+    rates = replay.entity_changes(_entity_rows(layers, "fx_rates"), _spec("fx_rates"), use_mark=incremental)
+    tx_rows = conform.transaction_rows(layers.bronze(TRANSACTIONS))
+    return replay.transaction_pieces(tx_rows, accounts, rates, layers.policy)
+
+
+def _stored_pieces(spark: SparkSession, layers: Layers, incremental: bool = True) -> DataFrame:
+    """Compute the transaction pieces once and keep them as a stored table."""
+    wh = _warehouse(spark, "replay")
+    wh.replace(_pieces(layers, incremental), "silver", "transaction_pieces")
+    return wh.read("silver", "transaction_pieces")
+
+
+def refresh_transactions_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted transactions after every load upserted in turn: late new keys load,
+    stale replays change nothing, stored rows are never deleted."""
+    from ledgerflow.plans import replay
+
+    pieces = _stored_pieces(spark, from_root(spark, root))
+    return _publish(spark, replay.incremental_transactions(pieces), "silver", "silver_transactions")
+
+
+def quarantine_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions leaving quarantine in a later load without a new version."""
+    from ledgerflow.plans import replay
+
+    layers = from_root(spark, root)
+    pieces = _stored_pieces(spark, layers)
+    loads = replay.load_ids(layers.landed["transactions"], layers.landed["accounts"], layers.landed["fx_rates"])
+    return replay.quarantine_releases(pieces, loads)
+
+
+def incremental_rebuild_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Where load-by-load accepted transactions differ from a full rebuild."""
+    from ledgerflow.plans import replay
+
+    layers = from_root(spark, root)
+    incremental = replay.incremental_transactions(_stored_pieces(spark, layers))
+    return replay.drift(incremental, layers.silver_transactions, layers.silver_transactions_rejected)
+
+
+def monthly_revenue_as_of_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue as a full rebuild would have published it after each load."""
+    from ledgerflow.plans import replay
+
+    layers = from_root(spark, root)
+    pieces = _stored_pieces(spark, layers, incremental=False)
+    loads = replay.load_ids(layers.landed["transactions"], layers.landed["accounts"], layers.landed["fx_rates"])
+    return replay.monthly_revenue_as_of(pieces, loads, layers.policy)
+
+
+# The load after which the stored transactions table is compared with later feed lines.
+TARGET_CUTOFF_LOAD = "batch_20260215"
+
+
+def versions_newer_than_target(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming versions after a cut-off load that are new keys or strictly newer than the stored table."""
+    from ledgerflow.plans.incremental import newer_than_target
+    from ledgerflow.plans.rebuild import Layers, read_feeds
+
+    spark_layers = from_root(spark, root)
+    target = from_root(spark, root, batch_id=TARGET_CUTOFF_LOAD).silver_transactions
+    from pyspark.sql import functions as F
+
+    later = {k: v.where(F.col("batch_id") > F.lit(TARGET_CUTOFF_LOAD)) for k, v in read_feeds(spark, root).items()}
+    incoming = Layers(later, spark_layers.policy).latest_transactions
+    kept = newer_than_target(incoming, target)
+    return kept.select("transaction_id", "record_updated_at", "ingested_at", "source_file", "is_new_key")
