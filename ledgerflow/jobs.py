@@ -603,3 +603,51 @@ def versions_newer_than_target(spark: SparkSession, root: str) -> DataFrame:
     incoming = Layers(later, spark_layers.policy).latest_transactions
     kept = newer_than_target(incoming, target)
     return kept.select("transaction_id", "record_updated_at", "ingested_at", "source_file", "is_new_key")
+
+
+# ------------------------------------------------------------ whole job --
+def nightly_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed load through ingest, entities, transactions, fact, marts and checks.
+
+    All pending loads are caught up in one backfill that leaves the tables a
+    load-after-load run would; quality failures are stored, not raised.
+    Returns the row count of every published table.
+    """
+    from ledgerflow.plans import nightly
+    from ledgerflow.plans.rebuild import read_feeds
+
+    wh = _warehouse(spark, "nightly")
+    nightly.backfill(spark, wh, read_feeds(spark, root), strict=False)
+    return nightly.table_counts(wh)
+
+
+def schema_evolution_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert accounts into a silver table stored under an older model.
+
+    The table is first built from the earlier half of the loads by an older
+    model (no ``account_status``, ``opened_at`` kept as text, and a
+    since-retired ``legacy_segment`` column); the current model's latest
+    versions from all loads are then upserted above the table's mark.  Old
+    rows get NULL in the new column, lose the retired one, and have
+    ``opened_at`` retyped.
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerflow.feeds import ACCOUNTS
+    from ledgerflow.operators import conform
+    from ledgerflow.plans.incremental import at_or_above_mark, upsert
+
+    layers = from_root(spark, root)
+    bronze = layers.bronze(ACCOUNTS)
+    loads = [r.batch_id for r in bronze.select("batch_id").distinct().orderBy("batch_id").collect()]
+    middle = loads[len(loads) // 2] if loads else ""
+    older = conform.conform_accounts(bronze.where(F.col("batch_id") <= F.lit(middle)))
+    old_model = older.drop("account_status").withColumns(
+        {"opened_at": F.date_format("opened_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), "legacy_segment": F.upper("account_type")}
+    )
+    wh = _warehouse(spark, "evolution")
+    wh.replace(old_model, "silver", "silver_accounts")
+    stored = wh.read("silver", "silver_accounts")
+    changes = at_or_above_mark(conform.conform_accounts(bronze), stored, "updated_at")
+    wh.replace(upsert(stored, changes, ["account_id"]), "silver", "silver_accounts")
+    return wh.read("silver", "silver_accounts")
