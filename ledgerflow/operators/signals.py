@@ -78,18 +78,8 @@ def multi_channel_flag(candidates: DataFrame, seconds: int = 86_400, keep: tuple
     )
 
 
-def risk_signals(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """All three signals in one pass over the settled purchases of ``fact``."""
-    candidates = settled(fact, purchases_only=True).select(
-        "transaction_id",
-        "customer_id",
-        "transaction_date",
-        "transaction_timestamp",
-        "channel",
-        "amount_usd",
-        "is_international",
-    )
-    flagged = multi_channel_flag(candidates, policy.band_seconds)
+def signal_rows(flagged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per candidate and signal that fires, from candidates carrying ``multi_channel``."""
 
     def signal(cond: Column, kind: str, risk: str) -> Column:
         return F.when(cond, F.struct(F.lit(kind).alias("signal_type"), F.lit(risk).alias("risk_level")))
@@ -102,15 +92,29 @@ def risk_signals(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         ),
         lambda s: s.isNotNull(),
     )
-    return (
-        flagged.withColumn("__signal", F.explode(fired))
-        .select(
-            "transaction_id",
-            "customer_id",
-            F.col("transaction_date").alias("signal_date"),
-            F.col("__signal.signal_type").alias("signal_type"),
-            F.col("__signal.risk_level").alias("risk_level"),
-            "amount_usd",
-            "channel",
-        )
+    return flagged.withColumn("__signal", F.explode(fired)).select(
+        "transaction_id",
+        "customer_id",
+        F.col("transaction_date").alias("signal_date"),
+        F.col("__signal.signal_type").alias("signal_type"),
+        F.col("__signal.risk_level").alias("risk_level"),
+        "amount_usd",
+        "channel",
     )
+
+
+CANDIDATE_COLUMNS = (
+    "transaction_id",
+    "customer_id",
+    "transaction_date",
+    "transaction_timestamp",
+    "channel",
+    "amount_usd",
+    "is_international",
+)
+
+
+def risk_signals(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """All three signals in one pass over the settled purchases of ``fact``."""
+    candidates = settled(fact, purchases_only=True).select(*CANDIDATE_COLUMNS)
+    return signal_rows(multi_channel_flag(candidates, policy.band_seconds), policy)
