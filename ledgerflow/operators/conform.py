@@ -53,72 +53,131 @@ TRANSACTION_COLUMNS = (
 
 
 def _lineage() -> list:
+    # The payload and load date are derived from the raw fields and ingest
+    # time, so they are computed after a version is chosen, not before.
     return [
         F.col("batch_id").alias("ingestion_batch_id"),
         F.col("source_file"),
         F.col("ingested_at"),
-        F.col("record_loaded_date"),
-        F.col("raw_payload"),
+        F.to_date(F.col("ingested_at")).alias("record_loaded_date"),
     ]
 
 
-def customer_rows(bronze: DataFrame) -> DataFrame:
-    """Conformed customer versions with the ranking columns kept as ``__*``."""
+def _raw(fields: tuple[str, ...]) -> list:
+    return [F.col(f).alias(f"__{f}") for f in fields]
+
+
+def _ranked_input(bronze: DataFrame, fields: tuple[str, ...], **parsed) -> DataFrame:
+    """Raw fields as ``__<field>``, lineage, and the parsed columns the ranking needs."""
     return bronze.select(
-        F.col("customer_id"),
-        F.col("full_name"),
-        fold_lower(F.col("email")).alias("email"),
-        fold_upper(F.col("country_code")).alias("country_code"),
-        parse_instant(F.col("created_at")).alias("created_at"),
-        parse_instant(F.col("updated_at")).alias("updated_at"),
-        fold_upper(F.col("customer_status")).alias("customer_status"),
-        *_lineage(),
-        *[F.col(f).alias(f"__{f}") for f in CUSTOMERS.fields],
+        *_raw(fields), F.col("batch_id"), F.col("source_file"), F.col("ingested_at"), *[c.alias(n) for n, c in parsed.items()]
     )
 
 
-def account_rows(bronze: DataFrame) -> DataFrame:
-    """Conformed account versions with the ranking columns kept as ``__*``."""
-    return bronze.select(
-        F.col("account_id"),
-        F.col("customer_id"),
-        fold_upper(F.col("account_type")).alias("account_type"),
-        fold_upper(F.col("account_currency")).alias("account_currency"),
-        parse_instant(F.col("opened_at")).alias("opened_at"),
-        parse_instant(F.col("updated_at")).alias("updated_at"),
-        fold_upper(F.col("account_status")).alias("account_status"),
+def _customer_columns() -> list:
+    return [
+        F.col("__customer_id").alias("customer_id"),
+        F.col("__full_name").alias("full_name"),
+        fold_lower(F.col("__email")).alias("email"),
+        fold_upper(F.col("__country_code")).alias("country_code"),
+        parse_instant(F.col("__created_at")).alias("created_at"),
+        F.col("updated_at"),
+        fold_upper(F.col("__customer_status")).alias("customer_status"),
+        *_lineage(),
+        payload_of(CUSTOMERS.fields).alias("raw_payload"),
+    ]
+
+
+def _account_columns() -> list:
+    return [
+        F.col("__account_id").alias("account_id"),
+        F.col("__customer_id").alias("customer_id"),
+        fold_upper(F.col("__account_type")).alias("account_type"),
+        fold_upper(F.col("__account_currency")).alias("account_currency"),
+        parse_instant(F.col("__opened_at")).alias("opened_at"),
+        F.col("updated_at"),
+        fold_upper(F.col("__account_status")).alias("account_status"),
         *_lineage(),
-        *[F.col(f).alias(f"__{f}") for f in ACCOUNTS.fields],
+        payload_of(ACCOUNTS.fields).alias("raw_payload"),
+    ]
+
+
+def _rate_columns() -> list:
+    return [
+        F.col("rate_date"),
+        F.col("base_currency"),
+        F.col("quote_currency"),
+        as_rate(F.col("__exchange_rate")).alias("exchange_rate"),
+        *_lineage(),
+        payload_of(FX_RATES.fields).alias("raw_payload"),
+    ]
+
+
+def _transaction_columns() -> list:
+    return [
+        F.col("__transaction_id").alias("transaction_id"),
+        F.col("__account_id").alias("account_id"),
+        parse_instant(F.col("__transaction_timestamp")).alias("transaction_timestamp"),
+        F.col("record_updated_at"),
+        fold_upper(F.col("__transaction_type")).alias("transaction_type"),
+        fold_upper(F.col("__channel")).alias("channel"),
+        as_money(F.col("__amount")).alias("amount"),
+        fold_upper(F.col("__currency")).alias("currency"),
+        fold_upper(F.col("__status")).alias("status"),
+        *_lineage(),
+        payload_of(TRANSACTIONS.fields).alias("raw_payload"),
+    ]
+
+
+def payload_of(fields: tuple[str, ...]):
+    """The bronze JSON payload rebuilt from the raw ``__<field>`` columns."""
+    return F.to_json(F.struct(*[F.col(f"__{f}").alias(f) for f in fields]))
+
+
+def customer_input(bronze: DataFrame) -> DataFrame:
+    return _ranked_input(bronze, CUSTOMERS.fields, updated_at=parse_instant(F.col("updated_at")))
+
+
+def account_input(bronze: DataFrame) -> DataFrame:
+    return _ranked_input(bronze, ACCOUNTS.fields, updated_at=parse_instant(F.col("updated_at")))
+
+
+def rate_input(bronze: DataFrame) -> DataFrame:
+    return _ranked_input(
+        bronze,
+        FX_RATES.fields,
+        rate_date=parse_date(F.col("rate_date")),
+        base_currency=fold_upper(F.col("base_currency")),
+        quote_currency=fold_upper(F.col("quote_currency")),
     )
 
 
+def transaction_input(bronze: DataFrame) -> DataFrame:
+    return _ranked_input(bronze, TRANSACTIONS.fields, record_updated_at=parse_instant(F.col("updated_at")))
+
+
+def customer_rows(bronze: DataFrame) -> DataFrame:
+    """Conformed customer versions with the raw fields kept as ``__*``."""
+    return customer_input(bronze).select(*_customer_columns(), *_raw_kept(CUSTOMERS.fields))
+
+
+def account_rows(bronze: DataFrame) -> DataFrame:
+    """Conformed account versions with the raw fields kept as ``__*``."""
+    return account_input(bronze).select(*_account_columns(), *_raw_kept(ACCOUNTS.fields))
+
+
 def rate_rows(bronze: DataFrame) -> DataFrame:
     """Conformed rate lines with the raw rate text kept as ``__exchange_rate``."""
-    return bronze.select(
-        parse_date(F.col("rate_date")).alias("rate_date"),
-        fold_upper(F.col("base_currency")).alias("base_currency"),
-        fold_upper(F.col("quote_currency")).alias("quote_currency"),
-        as_rate(F.col("exchange_rate")).alias("exchange_rate"),
-        *_lineage(),
-        F.col("exchange_rate").alias("__exchange_rate"),
-    )
+    return rate_input(bronze).select(*_rate_columns(), F.col("__exchange_rate"))
 
 
 def transaction_rows(bronze: DataFrame) -> DataFrame:
-    """Conformed transaction versions with the ranking columns kept as ``__*``."""
-    return bronze.select(
-        F.col("transaction_id"),
-        F.col("account_id"),
-        parse_instant(F.col("transaction_timestamp")).alias("transaction_timestamp"),
-        parse_instant(F.col("updated_at")).alias("record_updated_at"),
-        fold_upper(F.col("transaction_type")).alias("transaction_type"),
-        fold_upper(F.col("channel")).alias("channel"),
-        as_money(F.col("amount")).alias("amount"),
-        fold_upper(F.col("currency")).alias("currency"),
-        fold_upper(F.col("status")).alias("status"),
-        *_lineage(),
-        *[F.col(f).alias(f"__{f}") for f in TRANSACTIONS.fields],
-    )
+    """Conformed transaction versions with the raw fields kept as ``__*``."""
+    return transaction_input(bronze).select(*_transaction_columns(), *_raw_kept(TRANSACTIONS.fields))
+
+
+def _raw_kept(fields: tuple[str, ...]) -> list:
+    return [F.col(f"__{f}") for f in fields]
 
 
 def customer_order() -> list:
@@ -138,30 +197,35 @@ def rate_order() -> list:
 
 
 def conform_customers(bronze: DataFrame) -> DataFrame:
-    """Current conformed row per customer_id."""
-    rows = customer_rows(bronze)
-    return latest_per_key(rows, CUSTOMERS.key, customer_order()).select(*CUSTOMER_COLUMNS)
+    """Current conformed row per customer_id.
+
+    The version is chosen on the raw lines (only the ranking columns are
+    parsed first), and the remaining parsing, case folding and the payload
+    are computed for the chosen rows only.
+    """
+    picked = latest_per_key(customer_input(bronze), ["__customer_id"], customer_order())
+    return picked.select(*_customer_columns())
 
 
 def conform_accounts(bronze: DataFrame) -> DataFrame:
     """Current conformed row per account_id; accounts of unknown customers are kept."""
-    rows = account_rows(bronze)
-    return latest_per_key(rows, ACCOUNTS.key, account_order()).select(*ACCOUNT_COLUMNS)
+    picked = latest_per_key(account_input(bronze), ["__account_id"], account_order())
+    return picked.select(*_account_columns())
 
 
 def conform_fx_rates(bronze: DataFrame) -> DataFrame:
     """One current rate per (date, base, quote); zero and negative rates are kept."""
-    rows = rate_rows(bronze)
-    return latest_per_key(rows, FX_RATES.key, rate_order()).select(*RATE_COLUMNS)
+    picked = latest_per_key(rate_input(bronze), list(FX_RATES.key), rate_order())
+    return picked.select(*_rate_columns())
 
 
 def latest_transactions(bronze: DataFrame) -> DataFrame:
     """Latest conformed version of each transaction, before any validation."""
-    rows = transaction_rows(bronze)
-    return latest_per_key(rows, TRANSACTIONS.key, transaction_order()).select(*TRANSACTION_COLUMNS)
+    picked = latest_per_key(transaction_input(bronze), ["__transaction_id"], transaction_order())
+    return picked.select(*_transaction_columns())
 
 
 def latest_transaction_rows(bronze: DataFrame) -> DataFrame:
     """Latest version of each transaction, keeping the raw feed text as ``__<field>``."""
-    rows = transaction_rows(bronze)
-    return latest_per_key(rows, TRANSACTIONS.key, transaction_order())
+    picked = latest_per_key(transaction_input(bronze), ["__transaction_id"], transaction_order())
+    return picked.select(*_transaction_columns(), *_raw_kept(TRANSACTIONS.fields))

@@ -17,6 +17,10 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Versions of one record arrive in different loads and files, so a
+    # map-side top-1 per key (WindowGroupLimit before the shuffle) almost
+    # never drops a row but always costs a full sort of the map output.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
