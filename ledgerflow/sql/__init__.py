@@ -8,5 +8,6 @@ self-join.
 """
 
 from ledgerflow.sql.rebuild import REBUILD_SQL
+from ledgerflow.sql.reports import REPORT_SQL
 
-__all__ = ["REBUILD_SQL"]
+__all__ = ["REBUILD_SQL", "REPORT_SQL"]
