@@ -104,9 +104,25 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, from_root(spark, root).monthly_revenue, "gold", "gold_monthly_revenue")
 
 
+def _stored_fact(spark: SparkSession, layers: Layers) -> tuple[Warehouse, DataFrame]:
+    """Publish the fact table once and return its stored copy for the marts."""
+    wh = _warehouse(spark, "gold")
+    wh.replace(layers.fact_transactions, "gold", "gold_fact_transactions")
+    return wh, wh.read("gold", "gold_fact_transactions")
+
+
 def suspicious_activity_signals(spark: SparkSession, root: str) -> DataFrame:
-    """Large, international and multi-channel signals, replacing the gold table."""
-    return _publish(spark, from_root(spark, root).suspicious_activity_signals, "gold", "gold_suspicious_activity_signals")
+    """Large, international and multi-channel signals, replacing the gold table.
+
+    The signals read the fact table twice (summaries and the rows), so they
+    are computed from the published fact rather than from its plan.
+    """
+    from ledgerflow.operators.signals import risk_signals
+
+    layers = from_root(spark, root)
+    wh, fact = _stored_fact(spark, layers)
+    wh.replace(risk_signals(fact, layers.policy), "gold", "gold_suspicious_activity_signals")
+    return wh.read("gold", "gold_suspicious_activity_signals")
 
 
 def spend_report(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +137,7 @@ def revenue_report(spark: SparkSession, root: str) -> DataFrame:
 
 def signal_report(spark: SparkSession, root: str) -> DataFrame:
     """The signals, newest date first, then customer and signal type."""
-    return gold.signal_report(from_root(spark, root).suspicious_activity_signals)
+    return gold.signal_report(suspicious_activity_signals(spark, root))
 
 
 # ---------------------------------------------------------------- bronze --
@@ -352,16 +368,22 @@ def busy_customer_signal_load(spark: SparkSession, root: str) -> DataFrame:
     """Per customer and day: settled purchases, channels and multi-channel signals."""
     from ledgerflow.operators import analytics as a
 
+    from ledgerflow.operators.signals import risk_signals
+
     layers = from_root(spark, root)
-    return a.busy_customer_signal_load(layers.fact_transactions, layers.suspicious_activity_signals)
+    _, fact = _stored_fact(spark, layers)
+    return a.busy_customer_signal_load(fact, risk_signals(fact, layers.policy))
 
 
 def customer_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     """Risk signals per customer with settled purchase volume, for case review."""
     from ledgerflow.operators import analytics as a
 
+    from ledgerflow.operators.signals import risk_signals
+
     layers = from_root(spark, root)
-    return a.customer_risk_summary(layers.fact_transactions, layers.suspicious_activity_signals)
+    _, fact = _stored_fact(spark, layers)
+    return a.customer_risk_summary(fact, risk_signals(fact, layers.policy))
 
 
 def frozen_account_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -7,14 +7,18 @@ Three rules, one output row per transaction and rule that fires:
 * MULTI_CHANNEL_24H (MEDIUM): the same customer has another settled
   purchase on a different channel within 24 hours (both rows flag).
 
-The 24-hour band is a self-join in spirit, but pairing rows would be
-quadratic for a busy customer.  Instead each purchase is placed in its
-day bucket and copied into the two neighbouring buckets; within one
-(customer, bucket) partition, ordered by time, the nearest earlier and
-later purchase on another channel are found with ``lag``/``lead`` and a
-running ``last``.  Any partner within 24 hours lies in an adjacent bucket,
-so the answer is exact, and a hot customer is spread over its days
-instead of landing in one task.
+The 24-hour band is a self-join in spirit, but pairing rows is quadratic
+for a busy customer, and even a window per customer puts all of a hot
+customer's purchases in one task.  Instead, time is cut into buckets as
+wide as the band.  Two purchases in the same bucket are always within the
+band; a purchase in bucket ``b`` can only reach buckets ``b - 1`` and
+``b + 1`` otherwise, and only the latest (resp. earliest) purchase of
+another channel there matters.  So each (customer, bucket) is summarised
+by the number of channels it holds and, for the two channels with the
+latest and the two with the earliest purchase, those times.  The summary
+is built by aggregations (partial aggregation absorbs hot customers) and
+joined back to the purchases on (customer, bucket): an equi-join that AQE
+can split when one customer's day is huge.  The answer is exact.
 """
 
 from __future__ import annotations
@@ -34,48 +38,77 @@ from ledgerflow.policy import (
 
 SIGNAL_COLUMNS = ("transaction_id", "customer_id", "signal_date", "signal_type", "risk_level", "amount_usd", "channel")
 
-# Spread of partitions used for purchases that cannot take part in the band
-# check (no customer, channel or time), so they never pile into one task.
-_PASS_THROUGH_SPREAD = 4096
 
+def bucket_summaries(points: DataFrame) -> DataFrame:
+    """Per (customer_id, __bucket): the number of channels, and for the two
+    channels with the latest purchase their channel and time (``__last1_ch``,
+    ``__last1``, ``__last2``), likewise for the earliest (``__first1_ch``,
+    ``__first1``, ``__first2``).
 
-def multi_channel_flag(candidates: DataFrame, seconds: int = 86_400, keep: tuple[str, ...] | None = None) -> DataFrame:
-    """Add ``multi_channel`` to each candidate: another candidate of the same
-    customer on a different channel lies within ``seconds`` (inclusive,
-    whole epoch seconds).  Rows with a NULL customer, channel or time get false.
-
-    One shuffle on (customer, bucket) and two sorts inside it.
+    ``points`` holds ``customer_id, channel, __sec, __bucket`` for eligible
+    purchases.  Rows are first reduced per channel, so the window that ranks
+    channels sees a handful of rows per cell.
     """
-    keep = tuple(candidates.columns) if keep is None else keep
-    sec = epoch_seconds(F.col("transaction_timestamp"))
-    eligible = F.col("customer_id").isNotNull() & F.col("channel").isNotNull() & sec.isNotNull()
-    base = candidates.select(*keep, sec.alias("__sec"), eligible.alias("__eligible"))
-    bucket = F.floor(F.col("__sec") / F.lit(seconds))
-    offsets = F.when(F.col("__eligible"), F.array(F.lit(-1), F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    spread = F.pmod(F.xxhash64("transaction_id"), F.lit(_PASS_THROUGH_SPREAD))
-    copies = base.withColumn("__offset", F.explode(offsets)).withColumn(
-        "__part", F.when(F.col("__eligible"), bucket + F.col("__offset")).otherwise(-1 - spread)
+    cell = ["customer_id", "__bucket"]
+    per_channel = points.groupBy(*cell, "channel").agg(F.max("__sec").alias("__hi"), F.min("__sec").alias("__lo"))
+    by_last = Window.partitionBy(*cell).orderBy(F.col("__hi").desc(), F.col("channel"))
+    by_first = Window.partitionBy(*cell).orderBy(F.col("__lo").asc(), F.col("channel"))
+    ranked = per_channel.withColumns(
+        {"__r_last": F.row_number().over(by_last), "__r_first": F.row_number().over(by_first)}
+    )
+    return ranked.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("__channels"),
+        F.max(F.when(F.col("__r_last") == 1, F.col("channel"))).alias("__last1_ch"),
+        F.max(F.when(F.col("__r_last") == 1, F.col("__hi"))).alias("__last1"),
+        F.max(F.when(F.col("__r_last") == 2, F.col("__hi"))).alias("__last2"),
+        F.max(F.when(F.col("__r_first") == 1, F.col("channel"))).alias("__first1_ch"),
+        F.max(F.when(F.col("__r_first") == 1, F.col("__lo"))).alias("__first1"),
+        F.max(F.when(F.col("__r_first") == 2, F.col("__lo"))).alias("__first2"),
     )
 
-    part = ["customer_id", "__part"]
-    up = Window.partitionBy(*part).orderBy(F.col("__sec").asc(), F.col("transaction_id").asc())
-    down = Window.partitionBy(*part).orderBy(F.col("__sec").desc(), F.col("transaction_id").desc())
-    running_up = up.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running_down = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def switch(neighbour_channel: Column, neighbour_sec: Column) -> Column:
-        return F.when(neighbour_channel != F.col("channel"), neighbour_sec)
 
-    flagged = (
-        copies.withColumn("__prev_mark", switch(F.lag("channel").over(up), F.lag("__sec").over(up)))
-        .withColumn("__prev_other", F.last("__prev_mark", ignorenulls=True).over(running_up))
-        .withColumn("__next_mark", switch(F.lag("channel").over(down), F.lag("__sec").over(down)))
-        .withColumn("__next_other", F.last("__next_mark", ignorenulls=True).over(running_down))
+def neighbourhoods(summary: DataFrame) -> DataFrame:
+    """Per (customer_id, __bucket): the summaries of the bucket itself
+    (``__same``), the one before (``__prev``) and the one after (``__next``)."""
+    stats = F.struct(*[c for c in summary.columns if c not in ("customer_id", "__bucket")])
+    placed = summary.select(
+        "customer_id",
+        F.explode(
+            F.array(
+                F.struct((F.col("__bucket") + 0).alias("b"), F.lit("same").alias("role"), stats.alias("s")),
+                F.struct((F.col("__bucket") + 1).alias("b"), F.lit("prev").alias("role"), stats.alias("s")),
+                F.struct((F.col("__bucket") - 1).alias("b"), F.lit("next").alias("role"), stats.alias("s")),
+            )
+        ).alias("__p"),
     )
-    near = ((F.col("__sec") - F.col("__prev_other")) <= seconds) | ((F.col("__next_other") - F.col("__sec")) <= seconds)
-    return flagged.where(F.col("__offset") == 0).select(
-        *keep, (F.col("__eligible") & F.coalesce(near, F.lit(False))).alias("multi_channel")
+    return placed.groupBy("customer_id", F.col("__p.b").alias("__bucket")).agg(
+        *[F.max(F.when(F.col("__p.role") == role, F.col("__p.s"))).alias(f"__{role}") for role in ("same", "prev", "next")]
+    )
+
+
+def multi_channel_flag(candidates: DataFrame, seconds: int = 86_400, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Add ``multi_channel`` to each candidate: another candidate of the same
+    customer on a different channel lies within ``seconds`` (inclusive, whole
+    epoch seconds).  Rows with a NULL customer, channel or time get false.
+    """
+    keep = tuple(candidates.columns) if keep is None else keep
+    sec = epoch_seconds(F.col("transaction_timestamp"))
+    base = candidates.select(*keep, sec.alias("__sec")).withColumn(
+        "__bucket", F.floor(F.col("__sec") / F.lit(seconds))
     )
+    eligible = F.col("customer_id").isNotNull() & F.col("channel").isNotNull() & F.col("__sec").isNotNull()
+    summary = bucket_summaries(base.where(eligible).select("customer_id", "channel", "__sec", "__bucket"))
+    joined = base.join(neighbourhoods(summary), ["customer_id", "__bucket"], "left")
+
+    def other(role: str, which: str) -> Column:
+        best_channel = F.col(f"{role}.__{which}1_ch")
+        return F.when(best_channel != F.col("channel"), F.col(f"{role}.__{which}1")).otherwise(F.col(f"{role}.__{which}2"))
+
+    same = F.col("__same.__channels") >= 2
+    before = (F.col("__sec") - other("__prev", "last")) <= seconds
+    after = (other("__next", "first") - F.col("__sec")) <= seconds
+    flag = eligible & F.coalesce(same | before | after, F.lit(False))
+    return joined.select(*keep, F.coalesce(flag, F.lit(False)).alias("multi_channel"))
 
 
 def signal_rows(flagged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
