@@ -481,12 +481,10 @@ def currency_code_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- incremental --
 def _entity_rows(layers: Layers, name: str) -> DataFrame:
+    """Bronze lines of one entity feed."""
     from ledgerflow.feeds import FEEDS
-    from ledgerflow.operators import conform
 
-    bronze = layers.bronze(FEEDS[name])
-    rows = {"customers": conform.customer_rows, "accounts": conform.account_rows, "fx_rates": conform.rate_rows}[name]
-    return rows(bronze)
+    return layers.bronze(FEEDS[name])
 
 
 def _spec(name: str):
@@ -531,7 +529,7 @@ def entity_high_water_marks(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in ("customers", "accounts", "fx_rates"):
         spec = _spec(name)
-        marks = replay.load_marks(_entity_rows(layers, name), spec.mark, spec.mark_is_date)
+        marks = replay.entity_marks(_entity_rows(layers, name), spec)
         parts.append(marks.select(F.lit(name).alias("entity"), "batch_id", "mark"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -559,8 +557,7 @@ def _pieces(layers: Layers, incremental: bool = True) -> DataFrame:
 
     accounts = replay.entity_changes(_entity_rows(layers, "accounts"), _spec("accounts"), use_mark=incremental)
     rates = replay.entity_changes(_entity_rows(layers, "fx_rates"), _spec("fx_rates"), use_mark=incremental)
-    tx_rows = conform.transaction_rows(layers.bronze(TRANSACTIONS))
-    return replay.transaction_pieces(tx_rows, accounts, rates, layers.policy)
+    return replay.transaction_pieces(layers.bronze(TRANSACTIONS), accounts, rates, layers.policy)
 
 
 def _stored_pieces(spark: SparkSession, layers: Layers, incremental: bool = True) -> DataFrame:

@@ -74,7 +74,7 @@ def _ranked_input(bronze: DataFrame, fields: tuple[str, ...], **parsed) -> DataF
     )
 
 
-def _customer_columns() -> list:
+def customer_columns() -> list:
     return [
         F.col("__customer_id").alias("customer_id"),
         F.col("__full_name").alias("full_name"),
@@ -88,7 +88,7 @@ def _customer_columns() -> list:
     ]
 
 
-def _account_columns() -> list:
+def account_columns() -> list:
     return [
         F.col("__account_id").alias("account_id"),
         F.col("__customer_id").alias("customer_id"),
@@ -102,7 +102,7 @@ def _account_columns() -> list:
     ]
 
 
-def _rate_columns() -> list:
+def rate_columns() -> list:
     return [
         F.col("rate_date"),
         F.col("base_currency"),
@@ -113,7 +113,7 @@ def _rate_columns() -> list:
     ]
 
 
-def _transaction_columns() -> list:
+def transaction_columns() -> list:
     return [
         F.col("__transaction_id").alias("transaction_id"),
         F.col("__account_id").alias("account_id"),
@@ -158,22 +158,22 @@ def transaction_input(bronze: DataFrame) -> DataFrame:
 
 def customer_rows(bronze: DataFrame) -> DataFrame:
     """Conformed customer versions with the raw fields kept as ``__*``."""
-    return customer_input(bronze).select(*_customer_columns(), *_raw_kept(CUSTOMERS.fields))
+    return customer_input(bronze).select(*customer_columns(), *_raw_kept(CUSTOMERS.fields))
 
 
 def account_rows(bronze: DataFrame) -> DataFrame:
     """Conformed account versions with the raw fields kept as ``__*``."""
-    return account_input(bronze).select(*_account_columns(), *_raw_kept(ACCOUNTS.fields))
+    return account_input(bronze).select(*account_columns(), *_raw_kept(ACCOUNTS.fields))
 
 
 def rate_rows(bronze: DataFrame) -> DataFrame:
     """Conformed rate lines with the raw rate text kept as ``__exchange_rate``."""
-    return rate_input(bronze).select(*_rate_columns(), F.col("__exchange_rate"))
+    return rate_input(bronze).select(*rate_columns(), F.col("__exchange_rate"))
 
 
 def transaction_rows(bronze: DataFrame) -> DataFrame:
     """Conformed transaction versions with the raw fields kept as ``__*``."""
-    return transaction_input(bronze).select(*_transaction_columns(), *_raw_kept(TRANSACTIONS.fields))
+    return transaction_input(bronze).select(*transaction_columns(), *_raw_kept(TRANSACTIONS.fields))
 
 
 def _raw_kept(fields: tuple[str, ...]) -> list:
@@ -204,28 +204,28 @@ def conform_customers(bronze: DataFrame) -> DataFrame:
     are computed for the chosen rows only.
     """
     picked = latest_per_key(customer_input(bronze), ["__customer_id"], customer_order())
-    return picked.select(*_customer_columns())
+    return picked.select(*customer_columns())
 
 
 def conform_accounts(bronze: DataFrame) -> DataFrame:
     """Current conformed row per account_id; accounts of unknown customers are kept."""
     picked = latest_per_key(account_input(bronze), ["__account_id"], account_order())
-    return picked.select(*_account_columns())
+    return picked.select(*account_columns())
 
 
 def conform_fx_rates(bronze: DataFrame) -> DataFrame:
     """One current rate per (date, base, quote); zero and negative rates are kept."""
     picked = latest_per_key(rate_input(bronze), list(FX_RATES.key), rate_order())
-    return picked.select(*_rate_columns())
+    return picked.select(*rate_columns())
 
 
 def latest_transactions(bronze: DataFrame) -> DataFrame:
     """Latest conformed version of each transaction, before any validation."""
     picked = latest_per_key(transaction_input(bronze), ["__transaction_id"], transaction_order())
-    return picked.select(*_transaction_columns())
+    return picked.select(*transaction_columns())
 
 
 def latest_transaction_rows(bronze: DataFrame) -> DataFrame:
     """Latest version of each transaction, keeping the raw feed text as ``__<field>``."""
     picked = latest_per_key(transaction_input(bronze), ["__transaction_id"], transaction_order())
-    return picked.select(*_transaction_columns(), *_raw_kept(TRANSACTIONS.fields))
+    return picked.select(*transaction_columns(), *_raw_kept(TRANSACTIONS.fields))

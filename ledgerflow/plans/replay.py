@@ -24,7 +24,7 @@ window over those pieces; nothing is computed per (key, load) pair.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,11 +42,20 @@ BEFORE_FIRST_LOAD = ""
 
 @dataclass(frozen=True)
 class EntitySpec:
-    """How one entity feed is versioned and marked."""
+    """How one entity feed is versioned, conformed and marked.
+
+    ``prepare`` turns bronze lines into ranking input (raw fields as
+    ``__<field>``, lineage, and the parsed columns the ranking needs);
+    ``keys`` and ``rank`` are columns of that input; ``conformed`` builds the
+    published columns from it, after a version is chosen.
+    """
 
     name: str
+    prepare: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    out_keys: tuple[str, ...]
     rank: tuple[Column, ...]
+    conformed: Callable[[], list[Column]]
     columns: tuple[str, ...]
     mark: str
     mark_is_date: bool = False
@@ -56,93 +65,119 @@ def _rank_struct(rank: Sequence[Column]) -> Column:
     return F.struct(*[c.alias(f"r{i}") for i, c in enumerate(rank)])
 
 
+def _raw_rank(parsed: str, fields: Sequence[str]) -> tuple[Column, ...]:
+    return (F.col(parsed), F.col("ingested_at"), F.col("source_file"), *[F.col(f"__{f}") for f in fields])
+
+
 def customer_spec() -> EntitySpec:
     return EntitySpec(
-        "customers",
-        ("customer_id",),
-        (F.col("updated_at"), F.col("ingested_at"), F.col("source_file"), *[F.col(f"__{f}") for f in conform.CUSTOMERS.fields]),
-        conform.CUSTOMER_COLUMNS,
-        "updated_at",
+        "customers", conform.customer_input, ("__customer_id",), ("customer_id",),
+        _raw_rank("updated_at", conform.CUSTOMERS.fields), conform.customer_columns, conform.CUSTOMER_COLUMNS, "updated_at",
     )
 
 
 def account_spec() -> EntitySpec:
     return EntitySpec(
-        "accounts",
-        ("account_id",),
-        (F.col("updated_at"), F.col("ingested_at"), F.col("source_file"), *[F.col(f"__{f}") for f in conform.ACCOUNTS.fields]),
-        conform.ACCOUNT_COLUMNS,
-        "updated_at",
+        "accounts", conform.account_input, ("__account_id",), ("account_id",),
+        _raw_rank("updated_at", conform.ACCOUNTS.fields), conform.account_columns, conform.ACCOUNT_COLUMNS, "updated_at",
     )
 
 
 def rate_spec() -> EntitySpec:
+    keys = ("rate_date", "base_currency", "quote_currency")
     return EntitySpec(
-        "fx_rates",
-        ("rate_date", "base_currency", "quote_currency"),
+        "fx_rates", conform.rate_input, keys, keys,
         (F.col("ingested_at"), F.col("source_file"), F.col("__exchange_rate")),
-        conform.RATE_COLUMNS,
-        "rate_date",
-        mark_is_date=True,
+        conform.rate_columns, conform.RATE_COLUMNS, "rate_date", mark_is_date=True,
     )
 
 
-def transaction_rank() -> tuple[Column, ...]:
-    return (
-        F.col("record_updated_at"),
-        F.col("ingested_at"),
-        F.col("source_file"),
-        *[F.col(f"__{f}") for f in conform.TRANSACTIONS.fields],
+def transaction_spec() -> EntitySpec:
+    return EntitySpec(
+        "transactions", conform.transaction_input, ("__transaction_id",), ("transaction_id",),
+        _raw_rank("record_updated_at", conform.TRANSACTIONS.fields), conform.transaction_columns,
+        conform.TRANSACTION_COLUMNS, "record_updated_at",
     )
 
 
-def version_history(rows: DataFrame, keys: Sequence[str], rank: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+def transaction_rank() -> tuple[Column, ...]:
+    """Version order of conformed transaction rows (raw fields kept as ``__<field>``)."""
+    return _raw_rank("record_updated_at", conform.TRANSACTIONS.fields)
+
+
+def version_history(prepared: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
     """Per key and load carrying it: the greatest version seen up to that load.
 
-    ``rows`` are conformed versions, whose load id is ``ingestion_batch_id``.
-    Returns ``keys, batch_id, v`` where ``v`` is a struct with the rank
-    (``v.rank``) and the conformed columns.  Structs compare field by field
-    with NULL lowest, which is the version order.
+    ``prepared`` holds ranking input whose load id is ``batch_id``.  Returns
+    ``__k0.., __load, v`` where ``v`` is a struct of the rank (``v.rank``) and
+    every input column.  Structs compare field by field with NULL lowest,
+    which is the version order.
+
+    One shuffle on the key: a running ``max`` over the key's lines ordered by
+    load (a range frame, so all lines of a load see the same value), then one
+    row per (key, load), which needs no further exchange because the data is
+    already partitioned by the key.  Only raw text crosses the shuffle.
     """
-    version = F.struct(_rank_struct(rank).alias("rank"), *[F.col(c) for c in columns])
-    per_load = rows.groupBy(*keys, F.col("ingestion_batch_id").alias("batch_id")).agg(F.max(version).alias("v"))
-    w = Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_load.withColumn("v", F.max("v").over(w))
+    version = F.struct(_rank_struct(rank).alias("rank"), *[F.col(c) for c in prepared.columns])
+    w = Window.partitionBy(*keys).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = prepared.select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+        F.col("batch_id").alias("__load"),
+        F.max(version).over(w).alias("v"),
+    )
+    names = [f"__k{i}" for i in range(len(keys))]
+    return running.groupBy(*names, "__load").agg(F.first("v").alias("v"))
+
+
+def conformed_history(hist: DataFrame, spec: EntitySpec) -> DataFrame:
+    """``version_history`` with each chosen version conformed: ``keys, batch_id, v``."""
+    flat = hist.select(*[f"__k{i}" for i in range(len(spec.keys))], "__load", "v.*")
+    version = F.struct(F.col("rank"), *spec.conformed())
+    return flat.select(
+        *[F.col(f"__k{i}").alias(k) for i, k in enumerate(spec.out_keys)],
+        F.col("__load").alias("batch_id"),
+        version.alias("v"),
+    )
 
 
-def load_marks(rows: DataFrame, mark: str, is_date: bool) -> DataFrame:
+def load_marks(prepared: DataFrame, mark: str, is_date: bool) -> DataFrame:
     """The high-water mark each load compares against: the greatest value landed before it.
 
-    ``rows`` are conformed lines (load id ``ingestion_batch_id``); one row per load.  The
-    per-load maxima are few (one per load), so the running max runs in a
-    single small window.
+    One row per load.  The per-load maxima are few (one per load), so the
+    running max runs in a single small window.
     """
     floor = F.lit(EMPTY_MARK).cast("timestamp")
     value = F.col(mark).cast("timestamp") if is_date else F.col(mark)
-    per_load = rows.groupBy(F.col("ingestion_batch_id").alias("batch_id")).agg(F.max(value).alias("__m"))
+    per_load = prepared.groupBy("batch_id").agg(F.max(value).alias("__m"))
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     return per_load.select("batch_id", F.greatest(floor, F.coalesce(F.max("__m").over(w), floor)).alias("mark"))
 
 
-def entity_changes(rows: DataFrame, spec: EntitySpec, use_mark: bool = True) -> DataFrame:
+def entity_marks(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
+    """High-water mark of every load of one entity feed."""
+    return load_marks(spec.prepare(bronze), spec.mark, spec.mark_is_date)
+
+
+def entity_changes(bronze: DataFrame, spec: EntitySpec, use_mark: bool = True) -> DataFrame:
     """Loads at which the stored row of each key changed, with the row stored.
 
     With ``use_mark`` (incremental loads) a key's newest version is stored
     only when its mark column is at least the load's high-water mark; a NULL
     never qualifies.  Without it (full rebuilds) every change point stores.
-    Returns ``keys, batch_id, v`` with ``v`` the stored version.
+    Returns ``keys, batch_id, v`` with ``v`` the stored (conformed) version.
     """
-    hist = version_history(rows, spec.keys, spec.rank, spec.columns)
+    prepared = spec.prepare(bronze)
+    hist = conformed_history(version_history(prepared, spec.keys, spec.rank), spec)
     if not use_mark:
         return hist
-    marks = checked_broadcast(load_marks(rows, spec.mark, spec.mark_is_date))
+    marks = checked_broadcast(load_marks(prepared, spec.mark, spec.mark_is_date))
     value = F.col(f"v.{spec.mark}").cast("timestamp") if spec.mark_is_date else F.col(f"v.{spec.mark}")
     return hist.join(marks, "batch_id").where(value.isNotNull() & (value >= F.col("mark"))).drop("mark")
 
 
 def entity_final(changes: DataFrame, spec: EntitySpec) -> DataFrame:
     """The stored table after the last load: the last stored row per key."""
-    last = changes.groupBy(*[F.col(k) for k in spec.keys]).agg(F.max_by("v", "batch_id").alias("v"))
+    last = changes.groupBy(*[F.col(k) for k in spec.out_keys]).agg(F.max_by("v", "batch_id").alias("v"))
     return last.select(*[F.col(f"v.{c}").alias(c) for c in spec.columns])
 
 
@@ -177,7 +212,7 @@ def _earlier_end(a: Column, b: Column) -> Column:
 
 
 def transaction_pieces(
-    tx_rows: DataFrame,
+    tx_bronze: DataFrame,
     account_changes: DataFrame,
     rate_changes: DataFrame,
     policy: Policy = DEFAULT_POLICY,
@@ -188,7 +223,8 @@ def transaction_pieces(
     Returns one row per piece: ``transaction_id, start, end`` and the columns
     of a classified latest version (``rejection_reason``, ``amount_usd``, ...).
     """
-    hist = version_history(tx_rows, ["transaction_id"], transaction_rank(), conform.TRANSACTION_COLUMNS)
+    spec = transaction_spec()
+    hist = conformed_history(version_history(spec.prepare(tx_bronze), spec.keys, spec.rank), spec)
     w = Window.partitionBy("transaction_id").orderBy("batch_id")
     tx = hist.select(
         "transaction_id",
@@ -398,7 +434,7 @@ def drift(incremental: DataFrame, rebuild: DataFrame, rebuild_rejected: DataFram
 
 def skipped_by_mark(rebuild: DataFrame, stored: DataFrame, spec: EntitySpec) -> DataFrame:
     """Keys of the rebuild whose incrementally stored row is missing or differs."""
-    keys = list(spec.keys)
+    keys = list(spec.out_keys)
     cols = [c for c in spec.columns]
     reb = rebuild.select(*keys, F.struct(*cols).alias("__r"))
     sto = stored.select(*[F.col(k).alias(f"__s_{k}") for k in keys], F.struct(*cols).alias("__s"))
