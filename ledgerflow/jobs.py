@@ -670,3 +670,18 @@ def schema_evolution_upsert(spark: SparkSession, root: str) -> DataFrame:
     changes = at_or_above_mark(conform.conform_accounts(bronze), stored, "updated_at")
     wh.replace(upsert(stored, changes, ["account_id"]), "silver", "silver_accounts")
     return wh.read("silver", "silver_accounts")
+
+
+def fee_revenue_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly settled volume and fee revenue by the paying account's type."""
+    from ledgerflow.operators import analytics as a
+
+    layers = from_root(spark, root)
+    return a.fee_revenue_by_account_type(layers.fact_transactions, layers.silver_accounts)
+
+
+def settlement_lag_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily time from event to settled version of settled purchases."""
+    from ledgerflow.operators import analytics as a
+
+    return a.settlement_lag_daily(from_root(spark, root).fact_transactions)

@@ -367,3 +367,48 @@ def spend_anomaly_scores(daily: DataFrame, min_history: int = 3) -> DataFrame:
         (F.abs(z) >= 3).alias("is_anomaly"),
     )
 
+
+
+def fee_revenue_by_account_type(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly settled volume and fee revenue per account type of the paying account.
+
+    Rows are summed per (month, account) before the join to accounts, so a
+    busy account contributes one row per month to the join.
+    """
+    per_account = (
+        settled(fact)
+        .groupBy(month_start(F.col("transaction_date")).alias("revenue_month"), "account_id")
+        .agg(_count().alias("__n"), F.sum("amount_usd").alias("__v"), F.sum("fee_amount_usd").alias("__f"))
+    )
+    types = accounts.select("account_id", "account_type")
+    return (
+        per_account.join(types, "account_id", "left")
+        .groupBy("revenue_month", "account_type")
+        .agg(
+            F.countDistinct("account_id").alias("accounts"),
+            F.sum("__n").alias("settled_transactions"),
+            F.sum("__v").cast(MONEY).alias("settled_volume_usd"),
+            F.sum("__f").cast(MONEY).alias("revenue_usd"),
+        )
+    )
+
+
+def settlement_lag_daily(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per transaction date, how long settled purchases took from event to their settled version.
+
+    The lag is the settled version's update time minus the event time, in
+    seconds; the median and 90th percentile come from a bounded quantile
+    summary, the count, mean and maximum are exact.
+    """
+    lag = (F.unix_micros(F.col("record_updated_at")) - F.unix_micros(F.col("transaction_timestamp"))) / F.lit(1_000_000.0)
+    rows = settled(fact, purchases_only=True).where(
+        F.col("record_updated_at").isNotNull() & F.col("transaction_timestamp").isNotNull()
+    )
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    return rows.groupBy("transaction_date").agg(
+        _count().alias("settled_purchases"),
+        F.avg(lag).alias("mean_lag_seconds"),
+        q[0].alias("p50_lag_seconds"),
+        q[1].alias("p90_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"),
+    )

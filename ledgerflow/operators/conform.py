@@ -156,16 +156,6 @@ def transaction_input(bronze: DataFrame) -> DataFrame:
     return _ranked_input(bronze, TRANSACTIONS.fields, record_updated_at=parse_instant(F.col("updated_at")))
 
 
-def customer_rows(bronze: DataFrame) -> DataFrame:
-    """Conformed customer versions with the raw fields kept as ``__*``."""
-    return customer_input(bronze).select(*customer_columns(), *_raw_kept(CUSTOMERS.fields))
-
-
-def account_rows(bronze: DataFrame) -> DataFrame:
-    """Conformed account versions with the raw fields kept as ``__*``."""
-    return account_input(bronze).select(*account_columns(), *_raw_kept(ACCOUNTS.fields))
-
-
 def rate_rows(bronze: DataFrame) -> DataFrame:
     """Conformed rate lines with the raw rate text kept as ``__exchange_rate``."""
     return rate_input(bronze).select(*rate_columns(), F.col("__exchange_rate"))

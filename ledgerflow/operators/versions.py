@@ -36,9 +36,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
-
-
-def running_latest(df: DataFrame, keys: Sequence[str], order_by: str, version: Column) -> Column:
-    """Greatest ``version`` struct seen per key up to each row's ``order_by`` value (ties included)."""
-    w = Window.partitionBy(*keys).orderBy(order_by).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.max(version).over(w)

@@ -19,7 +19,7 @@ from ledgerflow.operators import conform, gold, signals
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.session import prepare
 from ledgerflow.sources.bronze import to_bronze
-from ledgerflow.sources.landed import read_landed
+from ledgerflow.sources.landed import read_landed, up_to_batch
 
 
 @dataclass
@@ -95,14 +95,10 @@ class Layers:
 
 def read_feeds(spark: SparkSession, root: str, batch_id: str | None = None, feeds: tuple[Feed, ...] | None = None) -> dict[str, DataFrame]:
     """Landed lines of each feed under ``root``, optionally only loads up to ``batch_id``."""
-    from pyspark.sql import functions as F
-
     out = {}
     for feed in feeds or (CUSTOMERS, ACCOUNTS, FX_RATES, TRANSACTIONS):
         df = read_landed(spark, root, feed)
-        if batch_id is not None:
-            df = df.where(F.col("batch_id") <= F.lit(batch_id))
-        out[feed.name] = df
+        out[feed.name] = df if batch_id is None else up_to_batch(df, batch_id)
     return out
 
 

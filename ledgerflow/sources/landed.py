@@ -47,8 +47,3 @@ def _regex_escape(text: str) -> str:
 def up_to_batch(df: DataFrame, batch_id: str) -> DataFrame:
     """Rows landed by loads up to and including ``batch_id`` (text order is time order)."""
     return df.where(F.col("batch_id") <= F.lit(batch_id))
-
-
-def after_batch(df: DataFrame, batch_id: str) -> DataFrame:
-    """Rows landed by loads after ``batch_id``."""
-    return df.where(F.col("batch_id") > F.lit(batch_id))

@@ -220,4 +220,13 @@ REPORT_SQL = {
         SELECT currency_code, count(*) AS transactions, currency_code IN ('USD', 'EUR', 'GBP', 'ARS', 'BRL') AS supported,
                count(DISTINCT raw) + max(CASE WHEN raw IS NULL THEN 1 ELSE 0 END) AS raw_variants
         FROM codes GROUP BY currency_code""",
+    "fee_revenue_by_account_type": CTES
+    + """
+        , per_account AS (
+          SELECT CAST(date_trunc('month', transaction_date) AS TIMESTAMP) AS revenue_month, account_id,
+                 count(*) AS n, sum(amount_usd) AS v, sum(fee_amount_usd) AS f
+          FROM fact WHERE status = 'SETTLED' GROUP BY ALL)
+        SELECT p.revenue_month, a.account_type, count(DISTINCT p.account_id) AS accounts, sum(p.n) AS settled_transactions,
+               CAST(sum(p.v) AS DECIMAL(18,2)) AS settled_volume_usd, CAST(sum(p.f) AS DECIMAL(18,2)) AS revenue_usd
+        FROM per_account p LEFT JOIN sa a ON a.account_id = p.account_id GROUP BY ALL""",
 }

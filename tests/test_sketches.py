@@ -64,3 +64,24 @@ def test_heavy_hitter_accounts(spark, folder):
     for account, estimate in got.items():
         assert counts[account] >= 0.009 * n
         assert abs(estimate - counts[account]) <= 0.001 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_settlement_lag(spark, folder):
+    root = data_dir(folder)
+    fact = from_root(spark, root).fact_transactions
+    lags = defaultdict(list)
+    for r in fact.collect():
+        if r.status == "SETTLED" and r.transaction_type == "PURCHASE" and r.record_updated_at and r.transaction_timestamp:
+            lags[r.transaction_date].append((r.record_updated_at - r.transaction_timestamp).total_seconds())
+    rows = {r.transaction_date: r for r in jobs.settlement_lag_daily(spark, root).collect()}
+    assert set(rows) == set(lags)
+    for day, values in lags.items():
+        values.sort()
+        n = len(values)
+        row = rows[day]
+        assert row.settled_purchases == n and row.max_lag_seconds == pytest.approx(values[-1])
+        assert row.mean_lag_seconds == pytest.approx(sum(values) / n)
+        for q, got in ((0.5, row.p50_lag_seconds), (0.9, row.p90_lag_seconds)):
+            lo, hi = bisect.bisect_left(values, got - 1e-6), bisect.bisect_right(values, got + 1e-6)
+            assert hi > lo and lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
