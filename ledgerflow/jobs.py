@@ -69,8 +69,12 @@ def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.operators import classify as cl
 
     wh, classified = _classified_store(spark, from_root(spark, root))
-    wh.replace(cl.accepted(classified), "silver", "silver_transactions")
-    wh.replace(cl.rejected(classified), "silver", "silver_transactions_rejected")
+    wh.replace_many(
+        [
+            (cl.accepted(classified), "silver", "silver_transactions"),
+            (cl.rejected(classified), "silver", "silver_transactions_rejected"),
+        ]
+    )
     return wh.read("silver", "silver_transactions")
 
 
@@ -258,17 +262,31 @@ def _published_tables(spark: SparkSession, root: str) -> tuple[Warehouse, dict[s
     from ledgerflow.operators.signals import risk_signals
 
     layers = from_root(spark, root)
-    wh, classified = _classified_store(spark, layers)
-    wh.replace(layers.silver_customers, "silver", "silver_customers")
-    wh.replace(layers.silver_accounts, "silver", "silver_accounts")
-    wh.replace(layers.silver_fx_rates, "silver", "silver_fx_rates")
-    wh.replace(cl.accepted(classified), "silver", "silver_transactions")
-    wh.replace(cl.rejected(classified), "silver", "silver_transactions_rejected")
+    wh = _warehouse(spark, "published")
+    wh.replace_many(
+        [
+            (layers.classified, "silver", "classified_transactions"),
+            (layers.silver_customers, "silver", "silver_customers"),
+            (layers.silver_accounts, "silver", "silver_accounts"),
+            (layers.silver_fx_rates, "silver", "silver_fx_rates"),
+        ]
+    )
+    classified = wh.read("silver", "classified_transactions")
+    wh.replace_many(
+        [
+            (cl.accepted(classified), "silver", "silver_transactions"),
+            (cl.rejected(classified), "silver", "silver_transactions_rejected"),
+        ]
+    )
     wh.replace(g.transaction_fact(wh.read("silver", "silver_transactions")), "gold", "gold_fact_transactions")
     fact = wh.read("gold", "gold_fact_transactions")
-    wh.replace(g.daily_customer_spend(fact), "gold", "gold_daily_customer_spend")
-    wh.replace(g.monthly_revenue(fact), "gold", "gold_monthly_revenue")
-    wh.replace(risk_signals(fact), "gold", "gold_suspicious_activity_signals")
+    wh.replace_many(
+        [
+            (g.daily_customer_spend(fact), "gold", "gold_daily_customer_spend"),
+            (g.monthly_revenue(fact), "gold", "gold_monthly_revenue"),
+            (risk_signals(fact), "gold", "gold_suspicious_activity_signals"),
+        ]
+    )
     tables = {
         "customers": wh.read("silver", "silver_customers"),
         "accounts": wh.read("silver", "silver_accounts"),

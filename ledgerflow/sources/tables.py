@@ -10,6 +10,8 @@ Old versions are kept; retention is left to the storage's lifecycle rules.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
@@ -76,6 +78,21 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def replace_many(self, items: list[tuple[DataFrame, str, str]], parallel: int = 4) -> None:
+        """Replace several independent tables, submitting their Spark jobs side by side.
+
+        Each write is its own Spark job; running them from a few threads
+        lets the scheduler fill cores a single job leaves idle (for example
+        while one job's last tasks finish).
+        """
+        if len(items) <= 1 or parallel <= 1:
+            for df, layer, name in items:
+                self.replace(df, layer, name)
+            return
+        with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+            for future in [pool.submit(self.replace, df, layer, name) for df, layer, name in items]:
+                future.result()
+
     def exists(self, layer: str, name: str) -> bool:
         if self._versions(layer, name):
             return True
