@@ -307,11 +307,19 @@ def quality_suite_results(spark: SparkSession, root: str) -> DataFrame:
     Failing checks are reported in the stored rows; :func:`ledgerflow.operators.quality.enforce`
     turns them into an error for callers that must stop.
     """
+    import logging
+
+    from pyspark.sql import functions as F
+
     from ledgerflow.operators.quality import STANDARD_SUITE, run_checks
 
     wh, tables = _published_tables(spark, root)
     wh.append(run_checks(tables, STANDARD_SUITE), "gold", "data_quality_results")
-    return wh.read("gold", "data_quality_results")
+    results = wh.read("gold", "data_quality_results")
+    failed = [f"{r.check_kind}({r.table_name}.{r.column_name})={r.failures}" for r in results.where(~F.col("passed")).collect()]
+    if failed:
+        logging.getLogger("ledgerflow.quality").warning("quality checks failed: %s", ", ".join(failed))
+    return results
 
 
 def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -511,13 +519,27 @@ def _spec(name: str):
     return {"customers": replay.customer_spec, "accounts": replay.account_spec, "fx_rates": replay.rate_spec}[name]()
 
 
+def _catch_up(wh: Warehouse, table: str, final: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Upsert the rows the pending loads leave into the stored table (created if absent)."""
+    from ledgerflow.plans.incremental import upsert
+
+    stored = wh.read("silver", table) if wh.exists("silver", table) else None
+    wh.replace(upsert(stored, final, list(keys)), "silver", table)
+    return wh.read("silver", table)
+
+
 def _refresh_entity(spark: SparkSession, root: str, name: str, table: str) -> DataFrame:
+    """Catch a silver entity table up with every landed load, as load-by-load upserts would.
+
+    The replay computes, in one pass, the row each key holds after the last
+    load; those rows are then upserted into the stored table.
+    """
     from ledgerflow.plans import replay
 
     layers = from_root(spark, root)
     spec = _spec(name)
     final = replay.entity_final(replay.entity_changes(_entity_rows(layers, name), spec), spec)
-    return _publish(spark, final, "silver", table)
+    return _catch_up(_warehouse(spark, table), table, final, spec.out_keys)
 
 
 def refresh_customers_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -588,10 +610,19 @@ def _stored_pieces(spark: SparkSession, layers: Layers, incremental: bool = True
 def refresh_transactions_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Accepted transactions after every load upserted in turn: late new keys load,
     stale replays change nothing, stored rows are never deleted."""
+    from ledgerflow.operators import classify as cl
     from ledgerflow.plans import replay
 
-    pieces = _stored_pieces(spark, from_root(spark, root))
-    return _publish(spark, replay.incremental_transactions(pieces), "silver", "silver_transactions")
+    layers = from_root(spark, root)
+    wh = _warehouse(spark, "incremental")
+    finals = []
+    for name, table in (("accounts", "silver_accounts"), ("fx_rates", "silver_fx_rates")):
+        spec = _spec(name)
+        finals.append((replay.entity_final(replay.entity_changes(_entity_rows(layers, name), spec), spec), "silver", table))
+    wh.replace_many(finals)
+    pieces = _stored_pieces(spark, layers)
+    wh.replace(cl.rejected(replay.pieces_at_end(pieces)), "silver", "silver_transactions_rejected")
+    return _catch_up(wh, "silver_transactions", replay.incremental_transactions(pieces), ("transaction_id",))
 
 
 def quarantine_releases(spark: SparkSession, root: str) -> DataFrame:
