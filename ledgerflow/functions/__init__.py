@@ -8,6 +8,7 @@ from ledgerflow.functions.codes import fold_lower, fold_upper, normalize_code, s
 from ledgerflow.functions.money import (
     MONEY,
     RATE,
+    amount_positive,
     as_money,
     as_rate,
     cross_currency,
@@ -35,6 +36,7 @@ __all__ = [
     "RATE",
     "after_clock",
     "after_record_time",
+    "amount_positive",
     "as_money",
     "as_rate",
     "cross_currency",

@@ -32,6 +32,11 @@ def as_rate(c: Column) -> Column:
     return c.try_cast(RATE)
 
 
+def amount_positive(c: Column) -> Column:
+    """Strictly above zero (NULL stays NULL)."""
+    return c > 0
+
+
 def to_quote(amount: Column, rate: Column) -> Column:
     """``amount * rate`` exactly (decimal(37,10)), then half up to cents."""
     return (amount * rate).try_cast(MONEY)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
     after_record_time,
+    amount_positive,
     as_rate,
     cross_currency,
     normalize_code,
@@ -124,7 +125,7 @@ def rejection_reason(policy: Policy = DEFAULT_POLICY) -> Column:
             after_record_time(F.col("transaction_timestamp"), F.col("record_updated_at"), F.col("ingested_at")),
             F.lit(FUTURE_TIMESTAMP),
         )
-        .when((F.col("transaction_type") == "PURCHASE") & (F.col("amount") <= 0), F.lit(NON_POSITIVE_PURCHASE_AMOUNT))
+        .when((F.col("transaction_type") == "PURCHASE") & ~amount_positive(F.col("amount")), F.lit(NON_POSITIVE_PURCHASE_AMOUNT))
         .when(
             (F.col("currency") != policy.reporting_currency) & F.col("exchange_rate").isNull(),
             F.lit(MISSING_FX_RATE),

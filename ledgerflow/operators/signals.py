@@ -151,3 +151,26 @@ def risk_signals(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All three signals in one pass over the settled purchases of ``fact``."""
     candidates = settled(fact, purchases_only=True).select(*CANDIDATE_COLUMNS)
     return signal_rows(multi_channel_flag(candidates, policy.band_seconds), policy)
+
+
+def large_purchases(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Settled purchases at or above the large-purchase threshold (risk HIGH)."""
+    candidates = settled(fact, purchases_only=True).where(F.col("amount_usd") >= F.lit(policy.large_purchase_usd))
+    return signal_rows(candidates.select(*CANDIDATE_COLUMNS).withColumn("multi_channel", F.lit(False)), policy).where(
+        F.col("signal_type") == LARGE_SETTLED_PURCHASE
+    )
+
+
+def international_purchases(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Settled purchases in a currency other than the account's (risk MEDIUM)."""
+    candidates = settled(fact, purchases_only=True).where(F.col("is_international"))
+    return signal_rows(candidates.select(*CANDIDATE_COLUMNS).withColumn("multi_channel", F.lit(False)), policy).where(
+        F.col("signal_type") == INTERNATIONAL_PURCHASE
+    )
+
+
+def multi_channel_purchases(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Settled purchases with another purchase of the customer on a different channel within the band."""
+    candidates = settled(fact, purchases_only=True).select(*CANDIDATE_COLUMNS)
+    flagged = multi_channel_flag(candidates, policy.band_seconds).where(F.col("multi_channel"))
+    return signal_rows(flagged, policy).where(F.col("signal_type") == MULTI_CHANNEL_24H)
