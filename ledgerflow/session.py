@@ -40,6 +40,7 @@ def local_session(app: str = "ledgerflow", cores: str = "*", partitions: int = 8
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="ledgerflow-catalog-"))
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)

@@ -52,11 +52,12 @@ class Warehouse:
 
     # -- layers and tables --
     def ensure_layers(self, layers: tuple[str, ...] = LAYERS) -> None:
-        """Create the layer schemas (catalog and folders) if absent."""
+        """Create the layer folders, and the layer schemas of the session catalog, if absent."""
         for layer in layers:
             fs, p = self._fs_path(f"{self.root}/{layer}")
             fs.mkdirs(p)
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+            location = f"{self.root}/{layer}".replace("'", "\\'")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{location}'")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
