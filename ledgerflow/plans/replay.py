@@ -368,7 +368,8 @@ def monthly_revenue_as_of(pieces: DataFrame, loads: DataFrame, policy: Policy =
     Each accepted settled piece adds its count, USD amount and fee to its
     month from its start load and removes them at its end load; running
     sums over loads give every month's figures as of each load.  The grid of
-    (load, month) is bounded by the number of loads and months, not by data.
+    (load, month) is bounded by the number of loads and months, not by data,
+    and is built by expanding each month over the load list.
     """
     from ledgerflow.functions import MONEY, fee_usd, month_start
 
@@ -388,8 +389,13 @@ def monthly_revenue_as_of(pieces: DataFrame, loads: DataFrame, policy: Policy =
         F.sum("__n").alias("__n"), F.sum("__v").alias("__v"), F.sum("__f").alias("__f")
     )
     first = deltas.groupBy("revenue_month").agg(F.min("batch_id").alias("__first"))
-    runs = loads.select(F.col("batch_id").alias("as_of_batch")).distinct()
-    grid = F.broadcast(first).join(runs, F.col("as_of_batch") >= F.col("__first")).drop("__first")
+    # The load ids are few (one per daily load), so they travel as an array
+    # literal and each month is expanded to the loads from its first change on.
+    load_list = sorted(r.batch_id for r in loads.select("batch_id").distinct().collect())
+    all_loads = F.array(*[F.lit(x) for x in load_list]) if load_list else F.array().cast("array<string>")
+    grid = first.select(
+        "revenue_month", F.explode(F.filter(all_loads, lambda x: x >= F.col("__first"))).alias("as_of_batch")
+    )
     d = deltas.withColumnRenamed("revenue_month", "__m")
     filled = grid.join(
         d, grid["revenue_month"].eqNullSafe(d["__m"]) & (grid["as_of_batch"] == d["batch_id"]), "left"
