@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the rebuild queries return.
+"""DuckDB statements that state what the rebuild and report queries return.
 
 The statements read the landed tables as views named ``wallet_customers``,
 ``wallet_accounts``, ``fx_rate_feed`` and ``wallet_transactions`` and are

@@ -1,5 +1,5 @@
 """A plain load-after-load simulation in DuckDB, used as the brute-force
-reference for the one-pass replay: every load is run in turn against
+check for the one-pass replay: every load is run in turn against
 stored tables, exactly as the incremental rules describe."""
 
 from __future__ import annotations

@@ -35,5 +35,5 @@ def assert_same(left: Counter, right: Counter, limit: int = 5) -> None:
     if only_left or only_right:
         raise AssertionError(
             f"{sum(only_left.values())} rows only in Spark, e.g. {list(only_left)[:limit]}; "
-            f"{sum(only_right.values())} rows only in the reference SQL, e.g. {list(only_right)[:limit]}"
+            f"{sum(only_right.values())} rows only in the DuckDB statement, e.g. {list(only_right)[:limit]}"
         )

@@ -1,4 +1,4 @@
-"""The rebuild jobs match the reference SQL row for row, on clean and odd tables."""
+"""The rebuild jobs match their DuckDB statements row for row, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(REBUILD_SQL))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_duckdb_statement(spark, folder, name):
     root = data_dir(folder)
     got = getattr(jobs, name)(spark, root)
     assert_same(spark_rows(got), duck_rows(duck(root), REBUILD_SQL[name]))
