@@ -17,6 +17,12 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a join partition once it is 5x the median and over 256 MB, even
+    # when splitting needs an extra shuffle: one account or customer may
+    # carry a large share of all transactions.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Versions of one record arrive in different loads and files, so a
     # map-side top-1 per key (WindowGroupLimit before the shuffle) almost
     # never drops a row but always costs a full sort of the map output.
