@@ -73,3 +73,20 @@ def test_ingest_counts_while_writing(spark):
     assert ingest_feed(wh, landed, TRANSACTIONS) == 3
     assert ingest_feed(wh, landed, TRANSACTIONS) == 3
     assert wh.read("bronze", "bronze_transactions_raw").count() == 6
+
+
+def test_ingest_landing_folder(spark):
+    root = tempfile.mkdtemp(prefix="landing-root-")
+    folder = os.path.join(root, "transactions", "dt=2026-02-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "transactions_000.jsonl"), "w", encoding="utf-8") as out:
+        for line in LINES:
+            out.write(json.dumps(line, ensure_ascii=False) + "\n")
+    from ledgerflow.sources.ingest import ingest_landing
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="landing-wh-"))
+    wh.ensure_layers()
+    assert ingest_landing(wh, root, TRANSACTIONS, "batch_20260202", dt.datetime(2026, 2, 2, 6, 0)) == 3
+    rows = wh.read("bronze", "bronze_transactions_raw").collect()
+    assert {r.source_file for r in rows} == {"transactions/dt=2026-02-01/transactions_000.jsonl"}
+    assert {(r.batch_id, str(r.record_loaded_date)) for r in rows} == {("batch_20260202", "2026-02-02")}
