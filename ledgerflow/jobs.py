@@ -151,10 +151,13 @@ def _ingest_one(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
     from ledgerflow.sources.ingest import bronze_table, ingest_feed
     from ledgerflow.sources.landed import read_landed
 
+    import logging
+
     prepare(spark)
     feed = FEEDS[feed_name]
     wh = _warehouse(spark, "bronze")
-    ingest_feed(wh, read_landed(spark, root, feed), feed)
+    rows = ingest_feed(wh, read_landed(spark, root, feed), feed)
+    logging.getLogger("ledgerflow.ingest").info("landed %d %s rows into %s", rows, feed.name, bronze_table(feed))
     return wh.read("bronze", bronze_table(feed))
 
 
