@@ -662,16 +662,20 @@ TARGET_CUTOFF_LOAD = "batch_20260215"
 
 
 def versions_newer_than_target(spark: SparkSession, root: str) -> DataFrame:
-    """Incoming versions after a cut-off load that are new keys or strictly newer than the stored table."""
-    from ledgerflow.plans.incremental import newer_than_target
-    from ledgerflow.plans.rebuild import Layers, read_feeds
+    """Incoming versions after a cut-off load that are new keys or strictly newer than the stored table.
 
-    spark_layers = from_root(spark, root)
-    target = from_root(spark, root, batch_id=TARGET_CUTOFF_LOAD).silver_transactions
+    The stored table is the accepted transactions rebuilt from loads up to the
+    cut-off; the incoming versions are the latest of each transaction among
+    the later loads.  Both slices are batch filters pushed into the scans.
+    """
     from pyspark.sql import functions as F
 
+    from ledgerflow.plans.incremental import newer_than_target
+    from ledgerflow.plans.rebuild import read_feeds
+
+    target = from_root(spark, root, batch_id=TARGET_CUTOFF_LOAD).silver_transactions
     later = {k: v.where(F.col("batch_id") > F.lit(TARGET_CUTOFF_LOAD)) for k, v in read_feeds(spark, root).items()}
-    incoming = Layers(later, spark_layers.policy).latest_transactions
+    incoming = Layers(later).latest_transactions
     kept = newer_than_target(incoming, target)
     return kept.select("transaction_id", "record_updated_at", "ingested_at", "source_file", "is_new_key")
 
