@@ -8,7 +8,7 @@ unaccounted outputs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +33,9 @@ class Layers:
 
     landed: dict[str, DataFrame]
     policy: Policy = DEFAULT_POLICY
-    accounts_override: DataFrame | None = None
-    rates_override: DataFrame | None = None
-    _cache: dict = field(default_factory=dict)
 
     def bronze(self, feed: Feed) -> DataFrame:
+        """Bronze rows of one feed (lineage, load date and payload added)."""
         return to_bronze(self.landed[feed.name], feed)
 
     @cached_property
@@ -46,14 +44,10 @@ class Layers:
 
     @cached_property
     def silver_accounts(self) -> DataFrame:
-        if self.accounts_override is not None:
-            return self.accounts_override
         return conform.conform_accounts(self.bronze(ACCOUNTS))
 
     @cached_property
     def silver_fx_rates(self) -> DataFrame:
-        if self.rates_override is not None:
-            return self.rates_override
         return conform.conform_fx_rates(self.bronze(FX_RATES))
 
     @cached_property
