@@ -741,3 +741,11 @@ def settlement_lag_daily(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.operators import analytics as a
 
     return a.settlement_lag_daily(from_root(spark, root).fact_transactions)
+
+
+def customer_first_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's first accepted transaction and the days from account opening to it."""
+    from ledgerflow.operators import analytics as a
+
+    layers = from_root(spark, root)
+    return a.customer_first_activity(layers.fact_transactions, layers.silver_accounts)

@@ -412,3 +412,31 @@ def settlement_lag_daily(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
         q[1].alias("p90_lag_seconds"),
         F.max(lag).alias("max_lag_seconds"),
     )
+
+
+def customer_first_activity(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per customer: the first accepted transaction and the whole days from its account's opening to it.
+
+    The earliest transaction per customer is a partial aggregation
+    (``min_by`` on the event time, ties by transaction id), so a busy
+    customer sends one partial row per task; only the per-customer winners
+    are joined to accounts.
+    """
+    timed = fact.where(F.col("customer_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
+    order = F.struct("transaction_timestamp", "transaction_id")
+    first = timed.groupBy("customer_id").agg(
+        _count().alias("accepted_transactions"),
+        F.min_by(F.struct("transaction_id", "account_id", "transaction_timestamp"), order).alias("__first"),
+    )
+    opened = accounts.select(F.col("account_id").alias("__account_id"), "opened_at")
+    joined = first.join(opened, F.col("__first.account_id") == F.col("__account_id"), "left")
+    days = F.floor((F.unix_seconds(F.col("__first.transaction_timestamp")) - F.unix_seconds(F.col("opened_at"))) / F.lit(86_400))
+    return joined.select(
+        "customer_id",
+        F.col("__first.transaction_id").alias("first_transaction_id"),
+        F.col("__first.transaction_timestamp").alias("first_transaction_at"),
+        F.col("__first.account_id").alias("account_id"),
+        F.col("opened_at").alias("account_opened_at"),
+        days.cast("bigint").alias("days_from_opening"),
+        "accepted_transactions",
+    )

@@ -229,4 +229,16 @@ REPORT_SQL = {
         SELECT p.revenue_month, a.account_type, count(DISTINCT p.account_id) AS accounts, sum(p.n) AS settled_transactions,
                CAST(sum(p.v) AS DECIMAL(18,2)) AS settled_volume_usd, CAST(sum(p.f) AS DECIMAL(18,2)) AS revenue_usd
         FROM per_account p LEFT JOIN sa a ON a.account_id = p.account_id GROUP BY ALL""",
+    "customer_first_activity": CTES
+    + """
+        , firsts AS (
+          SELECT customer_id, count(*) AS accepted_transactions,
+                 arg_min(transaction_id, (transaction_timestamp, transaction_id)) AS first_transaction_id,
+                 min(transaction_timestamp) AS first_transaction_at,
+                 arg_min(account_id, (transaction_timestamp, transaction_id)) AS account_id
+          FROM fact WHERE customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL GROUP BY customer_id)
+        SELECT f.customer_id, f.first_transaction_id, f.first_transaction_at, f.account_id, a.opened_at AS account_opened_at,
+               CAST(floor((floor(epoch(f.first_transaction_at)) - floor(epoch(a.opened_at))) / 86400) AS BIGINT) AS days_from_opening,
+               f.accepted_transactions
+        FROM firsts f LEFT JOIN sa a ON a.account_id = f.account_id""",
 }
