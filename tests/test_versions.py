@@ -115,3 +115,22 @@ def test_each_check_kind_catches_a_planted_fault(spark):
     except quality.QualityCheckFailed:
         raised = True
     assert raised
+
+
+def test_schema_evolution_upsert_job(spark):
+    from ledgerflow import jobs
+    from ledgerflow.plans.rebuild import from_root
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.001")
+    got = jobs.schema_evolution_upsert(spark, root)
+    current = from_root(spark, root).silver_accounts
+    assert got.columns == current.columns and got.schema == current.schema
+    rows = {r.account_id: r for r in got.collect()}
+    latest = {r.account_id: r for r in current.collect()}
+    assert set(rows) <= set(latest)
+    # Rows upserted under the current model equal the rebuilt rows; rows kept
+    # from the older model have no status, since that column is new.
+    upserted = [a for a, r in rows.items() if r.account_status is not None]
+    assert upserted and all(rows[a] == latest[a] for a in upserted)
+    assert any(r.account_status is None for r in rows.values())
