@@ -29,7 +29,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
 
-def _hash_words(words: list[bytes]) -> np.ndarray:
+def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -82,14 +82,14 @@ def repeats(docs: DataFrame, scratch: Scratch, length: int = LENGTH, k: int = AN
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
 
     def anchors_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(_hash_words)
+        table = WordTable(hash_words)
         for rows in blocks(frames, "text"):
             words, counts = split_words(rows["text"])
             found = find_anchors(table(words), counts, length, k)
             yield found.assign(key=rows["key"].to_numpy()[found["text"].to_numpy(dtype=np.int64)])[["key", "at", "windows", "anchor", "around"]]
 
     def windows_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(_hash_words)
+        table = WordTable(hash_words)
         for rows in blocks(frames, "text"):
             words, counts = split_words(rows["text"])
             runs = RunHashes(table(words))
