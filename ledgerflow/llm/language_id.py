@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.words import WordTable, blocks, split_words, sums
+from ledgerflow.llm.words import WordTable, blocks, keep_rows, split_words, sums
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -142,6 +142,25 @@ class LanguageModel:
         return out
 
 
+class Reader:
+    """Languages and scores of blocks of texts."""
+
+    def __init__(self, model: LanguageModel) -> None:
+        self.known = bool(model.languages)
+        self.names = np.array([*(model.languages or [UNKNOWN]), UNKNOWN], dtype=object)
+        self.table = WordTable(model.label_positions)
+
+    def __call__(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        if not self.known:
+            return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+        words, counts = split_words(texts)
+        pooled = sums(self.table(words), counts)
+        logs = pooled[:, :-1] / np.maximum(pooled[:, -1:], 1)
+        odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+        read = np.array([bool(LETTER.search(text)) for text in texts])
+        return self.names[np.where(read, odds.argmax(axis=1), -1)], np.where(read, odds.max(axis=1) / odds.sum(axis=1), 0.0)
+
+
 def _pieces(words: list[bytes]) -> Iterator[tuple[bytes, int]]:
     for at, word in enumerate(words):
         for start in range(0, len(word), PIECE):
@@ -168,8 +187,8 @@ def train(labelled: DataFrame, rows_per_language: int = 400, id_col: str = "doc_
     return LanguageModel.fit([text for text, _ in sample], [lang for _, lang in sample])
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The language of every whole text: ``id_col``, the ``keep`` columns, ``lang_pred`` and ``score``.
+def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The language of every whole text: ``id_col``, ``lang_pred`` and ``score``.
 
     ``score`` is the pooled probability of the language, from 0 to 1.  A text
     that is null or has no letter is ``und`` with score 0, and so is every
@@ -179,22 +198,30 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
-        table = WordTable(model.label_positions)
+        read = Reader(shared.value)
         for rows in blocks(frames, "_text"):
-            words, counts = split_words(rows["_text"])
-            pooled = sums(table(words), counts)
-            logs = pooled[:, :-1] / np.maximum(pooled[:, -1:], 1)
-            read = np.array([bool(LETTER.search(text)) for text in rows["_text"]]) & bool(model.languages)
-            odds = np.exp(logs - logs.max(axis=1, keepdims=True, initial=-np.inf)) if model.languages else np.zeros((len(rows), 1))
-            best = odds.argmax(axis=1)
-            score = odds.max(axis=1) / np.maximum(odds.sum(axis=1), 1e-12)
-            yield rows.drop(columns="_text").assign(lang_pred=names[np.where(read, best, len(names) - 1)], score=np.where(read, score, 0.0))
-
-    rows = docs.select(F.col(id_col), *keep, F.col(text_col).alias("_text"))
-    schema = T.StructType([f for f in rows.schema if f.name != "_text"] + [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.mapInPandas(label, schema)
+            names, scores = read(rows["_text"])
+            yield pd.DataFrame({"_id": rows["_id"], "lang_pred": names, "score": scores})
+
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    schema = T.StructType([rows.schema["_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInPandas(label, schema).withColumnRenamed("_id", id_col)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows whose language is known with a score of ``least_score`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge() -> Callable[[pd.DataFrame], np.ndarray]:
+        read = Reader(shared.value)
+
+        def known(rows: pd.DataFrame) -> np.ndarray:
+            names, scores = read(rows["_text"])
+            return (names != UNKNOWN) & (scores >= least_score)
+
+        return known
+
+    return keep_rows(docs, text_col, judge)
 
 
 def _fold(id_col: str, folds: int) -> Column:

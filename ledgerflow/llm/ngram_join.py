@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from ledgerflow.llm.components import connect
 from ledgerflow.llm.storage import Scratch
 from ledgerflow.llm.substrings import RunHashes, hash_words, row_key
+from ledgerflow.llm.totals import add_up
 from ledgerflow.llm.words import WordTable, blocks, sums
 
 GRAM_WORDS = 5
@@ -33,7 +34,6 @@ FRAGMENTS = 8
 # N-gram frequencies are counted in this many bins.  More bins tell common
 # n-grams apart in larger corpora; results do not depend on the number.
 BINS = 1 << 20
-PART = 1 << 14
 
 
 class GramReader:
@@ -67,30 +67,15 @@ def _bin(grams: np.ndarray) -> np.ndarray:
 
 
 def frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
-    """A rank from 0 to 255 for each bin of n-grams, by the number of texts that hold them.
+    """A rank from 0 to 255 for each bin of n-grams, by the number of texts that hold them."""
 
-    Counts of tasks are added up in two steps, at most 256 tasks at a time;
-    what reaches the driver has the same size for every corpus.
-    """
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        reader, total = GramReader(size), np.zeros(BINS, np.int64)
+    def count(frames: Iterator[pd.DataFrame]) -> np.ndarray:
+        reader, total = GramReader(size), np.zeros(BINS)
         for rows in blocks(frames, "text"):
             total += np.bincount(_bin(reader(rows["text"])[0]).astype(np.int64), minlength=BINS)
-        yield pd.DataFrame({"part": range(BINS // PART), "team": TaskContext.get().partitionId() // 256, "counts": [part.tobytes() for part in total.reshape(-1, PART)]})
-
-    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, np.int64) for counts in rows["counts"])
-        return pd.DataFrame({"part": [key[0]], "team": [0], "counts": [total.tobytes()]})
+        return total
 
-    schema = "part int, team int, counts binary"
-    parts = texts.select("text").mapInPandas(count, schema).groupBy("part", "team").applyInPandas(add, schema).groupBy("part").applyInPandas(add, schema)
-    total = np.zeros((BINS // PART, PART), np.int64)
-    for row in parts.collect():
-        total[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return np.minimum(4 * np.log2(total.ravel() + 1), 255).astype(np.uint8)
+    return np.minimum(4 * np.log2(add_up(texts.select("text"), count, BINS) + 1), 255).astype(np.uint8)
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -102,20 +87,10 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def link_similar(docs: DataFrame, percent: int = PERCENT, size: int = GRAM_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Sizes and components of all texts: ``id_col``, ``n_shingles`` and ``component_id``.
-
-    Two texts are linked if their sets of distinct n-grams share at least
-    ``percent`` of their union; a component's id is its least text id.  Only A
-    to Z are lower-cased.  A text with fewer words than an n-gram has them all
-    as its one n-gram.  Null texts and texts without words have 0 n-grams and
-    are linked with nothing, and a null id never names a component that has
-    another.  Each row gives one row.
-    """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "ngrams")
+def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_col: str, text_col: str) -> DataFrame:
+    """Each row's ``id``, ``key``, number of n-grams ``n``, and ``root``, the least set of its component."""
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    levels = spark.sparkContext.broadcast(frequency_levels(texts, size))
+    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(texts, size))
 
     def first_fragments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = GramReader(size, levels.value)
@@ -178,15 +153,42 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, size: int = GRAM_WORDS
     enough = (F.col("count") + rest) * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
     cross_links = similar(met.where(enough).drop("count"), "cross")
     final = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(cross_links), scratch, "final")
-
-    grouped = scratch.store(rows.select("id", "set", "n").join(final.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set")), "grouped")
-    names = scratch.store(grouped.where("n > 0").groupBy("root").agg(F.min("id").alias("_least"), F.count("*").alias("_texts")).where("_texts > 1").select("root", "_least"), "names")
+    grouped = rows.select("id", "key", "set", "n").join(final.withColumnRenamed("node", "set"), "set", "left")
+    grouped = scratch.store(grouped.select("id", "key", "n", F.coalesce("root", "set").alias("root")), "grouped")
     for table in ("rows", "sets", "shared", "placed", "mixed", "open"):
         scratch.drop(table)
-    out = grouped.join(names, (grouped["root"] == names["root"]) & (F.col("n") > 0), "left")
+    return grouped
+
+def link_similar(docs: DataFrame, percent: int = PERCENT, size: int = GRAM_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Sizes and components of all texts: ``id_col``, ``n_shingles`` and ``component_id``.
+
+    Two texts are linked if their sets of distinct n-grams share at least
+    ``percent`` of their union; a component's id is its least text id.  Only A
+    to Z are lower-cased.  A text with fewer words than an n-gram has them all
+    as its one n-gram.  Null texts and texts without words have 0 n-grams and
+    are linked with nothing, and a null id never names a component that has
+    another.  Each row gives one row.
+    """
+    scratch = Scratch(docs.sparkSession, "ngrams")
+    grouped = _components(docs, scratch, percent, size, id_col, text_col)
+    names = grouped.where("n > 0").groupBy("root").agg(F.min("id").alias("_least"), F.count("*").alias("_texts")).where("_texts > 1")
+    names = scratch.store(names.select(F.col("root").alias("_root"), "_least"), "names")
+    out = grouped.join(names, (F.col("root") == F.col("_root")) & (F.col("n") > 0), "left")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("_least", "id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, percent: int = PERCENT, size: int = GRAM_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each component, that with the least id, with all its columns.
+
+    Texts without words stay, but rows equal in id and text count as one.
+    """
+    grouped = _components(docs, Scratch(docs.sparkSession, "ngrams"), percent, size, id_col, text_col)
+    group = F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("key"))
+    kept = grouped.groupBy((F.col("n") > 0).alias("_full"), group.alias("_group")).agg(F.min(F.struct(F.isnull("id").alias("_none"), "id", "key"))["key"].alias("_key"))
+    rows = docs.withColumn("_key", row_key(id_col, text_col)).join(kept.select("_key"), "_key", "left_semi")
+    return rows.dropDuplicates(["_key"]).select(*(F.col(f"`{name}`") for name in docs.columns))
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component of near duplicates."""
     return link_similar(spark.read.parquet(f"{sf_dir}/documents.parquet"))

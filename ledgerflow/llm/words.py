@@ -11,6 +11,8 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_CHARS = 2_000_000
@@ -28,6 +30,24 @@ def blocks(frames: Iterable[pd.DataFrame], text_col: str, chars: int = BLOCK_CHA
             yield rows
 
 
+def keep_rows(docs: DataFrame, text_col: str, start: Callable[[], Callable[[pd.DataFrame], np.ndarray]]) -> DataFrame:
+    """The rows of ``docs`` whose texts are approved, with all columns as they are and without a shuffle.
+
+    Each task calls ``start`` once; what it returns gets blocks of texts, as
+    the column ``_text``, and says which rows stay.
+    """
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        approve = start()
+        for batch in batches:
+            texts = pd.DataFrame({"_text": batch.column(at).to_pandas()})
+            if len(texts):
+                yield batch.filter(pa.array(np.concatenate([approve(rows) for rows in blocks([texts], "_text")])))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def split_words(texts: Iterable[str]) -> tuple[list[bytes], np.ndarray]:
     """The words of all texts in one list, and how many each text has."""
     words: list[bytes] = []
