@@ -7,8 +7,8 @@ counted separately and summed for each pair.
 
 Equal sets count once.  A family of thousands of near copies has millions of
 similar pairs, of which its component needs few: each set is first compared
-with one centre, and after that only sets of different components that share a
-first fragment are.  So every link between components is found, and no group
+with a few centres, and after that only sets of different components whose
+first fragments meet are.  So every link between components is found, and no group
 is expanded into all its pairs.
 """
 
@@ -31,6 +31,9 @@ from ledgerflow.llm.words import WordTable, blocks, sums
 GRAM_WORDS = 5
 PERCENT = 80
 FRAGMENTS = 8
+CENTRES = 8
+# A turn that links less than one in so many of its pairs is the last.
+FEW = 10
 # N-gram frequencies are counted in this many bins.  More bins tell common
 # n-grams apart in larger corpora; results do not depend on the number.
 BINS = 1 << 20
@@ -78,9 +81,14 @@ def frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
     return np.minimum(4 * np.log2(add_up(texts.select("text"), count, BINS) + 1), 255).astype(np.uint8)
 
 
-def _needed(n: Column, percent: int) -> Column:
-    """The least overlap of a set of ``n`` with any similar one."""
-    return F.ceil(n * percent / 100)
+def _may_suffice(shared: str, a: str, b: str, percent: int) -> Column:
+    """Whether sets that share so much of their first fragments can be similar.
+
+    What lies behind the first fragment of the set whose fragment ends first
+    can add no more than its size.
+    """
+    behind = F.ceil(F.greatest(a, b) * percent / 100) - 1
+    return (F.col(shared) + behind) * (100 + percent) >= percent * (F.col(a) + F.col(b))
 
 
 def _similar_sizes(a: str, b: str, percent: int) -> Column:
@@ -106,56 +114,74 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
         reader = GramReader(size, levels.value)
         for rows in blocks(frames, "text"):
             grams, counts = reader(rows["text"])
-            out = []
-            for name, own in zip(rows["set"], np.split(grams, np.cumsum(counts)[:-1]), strict=True):
-                part = own & np.uint64(FRAGMENTS - 1)
-                out += [(name, at, own[part == at].view(np.int64)) for at in range(FRAGMENTS)]
-            yield pd.DataFrame(out, columns=["set", "fragment", "grams"])
+            cut = [[own[own & np.uint64(FRAGMENTS - 1) == at].view(np.int64) for at in range(FRAGMENTS)] for own in np.split(grams, np.cumsum(counts)[:-1])]
+            yield pd.DataFrame({"set": rows["set"], "fragments": cut})
 
     own = T.StructType([texts.schema["id"], *(T.StructField(name, T.LongType()) for name in ("key", "set", "n")), T.StructField("first", T.ArrayType(T.LongType()))])
     rows = scratch.store(texts.mapInPandas(first_fragments, own), "rows")
     sets = scratch.store(rows.where("n > 0").groupBy("set", "n").agg(F.min(F.struct("key", "first")).alias("_one")).select("set", "n", "_one.*"), "sets")
 
+    parts = docs.sparkSession.createDataFrame([], "set long, fragments array<array<long>>")
+
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs of sets that are similar; ``pairs`` has ``a``, ``b``, ``n_a`` and ``n_b``."""
-        pairs = scratch.store(pairs, f"{name}-pairs")
+        """The pairs of sets that are similar; ``pairs`` is stored and has ``a``, ``b``, ``n_a`` and ``n_b``."""
+        nonlocal parts
         used = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
-        keys = scratch.store(sets.join(used, "set").select("key", "set"), f"{name}-keys")
-        parts = scratch.store(texts.select("key", "text").join(keys, "key").select("set", "text").mapInPandas(fragments_of, "set long, fragment int, grams array<long>"), f"{name}-fragments")
-        left = parts.select(F.col("set").alias("a"), "fragment", F.col("grams").alias("_left"))
-        right = parts.select(F.col("set").alias("b"), "fragment", F.col("grams").alias("_right"))
-        partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("_left", "_right")).alias("_shared"))
-        # Rows that are equal in id and text give the same fragment more than once.
-        total = partial.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("_shared").alias("_shared")).groupBy("a", "b", "n_a", "n_b").agg(F.sum("_shared").alias("_shared"))
-        links = scratch.store(total.where(100 * F.col("_shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("_shared"))).select("a", "b"), f"{name}-links")
-        for table in ("pairs", "keys", "fragments"):
-            scratch.drop(f"{name}-{table}")
-        return links
+        new = used.join(parts.select("set"), "set", "left_anti")
+        keys = scratch.store(sets.join(new, "set").select("key", "set"), f"{name}-keys")
+        # Rows that are equal in id and text give a set more than once, which does no harm.
+        more = scratch.store(texts.select("key", "text").join(keys, "key").select("set", "text").mapInPandas(fragments_of, parts.schema), f"{name}-fragments")
+        parts = parts.unionByName(more)
+        left, right = (parts.select(F.col("set").alias(side), F.col("fragments").alias(f"_{side}")) for side in "ab")
+        overlaps = F.zip_with("_a", "_b", lambda x, y: F.size(F.array_intersect(x, y)))
+        total = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", F.aggregate(overlaps, F.lit(0), lambda done, part: done + part).alias("_shared"))
+        return scratch.store(total.where(100 * F.col("_shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("_shared"))).select("a", "b"), f"{name}-links")
 
     index = sets.select("set", "n", F.explode("first").alias("gram"))
     centres = scratch.store(index.groupBy("gram").agg(F.count("*").alias("_sets"), F.min(F.struct("set", "n")).alias("_centre")).where("_sets > 1").select("gram", F.col("_centre.set").alias("centre"), F.col("_centre.n").alias("n_centre")), "centres")
     shared = scratch.store(index.join(centres, "gram"), "shared")
     scratch.drop("centres")
     votes = shared.where((F.col("set") != F.col("centre")) & _similar_sizes("n", "n_centre", percent)).groupBy("set", "n", "centre", "n_centre").count()
-    stars = votes.groupBy("set", "n").agg(F.max(F.struct("count", "centre", "n_centre")).alias("_best"))
-    star_links = similar(stars.select(F.col("set").alias("a"), "n", F.col("_best.centre").alias("b"), F.col("_best.n_centre").alias("n_b")).withColumnRenamed("n", "n_a"), "stars")
-    near = connect(star_links, scratch, "near")
+    stars = votes.where(_may_suffice("count", "n", "n_centre", percent)).select(F.col("set").alias("a"), F.col("centre").alias("b"), F.col("n").alias("n_a"), F.col("n_centre").alias("n_b"))
+    near = connect(similar(scratch.store(stars, "star-pairs"), "stars"), scratch, "near")
+
+    def in_several_parts(tied: DataFrame, name: str) -> DataFrame:
+        """The shared n-grams of sets in different components, with these as ``part``."""
+        placed = shared.select("gram", "set", "n").join(tied.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", "n", F.coalesce("root", "set").alias("part"))
+        placed = scratch.store(placed, f"{name}-placed")
+        several = scratch.store(placed.groupBy("gram").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high").select("gram"), f"{name}-grams")
+        found = scratch.store(placed.join(several, "gram"), name)
+        scratch.drop(f"{name}-placed")
+        return found
+
+    # A centre can be unlike much of its family, so others are tried while that links many.
+    turn = 0
+    while True:
+        turn += 1
+        apart = in_several_parts(near, f"apart-{turn}")
+        tried = [F.min(F.struct(F.xxhash64(F.lit(turn * CENTRES + at), "set").alias("_draw"), "set", "n", "part")) for at in range(CENTRES)]
+        centres = F.array_distinct(F.transform(F.array(*tried), lambda c: F.struct(c["set"].alias("set"), c["n"].alias("n"), c["part"].alias("part"))))
+        centres = scratch.store(apart.groupBy("gram").agg(centres.alias("centres")), f"centres-{turn}")
+        met = apart.join(centres, "gram").select("set", "n", "part", F.explode("centres").alias("c")).where(F.col("part") != F.col("c.part"))
+        met = met.select(F.array_sort(F.array(F.struct("set", "n"), F.struct("c.set", "c.n"))).alias("_pair")).groupBy("_pair").count()
+        met = met.select(*(F.col("_pair")[at][name].alias(f"{kind}{side}") for at, side in enumerate("ab") for name, kind in (("set", ""), ("n", "n_"))), "count")
+        pairs = scratch.store(met.where(_similar_sizes("n_a", "n_b", percent) & _may_suffice("count", "n_a", "n_b", percent)).drop("count"), f"pairs-{turn}")
+        links = similar(pairs, f"turn-{turn}")
+        near = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links), scratch, f"near-{turn}")
+        scratch.drop(f"apart-{turn}")
+        if links.count() * FEW <= pairs.count():
+            break
 
     # Whatever else is linked lies in different components by now.
-    placed = shared.select("gram", "set", "n").join(near.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", "n", F.coalesce("root", "set").alias("part"))
-    placed = scratch.store(placed, "placed")
-    mixed = scratch.store(placed.groupBy("gram").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high").select("gram"), "mixed")
-    open_sets = scratch.store(placed.join(mixed, "gram"), "open")
-    a, b = (open_sets.select("gram", F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("part").alias(f"part_{side}")) for side in "ab")
+    apart = in_several_parts(near, "open")
+    a, b = (apart.select("gram", F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("part").alias(f"part_{side}")) for side in "ab")
     met = a.join(b, "gram").where((F.col("part_a") < F.col("part_b")) & _similar_sizes("n_a", "n_b", percent)).groupBy("a", "b", "n_a", "n_b").count()
-    # What lies behind the first fragments can add no more than this.
-    rest = F.greatest(_needed(F.col("n_a"), percent), _needed(F.col("n_b"), percent)) - 1
-    enough = (F.col("count") + rest) * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-    cross_links = similar(met.where(enough).drop("count"), "cross")
-    final = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(cross_links), scratch, "final")
+    cross = similar(scratch.store(met.where(_may_suffice("count", "n_a", "n_b", percent)).drop("count"), "cross-pairs"), "cross")
+    final = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(cross), scratch, "final")
+
     grouped = rows.select("id", "key", "set", "n").join(final.withColumnRenamed("node", "set"), "set", "left")
     grouped = scratch.store(grouped.select("id", "key", "n", F.coalesce("root", "set").alias("root")), "grouped")
-    for table in ("rows", "sets", "shared", "placed", "mixed", "open"):
+    for table in ("rows", "sets", "shared", "open"):
         scratch.drop(table)
     return grouped
 
