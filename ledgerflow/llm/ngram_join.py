@@ -32,8 +32,6 @@ GRAM_WORDS = 5
 PERCENT = 80
 FRAGMENTS = 8
 CENTRES = 8
-# A turn that links less than one in so many of its pairs is the last.
-FEW = 10
 # N-gram frequencies are counted in this many bins.  More bins tell common
 # n-grams apart in larger corpora; results do not depend on the number.
 BINS = 1 << 20
@@ -154,23 +152,18 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
         scratch.drop(f"{name}-placed")
         return found
 
-    # A centre can be unlike much of its family, so others are tried while that links many.
-    turn = 0
-    while True:
-        turn += 1
-        apart = in_several_parts(near, f"apart-{turn}")
-        tried = [F.min(F.struct(F.xxhash64(F.lit(turn * CENTRES + at), "set").alias("_draw"), "set", "n", "part")) for at in range(CENTRES)]
-        centres = F.array_distinct(F.transform(F.array(*tried), lambda c: F.struct(c["set"].alias("set"), c["n"].alias("n"), c["part"].alias("part"))))
-        centres = scratch.store(apart.groupBy("gram").agg(centres.alias("centres")), f"centres-{turn}")
-        met = apart.join(centres, "gram").select("set", "n", "part", F.explode("centres").alias("c")).where(F.col("part") != F.col("c.part"))
-        met = met.select(F.array_sort(F.array(F.struct("set", "n"), F.struct("c.set", "c.n"))).alias("_pair")).groupBy("_pair").count()
-        met = met.select(*(F.col("_pair")[at][name].alias(f"{kind}{side}") for at, side in enumerate("ab") for name, kind in (("set", ""), ("n", "n_"))), "count")
-        pairs = scratch.store(met.where(_similar_sizes("n_a", "n_b", percent) & _may_suffice("count", "n_a", "n_b", percent)).drop("count"), f"pairs-{turn}")
-        links = similar(pairs, f"turn-{turn}")
-        near = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links), scratch, f"near-{turn}")
-        scratch.drop(f"apart-{turn}")
-        if links.count() * FEW <= pairs.count():
-            break
+    # A centre can be unlike much of its family, so some more are tried.
+    apart = in_several_parts(near, "apart")
+    tried = [F.min(F.struct(F.xxhash64(F.lit(at), "set").alias("_draw"), "set", "n", "part")) for at in range(CENTRES)]
+    centres = F.array_distinct(F.transform(F.array(*tried), lambda c: F.struct(c["set"].alias("set"), c["n"].alias("n"), c["part"].alias("part"))))
+    centres = scratch.store(apart.groupBy("gram").agg(centres.alias("centres")), "more-centres")
+    met = apart.join(centres, "gram").select("set", "n", "part", F.explode("centres").alias("c")).where(F.col("part") != F.col("c.part"))
+    met = met.select(F.array_sort(F.array(F.struct("set", "n"), F.struct("c.set", "c.n"))).alias("_pair")).groupBy("_pair").count()
+    met = met.select(*(F.col("_pair")[at][name].alias(f"{kind}{side}") for at, side in enumerate("ab") for name, kind in (("set", ""), ("n", "n_"))), "count")
+    pairs = scratch.store(met.where(_similar_sizes("n_a", "n_b", percent) & _may_suffice("count", "n_a", "n_b", percent)).drop("count"), "more-pairs")
+    links = similar(pairs, "more")
+    near = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links), scratch, "nearer")
+    scratch.drop("apart")
 
     # Whatever else is linked lies in different components by now.
     apart = in_several_parts(near, "open")
@@ -185,6 +178,7 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
         scratch.drop(table)
     return grouped
 
+
 def link_similar(docs: DataFrame, percent: int = PERCENT, size: int = GRAM_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Sizes and components of all texts: ``id_col``, ``n_shingles`` and ``component_id``.
 
