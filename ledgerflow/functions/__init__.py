@@ -27,7 +27,6 @@ from ledgerflow.functions.timeparse import (
     month_start,
     parse_date,
     parse_instant,
-    seconds_apart,
     utc_date,
 )
 
@@ -50,7 +49,6 @@ __all__ = [
     "normalize_code",
     "parse_date",
     "parse_instant",
-    "seconds_apart",
     "status_allowed",
     "sum_money",
     "sum_where",

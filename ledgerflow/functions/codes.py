@@ -21,8 +21,8 @@ def fold_lower(c: Column) -> Column:
 
 
 def normalize_code(c: Column) -> Column:
-    """Strip outer white space (tabs and newlines too) and upper-case; NULL becomes ''."""
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Strip outer white space (tabs, newlines and Unicode spaces too) and upper-case; NULL becomes ''."""
+    stripped = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     return F.upper(F.coalesce(stripped, F.lit("")))
 
 

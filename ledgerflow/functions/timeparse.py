@@ -39,9 +39,9 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
-def seconds_apart(a: Column, b: Column) -> Column:
-    """Absolute gap between two instants in whole epoch seconds."""
-    return F.abs(F.unix_seconds(a) - F.unix_seconds(b))
+def instant(at: dt.datetime) -> Column:
+    """A given clock value; one without a zone is in UTC, wherever the code runs."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
 def after_record_time(ts: Column, updated: Column, ingested: Column) -> Column:
@@ -51,5 +51,5 @@ def after_record_time(ts: Column, updated: Column, ingested: Column) -> Column:
 
 def after_clock(ts: Column, now: dt.datetime | None = None) -> Column:
     """The event is later than a given instant, or than the current time."""
-    clock = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    clock = F.current_timestamp() if now is None else instant(now)
     return ts > clock

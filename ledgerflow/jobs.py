@@ -202,7 +202,7 @@ def ingest_new_files_only(spark: SparkSession, root: str) -> DataFrame:
 
     from ledgerflow.feeds import TRANSACTIONS
     from ledgerflow.session import prepare
-    from ledgerflow.sources.ingest import land_new_files, read_landed_by_load
+    from ledgerflow.sources.ingest import land_new_files, read_landed_runs
     from ledgerflow.sources.landed import read_landed
 
     prepare(spark)
@@ -213,7 +213,7 @@ def ingest_new_files_only(spark: SparkSession, root: str) -> DataFrame:
     land_new_files(wh, landed.where(F.col("batch_id") <= F.lit(middle)), TRANSACTIONS)
     land_new_files(wh, landed, TRANSACTIONS)
     land_new_files(wh, landed, TRANSACTIONS)
-    return read_landed_by_load(wh, TRANSACTIONS)
+    return read_landed_runs(wh, TRANSACTIONS)
 
 
 # ----------------------------------------------------------------- audits --

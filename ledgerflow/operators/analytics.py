@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import MONEY, month_start, normalize_code, sum_money, sum_where, utc_date
+from ledgerflow.functions.timeparse import instant
 from ledgerflow.operators.classify import in_quote, usd_rates, with_rate
 from ledgerflow.operators.gold import monthly_revenue, settled
 from ledgerflow.operators.sizing import checked_broadcast
@@ -185,7 +186,7 @@ def frozen_account_activity(fact: DataFrame, accounts: DataFrame) -> DataFrame:
 # --------------------------------------------------------- transactions --
 def future_dated(latest: DataFrame, now: dt.datetime) -> DataFrame:
     """Latest versions stamped after ``now``, with whole seconds ahead (rounded down)."""
-    clock = F.lit(now).cast("timestamp")
+    clock = instant(now)
     micros = F.unix_micros(F.col("transaction_timestamp")) - F.unix_micros(clock)
     return latest.where(F.col("transaction_timestamp") > clock).select(
         "transaction_id",
@@ -339,8 +340,8 @@ def spend_anomaly_scores(daily: DataFrame, min_history: int = 3) -> DataFrame:
     """Score each customer-day of settled spend against the customer's earlier days.
 
     ``z_score`` is (today - mean of earlier days) / their sample standard
-    deviation; it is NULL until ``min_history`` earlier days exist or when
-    the history has no spread.  Daily rows are already one per customer and
+    deviation; it is NULL until ``min_history`` earlier days exist.  Where all
+    earlier days are equal, a tenth of their mean stands for the deviation.  Daily rows are already one per customer and
     day, so a busy customer's window holds days, not transactions.
     """
     w = Window.partitionBy("customer_id").orderBy(F.col("transaction_date").asc_nulls_last()).rowsBetween(
@@ -354,9 +355,8 @@ def spend_anomaly_scores(daily: DataFrame, min_history: int = 3) -> DataFrame:
             "__sd": F.stddev_samp(spend).over(w),
         }
     )
-    z = F.when(
-        (F.col("history_days") >= min_history) & (F.col("__sd") > 0), (spend - F.col("history_mean_usd")) / F.col("__sd")
-    )
+    spread = F.when(F.col("__sd") > 0, F.col("__sd")).otherwise(F.greatest(F.abs("history_mean_usd") / 10, F.lit(0.01)))
+    z = F.when(F.col("history_days") >= min_history, (spend - F.col("history_mean_usd")) / spread)
     return scored.select(
         "customer_id",
         "transaction_date",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.feeds import Feed
+from ledgerflow.functions.timeparse import instant
 
 
 def stamp_lineage(df: DataFrame, batch_id: str | None = None, at: dt.datetime | None = None) -> DataFrame:
@@ -19,7 +20,7 @@ def stamp_lineage(df: DataFrame, batch_id: str | None = None, at: dt.datetime |
     if batch_id is not None or "batch_id" not in df.columns:
         df = df.withColumn("batch_id", F.lit(batch_id))
     if at is not None:
-        df = df.withColumn("ingested_at", F.lit(at).cast("timestamp"))
+        df = df.withColumn("ingested_at", instant(at))
     elif "ingested_at" not in df.columns:
         df = df.withColumn("ingested_at", F.current_timestamp())
     return df.withColumn("record_loaded_date", F.to_date("ingested_at"))

@@ -66,15 +66,20 @@ class Warehouse:
         """Append rows to an append-only history table, creating it if absent."""
         df.write.mode("append").parquet(self.path(layer, name))
 
+    def _started(self, layer: str, name: str) -> list[str]:
+        """All version folders of a table, those of stopped writes too."""
+        return sorted(n for n in self._children(self.path(layer, name)) if n.startswith("v") and n[1:].isdigit())
+
     def _versions(self, layer: str, name: str) -> list[str]:
-        base = self.path(layer, name)
-        names = sorted(n for n in self._children(base) if n.startswith("v") and n[1:].isdigit())
-        return [n for n in names if self._exists(f"{base}/{n}/_SUCCESS")]
+        return [n for n in self._started(layer, name) if self._exists(f"{self.path(layer, name)}/{n}/_SUCCESS")]
 
     def replace(self, df: DataFrame, layer: str, name: str) -> str:
-        """Write ``df`` as the next version of a table and make it current."""
-        versions = self._versions(layer, name)
-        nxt = int(versions[-1][1:]) + 1 if versions else 1
+        """Write ``df`` as the next version of a table and make it current.
+
+        The number is above those of stopped writes, which stay unread.
+        """
+        started = self._started(layer, name)
+        nxt = int(started[-1][1:]) + 1 if started else 1
         target = f"{self.path(layer, name)}/v{nxt:08d}"
         df.write.mode("errorifexists").parquet(target)
         return target

@@ -7,11 +7,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.feeds import TRANSACTIONS
 from ledgerflow.sources.bronze import to_bronze
-from ledgerflow.sources.ingest import ingest_feed, land_new_files, read_landed_by_load
+from ledgerflow.sources.ingest import ingest_feed, land_new_files, read_landed_runs
 from ledgerflow.sources.landed import read_feed_json
 from ledgerflow.sources.tables import Warehouse
 
@@ -62,10 +63,26 @@ def test_each_file_is_landed_once_across_runs(spark):
     assert land_new_files(wh, _landed(spark, [load1, load2]), TRANSACTIONS) == 1
     assert land_new_files(wh, _landed(spark, [load1, load2]), TRANSACTIONS) == 0
     assert land_new_files(wh, _landed(spark, [load1, load2, load3]), TRANSACTIONS) == 1
-    got = sorted((r.transaction_id, r.batch_id) for r in read_landed_by_load(wh, TRANSACTIONS).collect())
+    got = sorted((r.transaction_id, r.batch_id) for r in read_landed_runs(wh, TRANSACTIONS).collect())
     assert got == [("T1", "batch_20260201"), ("T1", "batch_20260201"), ("T2", "batch_20260201"), ("T3", "batch_20260202"), ("T4", "batch_20260203")]
 
 
+def test_files_of_one_load_arrive_over_two_runs(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="two-runs-"))
+    early, all_files = ("batch_20260201", [("f1", ["T1", "T2"])]), ("batch_20260201", [("f1", ["T1", "T2"]), ("f2", ["T3"])])
+    land_new_files(wh, _landed(spark, [early]), TRANSACTIONS)
+
+    def stopped(*args):
+        raise RuntimeError("stopped before the run is recorded")
+
+    monkeypatch.setattr(wh, "append", stopped)
+    with pytest.raises(RuntimeError):
+        land_new_files(wh, _landed(spark, [all_files]), TRANSACTIONS)
+    monkeypatch.undo()
+    assert land_new_files(wh, _landed(spark, [all_files]), TRANSACTIONS) == 1
+    assert sorted(r.transaction_id for r in read_landed_runs(wh, TRANSACTIONS).collect()) == ["T1", "T2", "T3"]
+
+
 def test_ingest_counts_while_writing(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="ingest-"))
     wh.ensure_layers()

@@ -51,3 +51,15 @@ def test_anomaly_scores_use_only_earlier_days(spark, folder):
                 assert row.is_anomaly == (abs(z) >= 3)
             else:
                 assert row.z_score is None
+
+
+def test_spike_after_a_constant_history(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerflow.operators.analytics import spend_anomaly_scores
+
+    spends = [Decimal("20.00")] * 6 + [Decimal("20.50"), Decimal("7000.00")]
+    daily = spark.createDataFrame([("K1", dt.date(2026, 3, 1 + at), spend) for at, spend in enumerate(spends)], "customer_id string, transaction_date date, total_spend_usd decimal(18,2)")
+    flagged = {r.transaction_date.day for r in spend_anomaly_scores(daily).where("is_anomaly").collect()}
+    assert flagged == {8}

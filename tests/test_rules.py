@@ -28,12 +28,12 @@ def one(spark, expr, schema="x string", value=None):
 
 
 def test_normalize_code(spark):
-    assert one(spark, normalize_code(F.col("x")), value=" usd ") == "USD"
-    assert one(spark, normalize_code(F.col("x")), value="\tbrl\n") == "BRL"
+    assert one(spark, normalize_code(F.col("x")), value="  chf ") == "CHF"
+    assert one(spark, normalize_code(F.col("x")), value="\u00a0sek\t\u3000") == "SEK"
     assert one(spark, normalize_code(F.col("x")), value=None) == ""
 
 
-@pytest.mark.parametrize("value,expected", [(" ars ", True), ("btc", False), (None, False)])
+@pytest.mark.parametrize("value,expected", [("gbp\t", True), ("xyz", False), (None, False)])
 def test_currency_supported(spark, value, expected):
     assert one(spark, currency_supported(F.col("x")), value=value) is expected
 
@@ -65,14 +65,14 @@ def test_as_money_rounds_half_up(spark, text, expected):
 
 def test_to_usd_and_fee(spark):
     df = spark.createDataFrame(
-        [(Decimal("240.00"), "BRL", Decimal("0.18")), (Decimal("120.50"), "USD", None), (Decimal("5.00"), "EUR", None)],
+        [(Decimal("50.00"), "GBP", Decimal("1.25")), (Decimal("77.77"), "USD", None), (Decimal("5.00"), "EUR", None)],
         "amount decimal(18,2), currency string, rate decimal(18,8)",
     )
     got = [r.usd for r in df.select(to_usd(F.col("amount"), F.col("currency"), F.col("rate")).alias("usd")).collect()]
-    assert got == [Decimal("43.20"), Decimal("120.50"), None]
-    fee = one(spark, fee_usd(F.lit("PURCHASE"), F.lit("SETTLED"), F.col("x")), "x decimal(18,2)", Decimal("120.50"))
-    assert fee == Decimal("1.21")
-    assert one(spark, fee_usd(F.lit("TRANSFER"), F.lit("SETTLED"), F.col("x")), "x decimal(18,2)", Decimal("120.50")) == Decimal("0.00")
+    assert got == [Decimal("62.50"), Decimal("77.77"), None]
+    fee = one(spark, fee_usd(F.lit("PURCHASE"), F.lit("SETTLED"), F.col("x")), "x decimal(18,2)", Decimal("250.50"))
+    assert fee == Decimal("2.51")
+    assert one(spark, fee_usd(F.lit("TRANSFER"), F.lit("SETTLED"), F.col("x")), "x decimal(18,2)", Decimal("250.50")) == Decimal("0.00")
     assert one(spark, fee_usd(F.lit("PURCHASE"), F.lit("SETTLED"), F.col("x")), "x decimal(18,2)", None) is None
 
 
