@@ -119,11 +119,11 @@ def as_events(conversations: DataFrame) -> DataFrame:
     """A table of finished turns as a log with one event for each row.
 
     Equal rows stay separate turns, and rows without a turn number come last.
+    The numbering brings each conversation together, which is the one shuffle
+    that folding and rendering need.
     """
-    same = Window.partitionBy("conv_id", "turn", "role", "text").orderBy(F.lit(0))
-    return conversations.select(
-        "conv_id", F.coalesce("turn", F.lit(2**63 - 1)).alias("seq"), F.struct("turn", "role", "text", F.row_number().over(same).alias("copy")).alias("message_id"), F.lit("message").alias("kind"), "role", "text"
-    )
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    return conversations.select("conv_id", F.coalesce("turn", F.lit(2**63 - 1)).alias("seq"), place.alias("message_id"), F.lit("message").alias("kind"), "role", "text")
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
