@@ -390,7 +390,7 @@ def account_customer_mismatch(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.operators import analytics as a
 
     layers = from_root(spark, root)
-    return a.account_customer_mismatch(layers.fact_transactions, layers.silver_customers)
+    return a.account_customer_mismatch(layers.fact_transactions, layers.stored_customers)
 
 
 def busy_customer_signal_load(spark: SparkSession, root: str) -> DataFrame:
@@ -420,7 +420,7 @@ def frozen_account_activity(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.operators import analytics as a
 
     layers = from_root(spark, root)
-    return a.frozen_account_activity(layers.fact_transactions, layers.silver_accounts)
+    return a.frozen_account_activity(layers.fact_transactions, layers.stored_accounts)
 
 
 def daily_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -743,6 +743,13 @@ def settlement_lag_daily(spark: SparkSession, root: str) -> DataFrame:
     return a.settlement_lag_daily(from_root(spark, root).fact_transactions)
 
 
+def customer_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of the last month's active customers who made no transaction."""
+    from ledgerflow.operators import analytics as a
+
+    return a.customer_churn_monthly(from_root(spark, root).fact_transactions)
+
+
 def customer_first_activity(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's first accepted transaction and the days from account opening to it."""
     from ledgerflow.operators import analytics as a

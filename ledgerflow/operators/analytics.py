@@ -11,7 +11,6 @@ from ledgerflow.functions import MONEY, month_start, normalize_code, sum_money,
 from ledgerflow.functions.timeparse import instant
 from ledgerflow.operators.classify import in_quote, usd_rates, with_rate
 from ledgerflow.operators.gold import monthly_revenue, settled
-from ledgerflow.operators.sizing import checked_broadcast
 from ledgerflow.policy import MULTI_CHANNEL_24H, SUPPORTED_CURRENCIES, INTERNATIONAL_PURCHASE, LARGE_SETTLED_PURCHASE
 
 
@@ -211,7 +210,7 @@ def fx_rate_gaps(latest: DataFrame, rates: DataFrame, quote: str = "USD") -> Dat
         .groupBy("currency", utc_date(F.col("transaction_timestamp")).alias("rate_date"))
         .agg(_count().alias("transactions"))
     )
-    known = checked_broadcast(usd_rates(rates, quote))
+    known = usd_rates(rates, quote)
     cond = (F.col("rate_date") == F.col("__rate_date")) & (F.col("currency") == F.col("__base_currency"))
     return used.join(known, cond, "left_anti")
 
@@ -281,18 +280,19 @@ def amount_quantiles_by_currency(accepted: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def heavy_hitter_accounts(landed: DataFrame, share: float = 0.01) -> DataFrame:
-    """Accounts carrying at least ``share`` of all landed transaction versions.
+def heavy_hitter_accounts(landed: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Accounts carrying at least ``share`` of all landed transaction versions, in one pass.
 
-    Counts are combined per task before the shuffle (one partial row per
-    account and task), and the total is a scalar subquery evaluated once.
+    A mergeable frequent-items sketch keeps at most ``counters`` accounts per
+    task, however many there are.  Its counts can be off by a few
+    ``counters``-ths of all rows, so accounts down to 95 % of the share are kept:
+    none above it is missed.
     """
-    total = landed.select(F.count(F.lit(1))).scalar()
-    return (
-        landed.groupBy("account_id")
-        .agg(_count().alias("__rows"))
-        .where(F.col("__rows") >= total * F.lit(share))
-        .select("account_id", F.col("__rows").cast("double").alias("rows_estimate"))
+    most = int(1 / (0.9 * share)) + 1
+    sketch = F.expr(f"approx_top_k(account_id, {most}, {counters})")
+    top = landed.agg(_count().alias("__all"), sketch.alias("__top")).select("__all", F.inline("__top"))
+    return top.where(F.col("count") >= F.col("__all") * F.lit(0.95 * share)).select(
+        F.col("item").alias("account_id"), F.col("count").cast("double").alias("rows_estimate")
     )
 
 
@@ -414,6 +414,33 @@ def settlement_lag_daily(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def customer_churn_monthly(fact: DataFrame) -> DataFrame:
+    """Per month: customers active the month before, and those of them without a transaction this month.
+
+    Each customer's active month also counts as the "month before" of the next
+    one, so a grouping takes the place of a self-join.  The window runs over
+    one row for each month and drops what follows the last active one.
+    """
+    active = fact.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()).select(
+        month_start(F.col("transaction_date")).alias("month"), "customer_id"
+    )
+    here = F.struct(F.col("month").alias("month"), F.lit(True).alias("now"))
+    following = F.struct(F.add_months("month", 1).cast("timestamp").alias("month"), F.lit(False).alias("now"))
+    seen = active.distinct().select("customer_id", F.inline(F.array(here, following)))
+    per_customer = seen.groupBy("month", "customer_id").agg(F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before"))
+    months = per_customer.groupBy("month").agg(
+        F.count_if("before").alias("previous_customers"),
+        F.count_if(F.col("before") & ~F.col("now")).alias("churned_customers"),
+        F.bool_or("now").alias("__active"),
+    )
+    last = F.max(F.when(F.col("__active"), F.col("month"))).over(Window.partitionBy())
+    return (
+        months.withColumn("__last", last)
+        .where((F.col("previous_customers") > 0) & (F.col("month") <= F.col("__last")))
+        .select("month", "previous_customers", "churned_customers", (F.col("churned_customers") / F.col("previous_customers")).alias("churn_rate"))
+    )
+
+
 def customer_first_activity(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per customer: the first accepted transaction and the whole days from its account's opening to it.
 

@@ -20,7 +20,6 @@ from ledgerflow.functions import (
     to_usd,
     utc_date,
 )
-from ledgerflow.operators.sizing import checked_broadcast
 from ledgerflow.policy import (
     DEFAULT_POLICY,
     FUTURE_TIMESTAMP,
@@ -88,9 +87,9 @@ UNACCOUNTED_COLUMNS = ("transaction_id", "account_id", "amount", "currency", "ex
 def with_account(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """Left equi-join on the exact account_id for the owner and account currency.
 
-    Accounts grow with the data, so this is a shuffle join; AQE converts it
-    to a broadcast when the measured side is small and splits the partition
-    of a hot account when it is not.
+    Pass ``accounts`` as a stored table: Spark then knows its size, broadcasts
+    it while it is small, and beyond that shuffles both sides for this join
+    alone, which lets AQE split the partition of a hot account.
     """
     dim = accounts.select("account_id", "customer_id", "account_currency")
     return tx.join(dim, on="account_id", how="left")
@@ -109,9 +108,9 @@ def with_usd_rate(tx: DataFrame, rates: DataFrame, quote: str = "USD") -> DataFr
     """Left join of the exact-date rate from the transaction currency into ``quote``.
 
     Rates grow with calendar days and currency pairs, not with transactions;
-    the side is broadcast after a row-count check.
+    Spark broadcasts them as long as they are below its size threshold.
     """
-    dim = checked_broadcast(usd_rates(rates, quote))
+    dim = usd_rates(rates, quote)
     cond = (F.col("transaction_date") == F.col("__rate_date")) & (F.col("currency") == F.col("__base_currency"))
     return tx.join(dim, on=cond, how="left").drop("__rate_date", "__base_currency")
 
@@ -177,7 +176,7 @@ def with_rate(df: DataFrame, rates: DataFrame, currency: str = "currency", date:
     ``exchange_rate`` (NULL when no rate of that date exists).
     """
     code = normalize_code(F.col(currency))
-    dim = checked_broadcast(usd_rates(rates, quote))
+    dim = usd_rates(rates, quote)
     out = df.withColumn("currency_code", code)
     cond = (F.col(date) == F.col("__rate_date")) & (F.col("currency_code") == F.col("__base_currency"))
     out = out.join(dim, on=cond, how="left").drop("__rate_date", "__base_currency")

@@ -1,7 +1,8 @@
 """Full rebuild of silver and gold from every landed line.
 
 ``Layers`` wires the operators lazily: each property is a DataFrame, and
-nothing runs until a caller writes or collects one.  Within one job the
+little runs until a caller writes or collects one; only the accounts and
+customers that transactions are joined with are stored first.  Within one job the
 classified transactions are shared by the accepted, quarantine and
 unaccounted outputs.
 """
@@ -17,11 +18,22 @@ from ledgerflow.feeds import ACCOUNTS, CUSTOMERS, FX_RATES, TRANSACTIONS, Feed
 from ledgerflow.operators import classify as cl
 from ledgerflow.operators import conform, gold, signals
 from ledgerflow.policy import DEFAULT_POLICY, Policy
-from ledgerflow.session import prepare
+from ledgerflow.session import fresh_dir, prepare
 from ledgerflow.sources.bronze import to_bronze
 from ledgerflow.sources.landed import read_landed, up_to_batch
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    Spark then knows its size when it plans a join, and AQE can split a hot
+    key of the other side, which it does not next to a window's own shuffle.
+    """
+    path = f"{fresh_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class Layers:
     """Bronze, silver and gold DataFrames over a set of landed feeds.
@@ -50,13 +62,23 @@ class Layers:
     def silver_fx_rates(self) -> DataFrame:
         return conform.conform_fx_rates(self.bronze(FX_RATES))
 
+    @cached_property
+    def stored_customers(self) -> DataFrame:
+        """``silver_customers``, written once and read back, to join transactions with."""
+        return _stored(self.silver_customers, "silver_customers")
+
+    @cached_property
+    def stored_accounts(self) -> DataFrame:
+        """``silver_accounts``, written once and read back, to join transactions with."""
+        return _stored(self.silver_accounts, "silver_accounts")
+
     @cached_property
     def latest_transactions(self) -> DataFrame:
         return conform.latest_transactions(self.bronze(TRANSACTIONS))
 
     @cached_property
     def classified(self) -> DataFrame:
-        return cl.classify(self.latest_transactions, self.silver_accounts, self.silver_fx_rates, self.policy)
+        return cl.classify(self.latest_transactions, self.stored_accounts, self.silver_fx_rates, self.policy)
 
     @cached_property
     def silver_transactions(self) -> DataFrame:

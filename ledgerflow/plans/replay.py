@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import conform
 from ledgerflow.operators.classify import rejection_reason
-from ledgerflow.operators.sizing import checked_broadcast
 from ledgerflow.functions import cross_currency, to_usd, utc_date
 from ledgerflow.policy import DEFAULT_POLICY, EMPTY_MARK, Policy
 
@@ -170,7 +169,7 @@ def entity_changes(bronze: DataFrame, spec: EntitySpec, use_mark: bool = True) -
     hist = conformed_history(version_history(prepared, spec.keys, spec.rank), spec)
     if not use_mark:
         return hist
-    marks = checked_broadcast(load_marks(prepared, spec.mark, spec.mark_is_date))
+    marks = load_marks(prepared, spec.mark, spec.mark_is_date)
     value = F.col(f"v.{spec.mark}").cast("timestamp") if spec.mark_is_date else F.col(f"v.{spec.mark}")
     return hist.join(marks, "batch_id").where(value.isNotNull() & (value >= F.col("mark"))).drop("mark")
 
@@ -254,14 +253,12 @@ def transaction_pieces(
     )
 
     usd = rate_changes.where(F.col("v.quote_currency") == policy.reporting_currency)
-    rates = checked_broadcast(
-        state_intervals(usd, ["rate_date", "base_currency", "quote_currency"], ["exchange_rate"]).select(
-            F.col("rate_date").alias("__r_date"),
-            F.col("base_currency").alias("__r_base"),
-            F.col("start").alias("__r_start"),
-            F.col("end").alias("__r_end"),
-            "exchange_rate",
-        )
+    rates = state_intervals(usd, ["rate_date", "base_currency", "quote_currency"], ["exchange_rate"]).select(
+        F.col("rate_date").alias("__r_date"),
+        F.col("base_currency").alias("__r_base"),
+        F.col("start").alias("__r_start"),
+        F.col("end").alias("__r_end"),
+        "exchange_rate",
     )
     joined = with_acct.join(
         rates,
@@ -342,9 +339,7 @@ def quarantine_releases(pieces: DataFrame, loads: DataFrame) -> DataFrame:
         F.col("__prev_reason").isNotNull() & F.col("rejection_reason").isNull() & (F.col("__v") == F.col("__prev_v"))
     )
     ordered = loads.select("batch_id").distinct()
-    previous = checked_broadcast(
-        ordered.select(F.col("batch_id").alias("__k"), F.lag("batch_id").over(Window.orderBy("batch_id")).alias("__j"))
-    )
+    previous = ordered.select(F.col("batch_id").alias("__k"), F.lag("batch_id").over(Window.orderBy("batch_id")).alias("__j"))
     return released.join(previous, released["start"] == previous["__k"]).select(
         "transaction_id",
         F.col("__j").alias("rejected_batch"),

@@ -229,6 +229,16 @@ REPORT_SQL = {
         SELECT p.revenue_month, a.account_type, count(DISTINCT p.account_id) AS accounts, sum(p.n) AS settled_transactions,
                CAST(sum(p.v) AS DECIMAL(18,2)) AS settled_volume_usd, CAST(sum(p.f) AS DECIMAL(18,2)) AS revenue_usd
         FROM per_account p LEFT JOIN sa a ON a.account_id = p.account_id GROUP BY ALL""",
+    "customer_churn_monthly": CTES
+    + """
+        , active AS (
+          SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS TIMESTAMP) AS m
+          FROM fact WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL)
+        SELECT p.m + INTERVAL 1 MONTH AS month, count(*) AS previous_customers,
+               count(*) FILTER (WHERE a.customer_id IS NULL) AS churned_customers,
+               CAST(count(*) FILTER (WHERE a.customer_id IS NULL) AS DOUBLE) / count(*) AS churn_rate
+        FROM active p LEFT JOIN active a ON a.customer_id = p.customer_id AND a.m = p.m + INTERVAL 1 MONTH
+        WHERE p.m < (SELECT max(m) FROM active) GROUP BY ALL""",
     "customer_first_activity": CTES
     + """
         , firsts AS (
