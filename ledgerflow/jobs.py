@@ -3,8 +3,9 @@
 Each job takes a SparkSession and the folder holding the landed-lines
 tables (``wallet_customers``, ``wallet_accounts``, ``fx_rate_feed``,
 ``wallet_transactions``, as Parquet) and returns a DataFrame.  Jobs that
-publish a table write it below the session's shared checkpoint folder and
-return what was written.
+publish a table return what was written.  Those that take a ``warehouse``, a
+folder on shared storage, keep their tables there and add to what earlier runs
+left; without one they write below the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,39 +18,40 @@ from ledgerflow.session import fresh_dir
 from ledgerflow.sources.tables import Warehouse
 
 
-def _warehouse(spark: SparkSession, label: str) -> Warehouse:
-    wh = Warehouse(spark, fresh_dir(spark, label))
+def _warehouse(spark: SparkSession, label: str, warehouse: str | None = None) -> Warehouse:
+    """The tables below ``warehouse``, or below a new folder where none is given."""
+    wh = Warehouse(spark, warehouse or fresh_dir(spark, label))
     wh.ensure_layers()
     return wh
 
 
-def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
-    wh = _warehouse(spark, name)
+def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, name, warehouse)
     wh.replace(df, layer, name)
     return wh.read(layer, name)
 
 
-def _classified_store(spark: SparkSession, layers: Layers) -> tuple[Warehouse, DataFrame]:
+def _classified_store(spark: SparkSession, layers: Layers, warehouse: str | None = None) -> tuple[Warehouse, DataFrame]:
     """Classify once, store it, and return the stored copy for every output."""
-    wh = _warehouse(spark, "classified")
+    wh = _warehouse(spark, "classified", warehouse)
     wh.replace(layers.classified, "silver", "classified_transactions")
     return wh, wh.read("silver", "classified_transactions")
 
 
 # ---------------------------------------------------------------- silver --
-def silver_customers(spark: SparkSession, root: str) -> DataFrame:
+def silver_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Current conformed row of each customer, replacing the silver table."""
-    return _publish(spark, from_root(spark, root).silver_customers, "silver", "silver_customers")
+    return _publish(spark, from_root(spark, root).silver_customers, "silver", "silver_customers", warehouse)
 
 
-def silver_accounts(spark: SparkSession, root: str) -> DataFrame:
+def silver_accounts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Current conformed row of each account, replacing the silver table."""
-    return _publish(spark, from_root(spark, root).silver_accounts, "silver", "silver_accounts")
+    return _publish(spark, from_root(spark, root).silver_accounts, "silver", "silver_accounts", warehouse)
 
 
-def silver_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+def silver_fx_rates(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """One current rate per date and currency pair, replacing the silver table."""
-    return _publish(spark, from_root(spark, root).silver_fx_rates, "silver", "silver_fx_rates")
+    return _publish(spark, from_root(spark, root).silver_fx_rates, "silver", "silver_fx_rates", warehouse)
 
 
 def latest_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -64,11 +66,11 @@ def classified_transactions(spark: SparkSession, root: str) -> DataFrame:
     return from_root(spark, root).classified.select(*CLASSIFIED_COLUMNS)
 
 
-def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
+def silver_transactions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Accepted transactions; the quarantine is written from the same classification."""
     from ledgerflow.operators import classify as cl
 
-    wh, classified = _classified_store(spark, from_root(spark, root))
+    wh, classified = _classified_store(spark, from_root(spark, root), warehouse)
     wh.replace_many(
         [
             (cl.accepted(classified), "silver", "silver_transactions"),
@@ -78,11 +80,11 @@ def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("silver", "silver_transactions")
 
 
-def silver_transactions_rejected(spark: SparkSession, root: str) -> DataFrame:
+def silver_transactions_rejected(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Quarantined latest versions with their rejection reason, rebuilt each run."""
     from ledgerflow.operators import classify as cl
 
-    wh, classified = _classified_store(spark, from_root(spark, root))
+    wh, classified = _classified_store(spark, from_root(spark, root), warehouse)
     wh.replace(cl.rejected(classified), "silver", "silver_transactions_rejected")
     return wh.read("silver", "silver_transactions_rejected")
 
@@ -93,29 +95,29 @@ def unaccounted_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ gold --
-def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+def fact_transactions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The transaction fact table with the platform fee, replacing the gold table."""
-    return _publish(spark, from_root(spark, root).fact_transactions, "gold", "gold_fact_transactions")
+    return _publish(spark, from_root(spark, root).fact_transactions, "gold", "gold_fact_transactions", warehouse)
 
 
-def daily_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+def daily_customer_spend(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Settled spend per day and customer, replacing the gold table."""
-    return _publish(spark, from_root(spark, root).daily_customer_spend, "gold", "gold_daily_customer_spend")
+    return _publish(spark, from_root(spark, root).daily_customer_spend, "gold", "gold_daily_customer_spend", warehouse)
 
 
-def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Settled volume and fee revenue per month, replacing the gold table."""
-    return _publish(spark, from_root(spark, root).monthly_revenue, "gold", "gold_monthly_revenue")
+    return _publish(spark, from_root(spark, root).monthly_revenue, "gold", "gold_monthly_revenue", warehouse)
 
 
-def _stored_fact(spark: SparkSession, layers: Layers) -> tuple[Warehouse, DataFrame]:
+def _stored_fact(spark: SparkSession, layers: Layers, warehouse: str | None = None) -> tuple[Warehouse, DataFrame]:
     """Publish the fact table once and return its stored copy for the marts."""
-    wh = _warehouse(spark, "gold")
+    wh = _warehouse(spark, "gold", warehouse)
     wh.replace(layers.fact_transactions, "gold", "gold_fact_transactions")
     return wh, wh.read("gold", "gold_fact_transactions")
 
 
-def suspicious_activity_signals(spark: SparkSession, root: str) -> DataFrame:
+def suspicious_activity_signals(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Large, international and multi-channel signals, replacing the gold table.
 
     The signals read the fact table twice (summaries and the rows), so they
@@ -124,7 +126,7 @@ def suspicious_activity_signals(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.operators.signals import risk_signals
 
     layers = from_root(spark, root)
-    wh, fact = _stored_fact(spark, layers)
+    wh, fact = _stored_fact(spark, layers, warehouse)
     wh.replace(risk_signals(fact, layers.policy), "gold", "gold_suspicious_activity_signals")
     return wh.read("gold", "gold_suspicious_activity_signals")
 
@@ -145,7 +147,7 @@ def signal_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- bronze --
-def _ingest_one(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
+def _ingest_one(spark: SparkSession, root: str, feed_name: str, warehouse: str | None = None) -> DataFrame:
     from ledgerflow.feeds import FEEDS
     from ledgerflow.session import prepare
     from ledgerflow.sources.ingest import bronze_table, ingest_feed
@@ -155,44 +157,44 @@ def _ingest_one(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
 
     prepare(spark)
     feed = FEEDS[feed_name]
-    wh = _warehouse(spark, "bronze")
+    wh = _warehouse(spark, "bronze", warehouse)
     rows = ingest_feed(wh, read_landed(spark, root, feed), feed)
     logging.getLogger("ledgerflow.ingest").info("landed %d %s rows into %s", rows, feed.name, bronze_table(feed))
     return wh.read("bronze", bronze_table(feed))
 
 
-def ingest_customers_bronze(spark: SparkSession, root: str) -> DataFrame:
+def ingest_customers_bronze(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append every landed customer line to bronze with lineage and JSON payload."""
-    return _ingest_one(spark, root, "customers")
+    return _ingest_one(spark, root, "customers", warehouse)
 
 
-def ingest_accounts_bronze(spark: SparkSession, root: str) -> DataFrame:
+def ingest_accounts_bronze(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append every landed account line to bronze with lineage and JSON payload."""
-    return _ingest_one(spark, root, "accounts")
+    return _ingest_one(spark, root, "accounts", warehouse)
 
 
-def ingest_fx_rates_bronze(spark: SparkSession, root: str) -> DataFrame:
+def ingest_fx_rates_bronze(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append every landed rate line to bronze with lineage and JSON payload."""
-    return _ingest_one(spark, root, "fx_rates")
+    return _ingest_one(spark, root, "fx_rates", warehouse)
 
 
-def ingest_transactions_bronze(spark: SparkSession, root: str) -> DataFrame:
+def ingest_transactions_bronze(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append every landed transaction line to bronze with lineage and JSON payload."""
-    return _ingest_one(spark, root, "transactions")
+    return _ingest_one(spark, root, "transactions", warehouse)
 
 
-def ingest_feed_row_counts(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feed_row_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Land all four feeds in one run and report the rows appended per feed."""
     from ledgerflow.plans.rebuild import read_feeds
     from ledgerflow.session import prepare
     from ledgerflow.sources.ingest import ingest_feeds
 
     prepare(spark)
-    counts = ingest_feeds(_warehouse(spark, "bronze"), read_feeds(spark, root))
+    counts = ingest_feeds(_warehouse(spark, "bronze", warehouse), read_feeds(spark, root))
     return counts
 
 
-def ingest_new_files_only(spark: SparkSession, root: str) -> DataFrame:
+def ingest_new_files_only(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Land transaction files incrementally: each source file once, with the first load that offered it.
 
     Loads arrive in two runs (the first half of the loads, then all of
@@ -209,7 +211,7 @@ def ingest_new_files_only(spark: SparkSession, root: str) -> DataFrame:
     landed = read_landed(spark, root, TRANSACTIONS)
     loads = [r.batch_id for r in landed.select("batch_id").distinct().orderBy("batch_id").collect()]
     middle = loads[len(loads) // 2] if loads else ""
-    wh = _warehouse(spark, "bronze")
+    wh = _warehouse(spark, "bronze", warehouse)
     land_new_files(wh, landed.where(F.col("batch_id") <= F.lit(middle)), TRANSACTIONS)
     land_new_files(wh, landed, TRANSACTIONS)
     land_new_files(wh, landed, TRANSACTIONS)
@@ -531,7 +533,7 @@ def _catch_up(wh: Warehouse, table: str, final: DataFrame, keys: tuple[str, ...]
     return wh.read("silver", table)
 
 
-def _refresh_entity(spark: SparkSession, root: str, name: str, table: str) -> DataFrame:
+def _refresh_entity(spark: SparkSession, root: str, name: str, table: str, warehouse: str | None = None) -> DataFrame:
     """Catch a silver entity table up with every landed load, as load-by-load upserts would.
 
     The replay computes, in one pass, the row each key holds after the last
@@ -542,22 +544,22 @@ def _refresh_entity(spark: SparkSession, root: str, name: str, table: str) -> Da
     layers = from_root(spark, root)
     spec = _spec(name)
     final = replay.entity_final(replay.entity_changes(_entity_rows(layers, name), spec), spec)
-    return _catch_up(_warehouse(spark, table), table, final, spec.out_keys)
+    return _catch_up(_warehouse(spark, table, warehouse), table, final, spec.out_keys)
 
 
-def refresh_customers_incremental(spark: SparkSession, root: str) -> DataFrame:
+def refresh_customers_incremental(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver customers after every load upserted in turn above the high-water mark."""
-    return _refresh_entity(spark, root, "customers", "silver_customers")
+    return _refresh_entity(spark, root, "customers", "silver_customers", warehouse)
 
 
-def refresh_accounts_incremental(spark: SparkSession, root: str) -> DataFrame:
+def refresh_accounts_incremental(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver accounts after every load upserted in turn above the high-water mark."""
-    return _refresh_entity(spark, root, "accounts", "silver_accounts")
+    return _refresh_entity(spark, root, "accounts", "silver_accounts", warehouse)
 
 
-def refresh_fx_rates_incremental(spark: SparkSession, root: str) -> DataFrame:
+def refresh_fx_rates_incremental(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver rates after every load upserted in turn from the newest stored rate date."""
-    return _refresh_entity(spark, root, "fx_rates", "silver_fx_rates")
+    return _refresh_entity(spark, root, "fx_rates", "silver_fx_rates", warehouse)
 
 
 def entity_high_water_marks(spark: SparkSession, root: str) -> DataFrame:
@@ -610,14 +612,14 @@ def _stored_pieces(spark: SparkSession, layers: Layers, incremental: bool = True
     return wh.read("silver", "transaction_pieces")
 
 
-def refresh_transactions_incremental(spark: SparkSession, root: str) -> DataFrame:
+def refresh_transactions_incremental(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Accepted transactions after every load upserted in turn: late new keys load,
     stale replays change nothing, stored rows are never deleted."""
     from ledgerflow.operators import classify as cl
     from ledgerflow.plans import replay
 
     layers = from_root(spark, root)
-    wh = _warehouse(spark, "incremental")
+    wh = _warehouse(spark, "incremental", warehouse)
     finals = []
     for name, table in (("accounts", "silver_accounts"), ("fx_rates", "silver_fx_rates")):
         spec = _spec(name)
@@ -681,7 +683,7 @@ def versions_newer_than_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ whole job --
-def nightly_batch_run(spark: SparkSession, root: str) -> DataFrame:
+def nightly_batch_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Every landed load through ingest, entities, transactions, fact, marts and checks.
 
     All pending loads are caught up in one backfill that leaves the tables a
@@ -691,7 +693,7 @@ def nightly_batch_run(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import nightly
     from ledgerflow.plans.rebuild import read_feeds
 
-    wh = _warehouse(spark, "nightly")
+    wh = _warehouse(spark, "nightly", warehouse)
     nightly.backfill(spark, wh, read_feeds(spark, root), strict=False)
     return nightly.table_counts(wh)
 
