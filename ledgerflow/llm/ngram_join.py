@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.components import connect
-from ledgerflow.llm.storage import Scratch
+from ledgerflow.llm.storage import Scratch, likely_in
 from ledgerflow.llm.substrings import RunHashes, hash_words, row_key
 from ledgerflow.llm.totals import add_up
 from ledgerflow.llm.words import WordTable, blocks, sums
@@ -124,13 +124,14 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs of sets that are similar; ``pairs`` is stored and has ``a``, ``b``, ``n_a`` and ``n_b``."""
         nonlocal parts
-        used = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
+        used = scratch.store(pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct(), f"{name}-used")
         new = used.join(parts.select("set"), "set", "left_anti")
         keys = scratch.store(sets.join(new, "set").select("key", "set"), f"{name}-keys")
         # Rows that are equal in id and text give a set more than once, which does no harm.
-        more = scratch.store(texts.select("key", "text").join(keys, "key").select("set", "text").mapInPandas(fragments_of, parts.schema), f"{name}-fragments")
+        more = scratch.store(likely_in(texts.select("key", "text"), keys, "key").join(keys, "key").select("set", "text").mapInPandas(fragments_of, parts.schema), f"{name}-fragments")
         parts = parts.unionByName(more)
-        left, right = (parts.select(F.col("set").alias(side), F.col("fragments").alias(f"_{side}")) for side in "ab")
+        wanted = likely_in(parts, used, "set")
+        left, right = (wanted.select(F.col("set").alias(side), F.col("fragments").alias(f"_{side}")) for side in "ab")
         overlaps = F.zip_with("_a", "_b", lambda x, y: F.size(F.array_intersect(x, y)))
         total = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", F.aggregate(overlaps, F.lit(0), lambda done, part: done + part).alias("_shared"))
         return scratch.store(total.where(100 * F.col("_shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("_shared"))).select("a", "b"), f"{name}-links")

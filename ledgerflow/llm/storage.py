@@ -5,10 +5,27 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.session import shared_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MARKS = 1 << 25
+
+
+def likely_in(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows whose ``name``, a 64-bit hash, is among the ``keys``, and a few others; a join must follow.
+
+    Long texts need not be shuffled then to find those that a join wants.  One
+    bit in 32 million marks each key, so at most 4 MB are broadcast.  With
+    very many keys more rows pass, and none that is wanted is ever lost.
+    """
+    at = F.pmod(name, F.lit(MARKS))
+    marks = keys.select(at.alias("_at")).groupBy(F.bitmap_bucket_number("_at").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_marks"))
+    bit = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = rows.join(F.broadcast(marks), F.bitmap_bucket_number(at) == F.col("_bucket"))
+    return met.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
 
 
 class Scratch:
