@@ -137,12 +137,15 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
         return scratch.store(total.where(100 * F.col("_shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("_shared"))).select("a", "b"), f"{name}-links")
 
     index = sets.select("set", "n", F.explode("first").alias("gram"))
-    centres = scratch.store(index.groupBy("gram").agg(F.count("*").alias("_sets"), F.min(F.struct("set", "n")).alias("_centre")).where("_sets > 1").select("gram", F.col("_centre.set").alias("centre"), F.col("_centre.n").alias("n_centre")), "centres")
-    shared = scratch.store(index.join(centres, "gram"), "shared")
-    scratch.drop("centres")
-    votes = shared.where((F.col("set") != F.col("centre")) & _similar_sizes("n", "n_centre", percent)).groupBy("set", "n", "centre", "n_centre").count()
+    # Most n-grams are in one set only; they are left out before anything else is shuffled.
+    common = scratch.store(index.groupBy("gram").count().where("count > 1").select("gram"), "common")
+    shared = scratch.store(likely_in(index, common, "gram").join(common, "gram"), "shared")
+    centres = scratch.store(shared.groupBy("gram").agg(F.min(F.struct("set", "n")).alias("_centre")).select("gram", F.col("_centre.set").alias("centre"), F.col("_centre.n").alias("n_centre")), "centres")
+    votes = shared.join(centres, "gram").where((F.col("set") != F.col("centre")) & _similar_sizes("n", "n_centre", percent)).groupBy("set", "n", "centre", "n_centre").count()
     stars = votes.where(_may_suffice("count", "n", "n_centre", percent)).select(F.col("set").alias("a"), F.col("centre").alias("b"), F.col("n").alias("n_a"), F.col("n_centre").alias("n_b"))
     near = connect(similar(scratch.store(stars, "star-pairs"), "stars"), scratch, "near")
+    scratch.drop("common")
+    scratch.drop("centres")
 
     def in_several_parts(tied: DataFrame, name: str) -> DataFrame:
         """The shared n-grams of sets in different components, with these as ``part``."""
