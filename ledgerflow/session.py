@@ -27,6 +27,8 @@ JOB_CONF = {
     # map-side top-1 per key (WindowGroupLimit before the shuffle) almost
     # never drops a row but always costs a full sort of the map output.
     "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
+    # Streams keep a row per transaction for good: on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
