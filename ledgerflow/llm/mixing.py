@@ -29,14 +29,14 @@ def word_count(text_col: str) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """Words that the mix takes of each source: ``source``, ``source_size``, ``target`` and the mean preference.
+    """Words that the mix takes of each source: ``source``, ``source_size`` and ``target``.
 
     Sources in code point order, null last, have the given weights in turn and
     share the size of the whole corpus.  No target exceeds three times its
     source's size; what is above is shared among the others by weight.  All
     windows here run over one row for each source.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("_liked"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weighted = sources.withColumn("_weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
     most = (MOST_COPIES * F.col("source_size")).cast("double")
@@ -47,14 +47,28 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     level = left / F.sum("_weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     ranked = ranked.withColumns({"_level": level, "_rank": F.row_number().over(order)})
     fair = F.min(F.when(F.col("_level") <= F.col("_reach") * (1 + 1e-12), F.struct("_rank", "_level"))).over(everything)["_level"]
-    return ranked.select(
-        "source", "source_size", F.least("_most", fair * F.col("_weight")).alias("target"), (F.col("_liked") / F.greatest("source_size", F.lit(1))).alias("mean_preference")
-    )
+    return ranked.select("source", "source_size", F.least("_most", fair * F.col("_weight")).alias("target"))
+
+
+def with_scale(targets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``scale``: a document's preference times it, but at most three, is the number of copies to expect.
+
+    What the most preferred documents cannot take is passed on to the others,
+    so that the expected words of a source add up to its target.  The windows
+    run over one row for each distinct preference, of which a source has few.
+    """
+    levels = _same_source(sizes.where("size > 0").groupBy("source", "preference").agg(F.sum("size").alias("_size")), targets)
+    order = Window.partitionBy("source").orderBy(F.col("preference").desc())
+    # If all that are preferred to these are taken three times, the others share the rest by preference.
+    rest = F.col("target") - MOST_COPIES * F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    scale = rest / F.sum(F.col("_size") * F.col("preference")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    fits = levels.withColumn("_scale", scale).where(F.col("_scale") * F.col("preference") <= MOST_COPIES * (1 + 1e-12))
+    return _same_source(targets, fits.groupBy("source").agg(F.max_by("_scale", "preference").alias("scale")), "left")
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """Add certain copies and the Pareto rank; needs ``size``, ``draw``, ``preference`` and the source's figures."""
-    expected = F.least(F.lit(float(MOST_COPIES)), F.col("target") / F.greatest("source_size", F.lit(1)) * F.col("preference") / F.col("mean_preference"))
+    expected = F.least(F.lit(float(MOST_COPIES)), F.col("scale") * F.col("preference"))
     expected = F.when(F.col("size") > 0, expected).otherwise(F.least(F.lit(1.0), F.col("target")))
     rows = rows.withColumn("_copies", F.floor(expected + 1e-9)).withColumn("_odds", F.greatest(F.lit(LEAST_ODDS), F.least(F.lit(1 - LEAST_ODDS), expected - F.col("_copies"))))
     chance = (F.shiftrightunsigned("draw", 11) + 0.5) / float(2**53)
@@ -100,7 +114,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     scratch = Scratch(docs.sparkSession, "mix")
     size = word_count(text_col)
     sizes = scratch.store(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), _draw(id_col).alias("draw")).withColumn("preference", _preference("size")), "sizes")
-    targets = scratch.store(source_targets(sizes), "targets")
+    targets = scratch.store(with_scale(source_targets(sizes), sizes), "targets")
     return sizes, scratch.store(decide(sizes, targets), "decisions")
 
 

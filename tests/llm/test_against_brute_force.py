@@ -7,6 +7,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import fertility, language_id, latent_leaks, mixing, ngram_join, substrings, subword_quality, token_counts
@@ -80,6 +81,17 @@ def test_mix_meets_its_targets(spark):
     assert rows.set_index("doc_id").taken.sort_index().equals(again.set_index("doc_id").taken.sort_index())
 
 
+@pytest.mark.parametrize("others", [1_000, 2_000])
+def test_mix_meets_its_targets_with_long_documents(spark, others):
+    sizes = [("a", 400)] * 500 + [("a", 100_000)] * 5 + [("b", 2_000)] * others
+    rows = spark.createDataFrame([(k, *row) for k, row in enumerate(sizes)], "doc_id long, source string, size int")
+    docs = rows.select("doc_id", "source", F.expr("repeat('w ', size)").alias("text"), "size")
+    taken = {r.source: r.words for r in mixing.mix(docs).groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    target = min(3 * 700_000, (700_000 + 2_000 * others) * 5 / 7)
+    # Nothing is nearer than half of a long document.
+    assert abs(taken["a"] - target) <= (50_000 if target < 3 * 700_000 else 0)
+
+
 def test_held_out_accuracy(spark, docs):
     languages = language_id.document_languages(spark, data_dir("sf0.01")).where("held_out").toPandas().set_index("doc_id")
     assert (languages.lang_pred == docs.lang.reindex(languages.index)).mean() > 0.97
