@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 from ledgerflow.llm.totals import add_up
 from ledgerflow.llm.words import blocks, keep_rows
 
+# Passages are two steps long; those that short items are searched in have shorter steps.
 STEP = 32
-PASSAGE = 2 * STEP
+SHORT_STEPS = (1, 2, 4, 8, 16)
 RANK = 96
 # Words in more than this share of all passages say little about one.
 COMMON = 0.02
@@ -101,16 +102,19 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
 
 
-def cut_steps(frames: Iterable[pd.DataFrame], items: Items) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of rows with their words' numbers, and the text and step of each; a passage is two steps."""
+def cut_words(frames: Iterable[pd.DataFrame], items: Items) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of rows with their words' numbers, the text of each word and its place there."""
     for rows in blocks(frames, "_text"):
         own = [words_of(text) for text in rows["_text"]]
         codes = items.numbers(list(chain.from_iterable(own)))
         counts = np.array([len(words) for words in own], np.int64)
         text = np.repeat(np.arange(len(counts)), counts)
-        steps = np.maximum(-(-counts // STEP), 1)
-        inside = np.arange(len(codes)) - (np.cumsum(counts) - counts)[text]
-        yield rows, codes, text, (np.cumsum(steps) - steps)[text] + inside // STEP
+        yield rows, codes, text, np.arange(len(codes)) - (np.cumsum(counts) - counts)[text]
+
+
+def step_starts(inside: np.ndarray, step: int) -> np.ndarray:
+    """Whether a step begins at a word, by the words' places in their texts."""
+    return inside % step == 0
 
 
 def count_words(texts: DataFrame, items: Items) -> tuple[np.ndarray, float]:
@@ -119,10 +123,10 @@ def count_words(texts: DataFrame, items: Items) -> tuple[np.ndarray, float]:
 
     def count(frames: Iterator[pd.DataFrame]) -> np.ndarray:
         total = np.zeros(size + 1)
-        for _, codes, _, step in cut_steps(frames, items):
-            known = codes >= 0
+        for _, codes, _, inside in cut_words(frames, items):
+            step, known = np.cumsum(step_starts(inside, STEP)) - 1, codes >= 0
             total[:size] += np.bincount(np.unique(step[known] * size + codes[known]) % size, minlength=size)
-            total[size] += len(np.unique(step))
+            total[size] += np.count_nonzero(step_starts(inside, STEP))
         return total
 
     total = add_up(texts, count, size + 1)
@@ -154,8 +158,8 @@ def latent_space(texts: DataFrame, items: Items, rank: int = RANK, seed: int = 7
 
     def sketch(frames: Iterator[pd.DataFrame]) -> np.ndarray:
         total = np.zeros((size, rank))
-        for _, codes, _, step in cut_steps(frames, items):
-            useful = (codes >= 0) & (weights[codes] > 0)
+        for _, codes, _, inside in cut_words(frames, items):
+            step, useful = np.cumsum(step_starts(inside, STEP)) - 1, (codes >= 0) & (weights[codes] > 0)
             total += multiply(step[useful], codes[useful])
         return total.ravel()
 
@@ -174,35 +178,56 @@ MATCH = {"item": T.LongType(), "cosine": T.DoubleType(), "item_share": T.DoubleT
 
 
 class Searcher:
-    """Finds the items that blocks of texts hold."""
+    """Finds the items that blocks of texts hold.
+
+    Every item is searched for in long passages.  A short one would drown in
+    the words around it, so it is also compared with shorter passages, down to
+    about its own length.
+    """
 
     def __init__(self, items: Items) -> None:
         self.items = items
+        sizes = np.array(list(map(len, items.words)))
+        self.levels = [(step, np.flatnonzero(sizes <= 2 * step)) for step in SHORT_STEPS if (sizes <= 2 * step).any()]
+        self.levels.append((STEP, np.arange(len(sizes))))
 
-    def __call__(self, codes: np.ndarray, text: np.ndarray, step: np.ndarray) -> list[tuple[int, int, float, float, bool]]:
+    def __call__(self, codes: np.ndarray, text: np.ndarray, inside: np.ndarray) -> list[tuple[int, int, float, float, bool]]:
         """Text, item, cosine, share of the item found in order, and whether its answer is there."""
         items = self.items
+        best: dict[tuple[int, int], tuple[float, float, bool]] = {}
         if not len(codes):
             return []
-        steps = np.zeros((step[-1] + 1, items.space.shape[1]), np.float32)
+        starts = step_starts(inside, self.levels[0][0])
+        begins, number = np.flatnonzero(starts), np.cumsum(starts) - 1
+        steps = np.zeros((len(begins), items.space.shape[1]), np.float32)
         useful = np.flatnonzero((codes >= 0) & (items.weights[codes] > 0))
         if len(useful):
-            first = np.flatnonzero(np.diff(step[useful], prepend=-1))
-            steps[step[useful][first]] = np.add.reduceat(items.space[codes[useful]], first)
-        begins = np.searchsorted(step, np.arange(len(steps) + 1))
-        owner = text[np.minimum(begins[:-1], len(text) - 1)]
-        both = steps.copy()
-        joined = owner[:-1] == owner[1:]
-        both[:-1][joined] += steps[1:][joined]
-        best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-        for start in range(0, len(both), 4096):
-            near = _unit(both[start : start + 4096]) @ items.places.T
-            for at, item in zip(*np.nonzero(near >= NEAR), strict=True):
-                passage = start + at
+            first = np.flatnonzero(np.diff(number[useful], prepend=-1))
+            steps[number[useful][first]] = np.add.reduceat(items.space[codes[useful]], first)
+        for step, searched in self.levels:
+            # Longer steps are made of whole shorter ones.
+            first = np.flatnonzero(step_starts(inside[begins], step))
+            if len(first) < len(begins):
+                steps, begins = np.add.reduceat(steps, first), begins[first]
+            self._search(codes, text, steps, begins, searched, best)
+        return [(own, item, cosine, share, answered) for (own, item), (share, cosine, answered) in best.items()]
+
+    def _search(self, codes: np.ndarray, text: np.ndarray, steps: np.ndarray, begins: np.ndarray, searched: np.ndarray, best: dict[tuple[int, int], tuple[float, float, bool]]) -> None:
+        """Compare items with all passages of two steps, and keep the best match of each text and item in ``best``."""
+        items, owner, ends = self.items, text[begins], np.append(begins[1:], len(codes))
+        places = items.places[searched].T
+        joined = np.append(owner[:-1] == owner[1:], False)
+        for start in range(0, len(steps), 4096):
+            both = steps[start : start + 4096].copy()
+            after = steps[start + 1 : start + 4097]
+            both[: len(after)] += after * joined[start : start + len(after), None]
+            near = _unit(both) @ places
+            for at, which in zip(*np.nonzero(near >= NEAR), strict=True):
+                passage, item = start + at, searched[which]
                 own = owner[passage]
                 size = len(items.words[item])
                 # Long items reach beyond the passage on either side.
-                low, high = begins[passage] - size, begins[min(passage + 2, len(steps))] + size
+                low, high = begins[passage] - size, ends[min(passage + 1, len(ends) - 1)] + size
                 around = codes[max(low, 0) : high][text[max(low, 0) : high] == own]
                 common = common_length(items.masks[item], size, around)
                 share = common / size
@@ -210,8 +235,7 @@ class Searcher:
                     continue
                 answered = items.needed[item] <= set(around.tolist())
                 if share >= MOST or answered:
-                    best[own, item] = max(best.get((own, item), (0.0, 0.0, False)), (share, float(near[at, item]), answered))
-        return [(own, item, cosine, share, answered) for (own, item), (share, cosine, answered) in best.items()]
+                    best[own, item] = max(best.get((own, item), (0.0, 0.0, False)), (share, float(near[at, which]), answered))
 
 
 def benchmark_parts(benchmark: DataFrame, item_col: str, text_col: str, answer_col: str | None) -> Iterator[Items]:
@@ -253,9 +277,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
         def search(frames: Iterator[pd.DataFrame], shared: Broadcast = shared) -> Iterator[pd.DataFrame]:
             items, found = shared.value, Searcher(shared.value)
-            for block, codes, text, step in cut_steps(frames, items):
+            for block, codes, text, inside in cut_words(frames, items):
                 own = block["_id"].to_numpy()
-                yield pd.DataFrame([(own[at], items.ids[item], *match) for at, item, *match in found(codes, text, step)], columns=schema.names)
+                yield pd.DataFrame([(own[at], items.ids[item], *match) for at, item, *match in found(codes, text, inside)], columns=schema.names)
 
         found = found.unionByName(rows.mapInPandas(search, schema))
     return found.withColumnsRenamed({"_id": id_col, "_item": item_col})
@@ -272,8 +296,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
             def clean(rows: pd.DataFrame) -> np.ndarray:
                 kept = np.ones(len(rows), bool)
-                for _, codes, text, step in cut_steps([rows], shared.value):
-                    kept[[match[0] for match in found(codes, text, step)]] = False
+                for _, codes, text, inside in cut_words([rows], shared.value):
+                    kept[[match[0] for match in found(codes, text, inside)]] = False
                 return kept
 
             return clean

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,27 @@ def test_leaks(spark, docs):
     assert {(r.doc_id, r.item_id) for r in latent_leaks.leaked_benchmark_items(spark, data_dir("sf0.01")).collect()} == wanted
 
 
+def test_short_leaks_among_common_words(spark):
+    # Made-up words, a few of them very common; a quarter of each longer item is replaced.
+    random = np.random.default_rng(1)
+    chances = 1 / np.arange(1, 30_001)
+
+    def draw(size):
+        return [f"w{k}" for k in random.choice(30_000, size, p=chances / chances.sum())]
+
+    items = [draw(8 + k % 9) for k in range(400)]
+    texts = []
+    for item in items:
+        own = list(item)
+        for at in random.choice(len(own), min(len(own) // 4, len(own) - 8), replace=False):
+            own[at] = "other"
+        texts.append(" ".join(draw(random.integers(200)) + own + draw(150)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in latent_leaks.find_leaks(docs, benchmark).collect()}
+    assert {(k, k) for k in range(len(items))} - found == set()
+
+
 def test_mix_meets_its_targets(spark):
     rows = mixing.document_mix(spark, data_dir("sf0.01")).toPandas()
     assert (rows.taken <= 3 * rows["size"]).all()
