@@ -14,8 +14,9 @@ import codecs
 import heapq
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -28,7 +29,9 @@ from sentencepiece import SentencePieceProcessor
 from ledgerflow.llm.words import blocks
 
 SPACE = "▁"
-KNOWN_SEGMENTS = 300_000
+KNOWN_SEGMENTS = 200_000
+# Texts decoded at a time.
+ROWS = 500
 # Longer runs of characters without a space are encoded each time they occur.
 KNOWN_LENGTH = 100
 # The rank of a merge that does not happen.
@@ -98,6 +101,30 @@ class Vocabulary:
             self.borders[piece] = tuple([*side, (piece, NEVER)] for side in sides)
 
 
+class Piece(NamedTuple):
+    """A piece as the automaton reports it; ``before`` remembers which pieces can stand behind it."""
+
+    text: str
+    length: int
+    id: int
+    before: dict[str, bool]
+
+
+class _Known(dict):
+    """The ids of segments, as bytes; those of long ones are not kept."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self.encode = encode
+
+    def __missing__(self, segment: str) -> bytes:
+        found = array("i", self.encode(segment)).tobytes()
+        if len(segment) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_SEGMENTS:
+                self.clear()
+            self[segment] = found
+        return found
+
+
 class Encoder:
     """Finds the ids of one text at a time; what words were cut into is remembered."""
 
@@ -105,13 +132,13 @@ class Encoder:
         self.vocabulary = vocabulary
         self.automaton = ahocorasick.Automaton()
         for piece in vocabulary.borders:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, Piece(piece, len(piece), vocabulary.ids[piece], {}))
         self.automaton.make_automaton()
         alone = "".join(mark for mark in "\n\t" if not any(mark in piece for piece in vocabulary.ids))
         self.segments = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.known = _Known(self.encode_segment)
         self.fallback = {value: i for i, value in vocabulary.bytes.items()}
+        self.end = array("i", [vocabulary.end]).tobytes()
 
     def can_follow(self, a: str, b: str) -> bool:
         """Whether no merge across the border of ``a`` and ``b`` came before those that made them."""
@@ -129,31 +156,29 @@ class Encoder:
             else:
                 y, y_ends = next(right)
 
-    def last_pieces(self, word: str) -> list[str | None]:
+    def last_pieces(self, word: str) -> list[Piece | None]:
         """For each prefix of ``word`` the piece it ends with, or None for a character without a piece."""
-        last: list[str | None] = [None] * len(word)
-        pairs = self.pairs
+        last: list[Piece | None] = [None] * len(word)
         for end, piece in self.automaton.iter(word):
             if last[end] is None:
-                start = end - len(piece)
-                before = last[start] if start >= 0 else None
-                if before is not None:
-                    fits = pairs.get((before, piece))
+                text, length, _, _ = piece
+                if end >= length and (before := last[end - length]) is not None:
+                    known = before[3]
+                    fits = known.get(text)
                     if fits is None:
-                        if len(pairs) > KNOWN_SEGMENTS:
-                            pairs.clear()
-                        fits = pairs[before, piece] = self.can_follow(before, piece)
+                        fits = known[text] = self.can_follow(before[0], text)
                     if not fits:
                         continue
                 last[end] = piece
         return last
 
-    def encode_segment(self, segment: str) -> tuple[int, ...]:
+    def encode_segment(self, segment: str) -> list[int]:
         """The ids of spaces and the word behind them."""
-        ids = self.vocabulary.ids
         word = segment.lstrip(SPACE)
         spaces = len(segment) - len(word)
-        word = SPACE * (spaces > 0) + word if word else ""
+        if word and spaces:
+            word = SPACE + word
+            spaces -= 1
         last, at, found = self.last_pieces(word), len(word) - 1, []
         while at >= 0:
             piece = last[at]
@@ -161,28 +186,21 @@ class Encoder:
                 found += [self.fallback[bytes([value])] for value in reversed(word[at].encode("utf-8"))]
                 at -= 1
             else:
-                found.append(ids[piece])
-                at -= len(piece)
-        # Spaces merge with each other last; the one in front of the word is left to them if it found no letter.
-        if word and spaces and found[-1] != ids[SPACE]:
-            spaces -= 1
-        elif word and spaces:
-            found.pop()
-        return (*(ids[run] for run in merge(SPACE * spaces, self.vocabulary.spaces)), *reversed(found))
+                found.append(piece[2])
+                at -= piece[1]
+        found.reverse()
+        if spaces:
+            # Spaces merge with each other last, so one that found no letter in front of the word is among them.
+            ids = self.vocabulary.ids
+            if found and found[0] == ids[SPACE]:
+                spaces += 1
+                del found[0]
+            found = [ids[run] for run in merge(SPACE * spaces, self.vocabulary.spaces)] + found
+        return found
 
-    def __call__(self, text: str) -> Iterator[int]:
+    def __call__(self, text: str) -> np.ndarray:
         segments = self.segments.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        return chain(chain.from_iterable(map(self._lookup, segments)), (self.vocabulary.end,))
-
-    def _lookup(self, segment: str) -> tuple[int, ...]:
-        found = self.known.get(segment)
-        if found is None:
-            found = self.encode_segment(segment)
-            if len(segment) <= KNOWN_LENGTH:
-                if len(self.known) > KNOWN_SEGMENTS:
-                    self.known.clear()
-                self.known[segment] = found
-        return found
+        return np.frombuffer(b"".join(map(self.known.__getitem__, segments)) + self.end, np.int32)
 
 
 class Decoder:
@@ -219,7 +237,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
         for rows in blocks(frames, "text"):
-            yield pd.DataFrame({"id": rows["id"], "ids": [np.fromiter(encoder(text), np.int32) for text in rows["text"]]})
+            yield pd.DataFrame({"id": rows["id"], "ids": [encoder(text) for text in rows["text"]]})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -228,12 +246,14 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
 def decode(rows: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """The text of every list of ids: ``id_col``, ``ids`` and ``text``; a null list gives an empty text."""
-    shared = rows.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+    shared = rows.sparkSession.sparkContext.broadcast(Decoder(Vocabulary(model_file)))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decoder = Decoder(shared.value)
-        for given in frames:
-            yield given.assign(text=[decoder(ids.tolist()) if ids is not None else "" for ids in given["ids"]])
+        decoder = shared.value
+        for frame in frames:
+            for at in range(0, len(frame), ROWS):
+                given = frame.iloc[at : at + ROWS]
+                yield given.assign(text=[decoder(ids.tolist()) if ids is not None else "" for ids in given["ids"]])
 
     given = rows.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
     schema = T.StructType([*given.schema.fields, T.StructField("text", T.StringType())])

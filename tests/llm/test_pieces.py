@@ -38,7 +38,7 @@ def test_texts_of_all_kinds(library):
     encoder, decoder = pieces.Encoder(vocabulary := pieces.Vocabulary(MODEL)), pieces.Decoder(vocabulary)
     for text in texts:
         wanted = library.encode(text, add_eos=True)
-        assert list(encoder(text)) == wanted, text
+        assert encoder(text).tolist() == wanted, text
         assert decoder(wanted) == library.decode(wanted)
     for _ in range(20_000):
         ids = rng.choices([*range(1, 300), 28_705, 28_708, 29_871], k=rng.randint(0, 9))
