@@ -16,6 +16,8 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,7 +31,8 @@ from sentencepiece import SentencePieceProcessor
 from ledgerflow.llm.words import blocks
 
 SPACE = "▁"
-KNOWN_SEGMENTS = 200_000
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+KNOWN_SEGMENTS = 600_000
 # Texts decoded at a time.
 ROWS = 500
 # Longer runs of characters without a space are encoded each time they occur.
@@ -100,6 +103,21 @@ class Vocabulary:
                 sides = tuple([*self.borders[half][side][:-1], (half, self.ranks[piece])] for side, half in enumerate(halves))
             self.borders[piece] = tuple([*side, (piece, NEVER)] for side in sides)
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """Made once in each process, so that tasks share what they have learnt."""
+        return Encoder(self)
+
+
+def segment_pattern(pieces: Iterable[str]) -> str:
+    """A pattern that cuts texts where no piece reaches across: after words, and around line ends if they have no pieces."""
+    inside = "\n".join(pieces)
+    alone = "\t" if "\t" not in inside else ""
+    alone += "\n" if not any("\n" in piece for piece in pieces) else ""
+    marks = "".join(mark for mark in ",.;:!?)" if not re.search(f"[{LETTERS}]{re.escape(mark)}", inside))
+    parts = [f"{SPACE}*[{LETTERS}]++(?=[{marks}])"] if marks else []
+    return "|".join([*parts, f"{SPACE}*[^{SPACE}{alone}]+", f"{SPACE}+", *([f"[{alone}]"] if alone else [])])
+
 
 class Piece(NamedTuple):
     """A piece as the automaton reports it; ``before`` remembers which pieces can stand behind it."""
@@ -131,11 +149,15 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.automaton = ahocorasick.Automaton()
+        self.letters: dict[str, Piece] = {}
         for piece in vocabulary.borders:
-            self.automaton.add_word(piece, Piece(piece, len(piece), vocabulary.ids[piece], {}))
+            found = Piece(piece, len(piece), vocabulary.ids[piece], {})
+            if len(piece) > 1:
+                self.automaton.add_word(piece, found)
+            else:
+                self.letters[piece] = found
         self.automaton.make_automaton()
-        alone = "".join(mark for mark in "\n\t" if not any(mark in piece for piece in vocabulary.ids))
-        self.segments = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
+        self.segments = re.compile(segment_pattern(vocabulary.ids))
         self.known = _Known(self.encode_segment)
         self.fallback = {value: i for i, value in vocabulary.bytes.items()}
         self.end = array("i", [vocabulary.end]).tobytes()
@@ -157,16 +179,16 @@ class Encoder:
                 y, y_ends = next(right)
 
     def last_pieces(self, word: str) -> list[Piece | None]:
-        """For each prefix of ``word`` the piece it ends with, or None for a character without a piece."""
+        """For each prefix of ``word`` the piece it ends with, or None if that is the last character alone."""
         last: list[Piece | None] = [None] * len(word)
+        letters = self.letters
         for end, piece in self.automaton.iter(word):
             if last[end] is None:
-                text, length, _, _ = piece
-                if end >= length and (before := last[end - length]) is not None:
-                    known = before[3]
-                    fits = known.get(text)
+                start = end - piece[1]
+                if start >= 0 and (before := last[start] or letters.get(word[start])) is not None:
+                    fits = before[3].get(piece[0])
                     if fits is None:
-                        fits = known[text] = self.can_follow(before[0], text)
+                        fits = before[3][piece[0]] = self.can_follow(before[0], piece[0])
                     if not fits:
                         continue
                 last[end] = piece
@@ -181,7 +203,7 @@ class Encoder:
             spaces -= 1
         last, at, found = self.last_pieces(word), len(word) - 1, []
         while at >= 0:
-            piece = last[at]
+            piece = last[at] or self.letters.get(word[at])
             if piece is None:
                 found += [self.fallback[bytes([value])] for value in reversed(word[at].encode("utf-8"))]
                 at -= 1
@@ -212,13 +234,13 @@ class Decoder:
         self.texts = {i: piece.replace(SPACE, " ").encode("utf-8") for piece, i in vocabulary.ids.items()}
         self.texts |= vocabulary.bytes | {vocabulary.unknown: " ⁇ ".encode()}
 
-    def __call__(self, ids: Iterable[int]) -> str:
-        parts: list[list[int]] = [[]]
-        for i in ids:
-            if i in self.marks:
-                parts.append([])
-            else:
-                parts[-1].append(i)
+    def __call__(self, ids: list[int]) -> str:
+        ids = ids[:-1] if ids and ids[-1] in self.marks else ids
+        parts = [ids]
+        if not self.marks.isdisjoint(ids):
+            # Bytes before and after a mark do not form a character together.
+            cuts = [-1, *(at for at, i in enumerate(ids) if i in self.marks), len(ids)]
+            parts = [ids[a + 1 : b] for a, b in pairwise(cuts)]
         text = "".join(b"".join(map(self.texts.__getitem__, part)).decode("utf-8", "one_byte_at_a_time") for part in parts)
         first = next((part[0] for part in parts if part), None)
         return text[1:] if first in self.opens else text
@@ -235,7 +257,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
         for rows in blocks(frames, "text"):
             yield pd.DataFrame({"id": rows["id"], "ids": [encoder(text) for text in rows["text"]]})
 
