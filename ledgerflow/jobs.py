@@ -146,6 +146,42 @@ def signal_report(spark: SparkSession, root: str) -> DataFrame:
     return gold.signal_report(suspicious_activity_signals(spark, root))
 
 
+# --------------------------------------------------------------- history --
+def customer_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The customer dimension with its history, one row per period, replacing the gold table."""
+    from ledgerflow.feeds import CUSTOMERS
+    from ledgerflow.operators import history
+
+    return _publish(spark, history.customer_history(from_root(spark, root).bronze(CUSTOMERS)), "gold", "gold_customer_history", warehouse)
+
+
+def transactions_with_status_at_event(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted transactions with the account status, customer status and country in force when they happened."""
+    from ledgerflow.feeds import ACCOUNTS, CUSTOMERS
+    from ledgerflow.operators import history
+    from ledgerflow.plans.rebuild import stored
+
+    layers = from_root(spark, root)
+    accounts = stored(history.account_states(layers.bronze(ACCOUNTS)), "account_states")
+    customers = stored(history.customer_states(layers.bronze(CUSTOMERS)), "customer_states")
+    return history.transactions_with_status_at_event(layers.fact_transactions, accounts, customers)
+
+
+def status_transition_times(spark: SparkSession, root: str) -> DataFrame:
+    """How transactions move between statuses, how long each move takes, and where they end."""
+    from ledgerflow.feeds import TRANSACTIONS
+    from ledgerflow.operators import history
+
+    return history.status_transition_times(from_root(spark, root).bronze(TRANSACTIONS))
+
+
+def repeated_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Settled purchases that may have been charged twice within 24 hours."""
+    from ledgerflow.operators import history
+
+    return history.repeated_charges(_stored_fact(spark, from_root(spark, root))[1])
+
+
 # ---------------------------------------------------------------- bronze --
 def _ingest_one(spark: SparkSession, root: str, feed_name: str, warehouse: str | None = None) -> DataFrame:
     from ledgerflow.feeds import FEEDS

@@ -23,7 +23,7 @@ from ledgerflow.sources.bronze import to_bronze
 from ledgerflow.sources.landed import read_landed, up_to_batch
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     Spark then knows its size when it plans a join, and AQE can split a hot
@@ -65,12 +65,12 @@ class Layers:
     @cached_property
     def stored_customers(self) -> DataFrame:
         """``silver_customers``, written once and read back, to join transactions with."""
-        return _stored(self.silver_customers, "silver_customers")
+        return stored(self.silver_customers, "silver_customers")
 
     @cached_property
     def stored_accounts(self) -> DataFrame:
         """``silver_accounts``, written once and read back, to join transactions with."""
-        return _stored(self.silver_accounts, "silver_accounts")
+        return stored(self.silver_accounts, "silver_accounts")
 
     @cached_property
     def latest_transactions(self) -> DataFrame:

@@ -7,7 +7,8 @@ for clarity, not speed: the multi-channel band, for example, is the plain
 self-join.
 """
 
+from ledgerflow.sql.history import HISTORY_SQL
 from ledgerflow.sql.rebuild import REBUILD_SQL
 from ledgerflow.sql.reports import REPORT_SQL
 
-__all__ = ["REBUILD_SQL", "REPORT_SQL"]
+__all__ = ["HISTORY_SQL", "REBUILD_SQL", "REPORT_SQL"]
