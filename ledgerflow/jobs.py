@@ -296,14 +296,14 @@ def fx_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- quality --
-def _published_tables(spark: SparkSession, root: str) -> tuple[Warehouse, dict[str, DataFrame]]:
+def _published_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> tuple[Warehouse, dict[str, DataFrame]]:
     """Publish silver and gold once and return the stored tables by short name."""
     from ledgerflow.operators import classify as cl
     from ledgerflow.operators import gold as g
     from ledgerflow.operators.signals import risk_signals
 
     layers = from_root(spark, root)
-    wh = _warehouse(spark, "published")
+    wh = _warehouse(spark, "published", warehouse)
     wh.replace_many(
         [
             (layers.classified, "silver", "classified_transactions"),
@@ -342,7 +342,20 @@ def _published_tables(spark: SparkSession, root: str) -> tuple[Warehouse, dict[s
     return wh, tables
 
 
-def quality_suite_results(spark: SparkSession, root: str) -> DataFrame:
+def _keep_results(wh: Warehouse, results: DataFrame) -> DataFrame:
+    """Add check results to the stored ones; return those of this run."""
+    from uuid import uuid4
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.plans.nightly import QUALITY_TABLE
+
+    run = f"suite-{uuid4().hex}"
+    wh.append(results.withColumn("batch_id", F.lit(run)), "gold", QUALITY_TABLE, run)
+    return wh.read("gold", QUALITY_TABLE).where(F.col("batch_id") == run).drop("batch_id")
+
+
+def quality_suite_results(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Run the 30 configured checks on the published tables and store the results.
 
     Failing checks are reported in the stored rows; :func:`ledgerflow.operators.quality.enforce`
@@ -354,16 +367,15 @@ def quality_suite_results(spark: SparkSession, root: str) -> DataFrame:
 
     from ledgerflow.operators.quality import STANDARD_SUITE, run_checks
 
-    wh, tables = _published_tables(spark, root)
-    wh.append(run_checks(tables, STANDARD_SUITE), "gold", "data_quality_results")
-    results = wh.read("gold", "data_quality_results")
+    wh, tables = _published_tables(spark, root, warehouse)
+    results = _keep_results(wh, run_checks(tables, STANDARD_SUITE))
     failed = [f"{r.check_kind}({r.table_name}.{r.column_name})={r.failures}" for r in results.where(~F.col("passed")).collect()]
     if failed:
         logging.getLogger("ledgerflow.quality").warning("quality checks failed: %s", ", ".join(failed))
     return results
 
 
-def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+def extended_quality_checks(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Supported currency codes, non-negative rates and creation not after update."""
     from ledgerflow.operators.quality import EXTENDED_SUITE, run_checks
 
@@ -374,9 +386,7 @@ def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:
         "silver_fx_rates": layers.silver_fx_rates,
         "silver_customers": layers.silver_customers,
     }
-    wh = _warehouse(spark, "quality")
-    wh.append(run_checks(tables, EXTENDED_SUITE), "gold", "data_quality_results")
-    return wh.read("gold", "data_quality_results")
+    return _keep_results(_warehouse(spark, "quality", warehouse), run_checks(tables, EXTENDED_SUITE))
 
 
 # -------------------------------------------------------------- analytics --
@@ -562,10 +572,9 @@ def _spec(name: str):
 
 def _catch_up(wh: Warehouse, table: str, final: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Upsert the rows the pending loads leave into the stored table (created if absent)."""
-    from ledgerflow.plans.incremental import upsert
+    from ledgerflow.plans.incremental import merge
 
-    stored = wh.read("silver", table) if wh.exists("silver", table) else None
-    wh.replace(upsert(stored, final, list(keys)), "silver", table)
+    merge(wh, final, "silver", table, list(keys))
     return wh.read("silver", table)
 
 
@@ -734,6 +743,20 @@ def nightly_batch_run(spark: SparkSession, root: str, warehouse: str | None = No
     return nightly.table_counts(wh)
 
 
+def stored_table_changes_by_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """What each daily load added, changed and removed in every stored silver table.
+
+    Pending loads are caught up as in :func:`nightly_batch_run`; what they did
+    is kept in the warehouse and not touched by later runs.
+    """
+    from ledgerflow.plans import nightly
+    from ledgerflow.plans.rebuild import read_feeds
+
+    wh = _warehouse(spark, "changes", warehouse)
+    nightly.backfill(spark, wh, read_feeds(spark, root), strict=False)
+    return wh.read("silver", nightly.CHANGES_TABLE).select("batch_id", "table_name", "rows_added", "rows_changed", "rows_removed", "row_count")
+
+
 def schema_evolution_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert accounts into a silver table stored under an older model.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,3 +97,21 @@ def rate_corrections(bronze_rates: DataFrame) -> DataFrame:
         .where(F.col("__low") != F.col("__high"))
         .drop("__low", "__high")
     )
+
+
+def table_changes(before: DataFrame | None, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How two states of a table differ: ``rows_added``, ``rows_changed`` and ``rows_removed``.
+
+    Rows are compared on ``keys``, NULL matching NULL; a row has changed if any
+    other column differs.
+    """
+    new = after.select(*(F.col(k).alias(f"__a{i}") for i, k in enumerate(keys)), F.struct(*after.columns).alias("__after"))
+    old = after.limit(0) if before is None else before.select(*after.columns)
+    old = old.select(*(F.col(k).alias(f"__b{i}") for i, k in enumerate(keys)), F.struct(*after.columns).alias("__before"))
+    match = reduce(lambda x, y: x & y, (new[f"__a{i}"].eqNullSafe(old[f"__b{i}"]) for i in range(len(keys))))
+    here, there = F.col("__after").isNotNull(), F.col("__before").isNotNull()
+    return new.join(old, match, "full").agg(
+        F.count_if(here & ~there).alias("rows_added"),
+        F.count_if(here & there & ~F.col("__after").eqNullSafe(F.col("__before"))).alias("rows_changed"),
+        F.count_if(~here & there).alias("rows_removed"),
+    )

@@ -104,7 +104,12 @@ def transaction_rank() -> tuple[Column, ...]:
     return _raw_rank("record_updated_at", conform.TRANSACTIONS.fields)
 
 
-def version_history(prepared: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
+def load_id(first: str) -> Column:
+    """The run that sees a line first: its own load's, or the ``first`` run for lines landed before that."""
+    return F.greatest(F.col("batch_id"), F.lit(first))
+
+
+def version_history(prepared: DataFrame, keys: Sequence[str], rank: Sequence[Column], first: str = BEFORE_FIRST_LOAD) -> DataFrame:
     """Per key and load carrying it: the greatest version seen up to that load.
 
     ``prepared`` holds ranking input whose load id is ``batch_id``.  Returns
@@ -118,10 +123,10 @@ def version_history(prepared: DataFrame, keys: Sequence[str], rank: Sequence[Col
     already partitioned by the key.  Only raw text crosses the shuffle.
     """
     version = F.struct(_rank_struct(rank).alias("rank"), *[F.col(c) for c in prepared.columns])
-    w = Window.partitionBy(*keys).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*keys).orderBy(load_id(first)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = prepared.select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-        F.col("batch_id").alias("__load"),
+        load_id(first).alias("__load"),
         F.max(version).over(w).alias("v"),
     )
     names = [f"__k{i}" for i in range(len(keys))]
@@ -139,7 +144,7 @@ def conformed_history(hist: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def load_marks(prepared: DataFrame, mark: str, is_date: bool) -> DataFrame:
+def load_marks(prepared: DataFrame, mark: str, is_date: bool, first: str = BEFORE_FIRST_LOAD) -> DataFrame:
     """The high-water mark each load compares against: the greatest value landed before it.
 
     One row per load.  The per-load maxima are few (one per load), so the
@@ -147,7 +152,7 @@ def load_marks(prepared: DataFrame, mark: str, is_date: bool) -> DataFrame:
     """
     floor = F.lit(EMPTY_MARK).cast("timestamp")
     value = F.col(mark).cast("timestamp") if is_date else F.col(mark)
-    per_load = prepared.groupBy("batch_id").agg(F.max(value).alias("__m"))
+    per_load = prepared.groupBy(load_id(first).alias("batch_id")).agg(F.max(value).alias("__m"))
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     return per_load.select("batch_id", F.greatest(floor, F.coalesce(F.max("__m").over(w), floor)).alias("mark"))
 
@@ -157,7 +162,7 @@ def entity_marks(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
     return load_marks(spec.prepare(bronze), spec.mark, spec.mark_is_date)
 
 
-def entity_changes(bronze: DataFrame, spec: EntitySpec, use_mark: bool = True) -> DataFrame:
+def entity_changes(bronze: DataFrame, spec: EntitySpec, use_mark: bool = True, first: str = BEFORE_FIRST_LOAD) -> DataFrame:
     """Loads at which the stored row of each key changed, with the row stored.
 
     With ``use_mark`` (incremental loads) a key's newest version is stored
@@ -166,10 +171,10 @@ def entity_changes(bronze: DataFrame, spec: EntitySpec, use_mark: bool = True) -
     Returns ``keys, batch_id, v`` with ``v`` the stored (conformed) version.
     """
     prepared = spec.prepare(bronze)
-    hist = conformed_history(version_history(prepared, spec.keys, spec.rank), spec)
+    hist = conformed_history(version_history(prepared, spec.keys, spec.rank, first), spec)
     if not use_mark:
         return hist
-    marks = load_marks(prepared, spec.mark, spec.mark_is_date)
+    marks = load_marks(prepared, spec.mark, spec.mark_is_date, first)
     value = F.col(f"v.{spec.mark}").cast("timestamp") if spec.mark_is_date else F.col(f"v.{spec.mark}")
     return hist.join(marks, "batch_id").where(value.isNotNull() & (value >= F.col("mark"))).drop("mark")
 
@@ -215,6 +220,7 @@ def transaction_pieces(
     account_changes: DataFrame,
     rate_changes: DataFrame,
     policy: Policy = DEFAULT_POLICY,
+    first: str = BEFORE_FIRST_LOAD,
 ) -> DataFrame:
     """Intervals of loads over which a transaction's latest version and its
     enrichment (stored account, stored USD rate) stay the same, classified.
@@ -223,7 +229,7 @@ def transaction_pieces(
     of a classified latest version (``rejection_reason``, ``amount_usd``, ...).
     """
     spec = transaction_spec()
-    hist = conformed_history(version_history(spec.prepare(tx_bronze), spec.keys, spec.rank), spec)
+    hist = conformed_history(version_history(spec.prepare(tx_bronze), spec.keys, spec.rank, first), spec)
     w = Window.partitionBy("transaction_id").orderBy("batch_id")
     tx = hist.select(
         "transaction_id",
@@ -313,6 +319,54 @@ def incremental_transactions(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _changes_per_load(states: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """Rows added, changed and removed at each load, from what a table held of each key since which load.
+
+    ``states`` has ``keys``, the load ``since`` and ``row``, a struct that is
+    null while the table holds no row of the key.
+    """
+    before = F.lag("row").over(Window.partitionBy(*keys).orderBy("since"))
+    marked = states.withColumn("before", before)
+    here, there = F.col("row").isNotNull(), F.col("before").isNotNull()
+    return marked.groupBy(F.col("since").alias("batch_id")).agg(
+        F.lit(table).alias("table_name"),
+        F.count_if(here & ~there).alias("rows_added"),
+        F.count_if(here & there & ~F.col("row").eqNullSafe(F.col("before"))).alias("rows_changed"),
+        F.count_if(~here & there).alias("rows_removed"),
+    )
+
+
+def entity_changes_per_load(changes: DataFrame, spec: EntitySpec, table: str) -> DataFrame:
+    """What each load did to a stored entity table."""
+    states = changes.select(*spec.out_keys, F.col("batch_id").alias("since"), F.struct(*(f"v.{c}" for c in spec.columns)).alias("row"))
+    return _changes_per_load(states, spec.out_keys, table)
+
+
+def transaction_changes_per_load(pieces: DataFrame, accepted_table: str, rejected_table: str) -> DataFrame:
+    """What each load did to the stored accepted transactions, and to the quarantine that it rebuilt."""
+    from ledgerflow.operators.classify import ACCEPTED_COLUMNS, REJECTED_COLUMNS
+
+    # An accepted version is stored once; without an update time every load stores it again.
+    version = Window.partitionBy("transaction_id", "record_updated_at", "ingested_at").orderBy("start")
+    accepted = pieces.where(accepted_piece()).withColumn("__n", F.row_number().over(version))
+    accepted = accepted.where((F.col("__n") == 1) | F.col("record_updated_at").isNull())
+    accepted = accepted.select("transaction_id", F.col("start").alias("since"), F.struct(*ACCEPTED_COLUMNS).alias("row"))
+    rejected = pieces.select("transaction_id", F.col("start").alias("since"), F.when(F.col("rejection_reason").isNotNull(), F.struct(*REJECTED_COLUMNS)).alias("row"))
+    return _changes_per_load(accepted, ["transaction_id"], accepted_table).unionByName(_changes_per_load(rejected, ["transaction_id"], rejected_table))
+
+
+def with_row_counts(changes: DataFrame, loads: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """One row for every load and table, also where nothing changed, with the table's size after the load.
+
+    There are as many rows as loads and tables, however large the tables are.
+    """
+    grid = loads.select("batch_id", F.explode(F.array(*map(F.lit, tables))).alias("table_name"))
+    counts = ("rows_added", "rows_changed", "rows_removed")
+    full = grid.join(changes, ["batch_id", "table_name"], "left").select("batch_id", "table_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts))
+    so_far = Window.partitionBy("table_name").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return full.withColumn("row_count", F.sum(F.col("rows_added") - F.col("rows_removed")).over(so_far))
+
+
 def pieces_at_end(pieces: DataFrame) -> DataFrame:
     """The pieces current after the last load (one per transaction)."""
     return pieces.where(F.col("end").isNull())
