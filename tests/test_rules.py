@@ -21,6 +21,7 @@ from ledgerflow.functions import (
 )
 from ledgerflow.operators import classify as cl
 from ledgerflow.operators import gold
+from ledgerflow.policy import CUSTOMER_STATUSES
 
 
 def one(spark, expr, schema="x string", value=None):
@@ -39,9 +40,9 @@ def test_currency_supported(spark, value, expected):
 
 
 def test_status_allowed(spark):
-    allowed = ("PENDING", "SETTLED", "FAILED", "REVERSED")
-    assert one(spark, status_allowed(F.col("x"), allowed), value="SETTLED") is True
-    assert one(spark, status_allowed(F.col("x"), allowed), value="UNKNOWN") is False
+    statuses = [*CUSTOMER_STATUSES, "active", "", None]
+    rows = spark.createDataFrame([(s,) for s in statuses], "x string").select(status_allowed(F.col("x"), CUSTOMER_STATUSES[1:]).alias("out")).collect()
+    assert [r.out for r in rows] == [False, *[True] * (len(CUSTOMER_STATUSES) - 1), False, False, None]
 
 
 @pytest.mark.parametrize(
@@ -76,10 +77,10 @@ def test_to_usd_and_fee(spark):
     assert one(spark, fee_usd(F.lit("PURCHASE"), F.lit("SETTLED"), F.col("x")), "x decimal(18,2)", None) is None
 
 
-def test_after_clock(spark):
-    now = dt.datetime(2026, 2, 1)
-    assert one(spark, after_clock(F.col("x"), now), "x timestamp", dt.datetime(2026, 2, 2)) is True
-    assert one(spark, after_clock(F.col("x"), now), "x timestamp", now) is False
+@pytest.mark.parametrize("micros,expected", [(-1, False), (0, False), (1, True)])
+def test_after_clock(spark, micros, expected):
+    clock = dt.datetime(2031, 12, 31, 23, 59, 59, 999_999)
+    assert one(spark, after_clock(F.col("x"), clock), "x timestamp", clock + dt.timedelta(microseconds=micros)) is expected
 
 
 LATEST = T.StructType(

@@ -78,8 +78,8 @@ def test_hot_customer_spread_over_days(spark):
 def test_single_rules_union_to_all_signals(spark):
     from ledgerflow.operators.signals import international_purchases, large_purchases, multi_channel_purchases, risk_signals
     from ledgerflow.plans.rebuild import Layers
-    from tests import scenario
+    from tests import wallet_loads
 
-    fact = Layers(scenario.landed(spark)).fact_transactions
+    fact = Layers(wallet_loads.landed(spark)).fact_transactions
     parts = large_purchases(fact).unionByName(international_purchases(fact)).unionByName(multi_channel_purchases(fact))
     assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, risk_signals(fact).collect()))
