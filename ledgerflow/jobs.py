@@ -757,6 +757,54 @@ def stored_table_changes_by_load(spark: SparkSession, root: str, warehouse: str
     return wh.read("silver", nightly.CHANGES_TABLE).select("batch_id", "table_name", "rows_added", "rows_changed", "rows_removed", "row_count")
 
 
+# Loads up to this one are landed by the ingest jobs before the nightly job takes over.
+TAKEOVER_AFTER = "batch_20260215"
+
+
+def continue_existing_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Continue a history that ingest jobs landed with the nightly job; list every table it then offers by name."""
+    from pyspark.sql import functions as F
+
+    from ledgerflow.feeds import FEEDS
+    from ledgerflow.plans import nightly
+    from ledgerflow.plans.rebuild import read_feeds
+    from ledgerflow.sources.ingest import bronze_table, ingest_feeds
+
+    wh = _warehouse(spark, "continued", warehouse)
+    feeds = read_feeds(spark, root)
+    if not wh.exists("bronze", bronze_table(FEEDS["transactions"])):
+        ingest_feeds(wh, {name: lines.where(F.col("batch_id") <= TAKEOVER_AFTER) for name, lines in feeds.items()})
+    nightly.backfill(spark, wh, {name: lines.where(F.col("batch_id") > TAKEOVER_AFTER) for name, lines in feeds.items()})
+    names = [*(("bronze", bronze_table(feed)) for feed in FEEDS.values()), *nightly.PUBLISHED]
+    return spark.createDataFrame([(layer, name, spark.table(f"{layer}.{name}").count()) for layer, name in names], "schema_name string, table_name string, row_count bigint")
+
+
+# The customers of the privacy request that is served when none are given.
+ERASURE_REQUEST = ("C000000000001", "C000000000003", "C990000000001")
+
+
+def erase_customer_data(spark: SparkSession, root: str, warehouse: str | None = None, customers: tuple[str, ...] = ERASURE_REQUEST) -> DataFrame:
+    """The stored customer history after the personal data of some customers has been erased everywhere.
+
+    A warehouse without a customer history gets one first.
+    """
+    import logging
+
+    from ledgerflow.feeds import CUSTOMERS
+    from ledgerflow.operators.conform import conform_customers
+    from ledgerflow.plans.erasure import erase_customers
+    from ledgerflow.sources.ingest import bronze_table
+
+    wh = _warehouse(spark, "erasure", warehouse)
+    table = bronze_table(CUSTOMERS)
+    if not wh.exists("bronze", table):
+        _ingest_one(spark, root, "customers", wh.root)
+        wh.replace(conform_customers(wh.read("bronze", table)), "silver", "silver_customers")
+    if left := erase_customers(wh, customers):
+        logging.getLogger("ledgerflow.erasure").warning("delete these superseded folders to complete the erasure: %s", ", ".join(left))
+    return wh.read("bronze", table)
+
+
 def schema_evolution_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert accounts into a silver table stored under an older model.
 

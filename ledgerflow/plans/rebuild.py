@@ -28,9 +28,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Spark then knows its size when it plans a join, and AQE can split a hot
     key of the other side, which it does not next to a window's own shuffle.
+    The copy is deleted when the session's process ends.
     """
-    path = f"{fresh_dir(df.sparkSession, name)}/{name}"
+    folder = fresh_dir(df.sparkSession, name)
+    path = f"{folder}/{name}"
     df.write.parquet(path)
+    made = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).deleteOnExit(made)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -34,10 +34,12 @@ PART = "__part"
 class Warehouse:
     """Tables grouped in layer schemas below ``root``."""
 
+    # Folders that this process has written.
+    _made: set[str] = set()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._made: set[str] = set()
 
     # -- file system helpers (Hadoop FileSystem, so any shared store works) --
     def _fs_path(self, path: str):
@@ -116,8 +118,17 @@ class Warehouse:
         return sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
 
     def runs(self, layer: str, name: str) -> list[str]:
-        """The runs that added to a history."""
-        return self._complete(layer, name, "run=")
+        """The folders of the runs that added to a history; of a run written again, the last."""
+        last: dict[str, int] = {}
+        for folder in self._complete(layer, name, "run="):
+            run, _, turn = folder.rpartition(".")
+            last[run] = max(last.get(run, 0), int(turn))
+        return [f"{run}.{turn}" for run, turn in sorted(last.items())]
+
+    def _next_turn(self, layer: str, name: str, run: str) -> str:
+        """A new folder for a run, above those of stopped writes."""
+        turns = [int(n.rpartition(".")[2]) for n in self._children(self.path(layer, name)) if n.startswith(f"run={run}.")]
+        return f"{self.path(layer, name)}/run={run}.{max(turns, default=-1) + 1}"
 
     def _next(self, layer: str, name: str, kind: str) -> str:
         """A new version folder; its number is above those of stopped writes, which stay unread."""
@@ -168,11 +179,16 @@ class Warehouse:
         run = run or uuid.uuid4().hex
         if any(done.startswith(f"run={run}.") for done in self.runs(layer, name)):
             return False
-        tried = sum(n.startswith(f"run={run}.") for n in self._children(self.path(layer, name)))
-        self._write(df, f"{self.path(layer, name)}/run={run}.{tried}")
+        self._write(df, self._next_turn(layer, name, run))
         self.register(layer, name)
         return True
 
+    def rewrite_run(self, layer: str, name: str, run: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put changed rows in the place of those that a run has added."""
+        folder = next(done for done in self.runs(layer, name) if done.startswith(f"run={run}."))
+        self._write(change(self.spark.read.parquet(f"{self.path(layer, name)}/{folder}")), self._next_turn(layer, name, run))
+        self.register(layer, name)
+
     def _write(self, df: DataFrame, folder: str, *partitions: str) -> None:
         df.write.mode("errorifexists").partitionBy(*partitions).parquet(folder)
         self._made.add(folder)
@@ -221,8 +237,8 @@ class Warehouse:
     def drop_superseded(self, layer: str, name: str) -> list[str]:
         """Delete the folders of a table that hold no current rows; return those that must be deleted elsewhere.
 
-        Only folders that this object has written are deleted.  Those of
-        earlier runs, and of stopped writes, are left to the storage's owner.
+        Only folders that this process has written are deleted.  Those of
+        earlier ones, and of stopped writes, are left to the storage's owner.
         """
         path, left = self.path(layer, name), []
         used = self.current(layer, name)[0]

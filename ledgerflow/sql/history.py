@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerflow.sql.rebuild import _ACCOUNT_FIELDS, _CUSTOMER_FIELDS, _TX_FIELDS, CTES, _instant, _ties
+from ledgerflow.sql.rebuild import _ACCOUNT_FIELDS, _CUSTOMER_FIELDS, _TX_FIELDS, CTES, _instant, _payload, _ties
 
 
 def _versions(table: str, key: str, fields: list[str], values: str, where: str = "true") -> str:
@@ -49,4 +49,10 @@ HISTORY_SQL = {
         p AS (SELECT *, lag(transaction_id) OVER w AS previous_transaction_id, sec - lag(sec) OVER w AS seconds_apart
               FROM c WINDOW w AS (PARTITION BY account_id, amount, currency ORDER BY transaction_timestamp, transaction_id))
         SELECT transaction_id, previous_transaction_id, customer_id, account_id, seconds_apart, amount_usd FROM p WHERE seconds_apart <= 86400""",
+    "erase_customer_data": f"""
+        WITH e AS (
+          SELECT * REPLACE (CASE WHEN erased THEN NULL ELSE full_name END AS full_name, CASE WHEN erased THEN NULL ELSE email END AS email)
+          FROM (SELECT *, customer_id IN ('C000000000001', 'C000000000003', 'C990000000001') AS erased FROM wallet_customers))
+        SELECT {', '.join(_CUSTOMER_FIELDS)}, batch_id, source_file, ingested_at, CAST(ingested_at AS DATE) AS record_loaded_date,
+               {_payload(_CUSTOMER_FIELDS)} AS raw_payload FROM e""",
 }

@@ -140,6 +140,37 @@ def test_ingest_and_nightly_share_one_history(spark, tmp_path):
     assert spark.table("bronze.bronze_customers_raw").count() == 3 * lines
 
 
+def test_nightly_continues_what_ingest_jobs_landed(spark, landed, tmp_path):
+    from ledgerflow.sources.ingest import ingest_feeds
+
+    later = {name: lines.where(F.col("batch_id") > FIRST) for name, lines in landed.items()}
+    turn, once = (Warehouse(spark, str(tmp_path / name)) for name in ("turn", "once"))
+    for wh, run in ((turn, nightly.run_loads), (once, nightly.backfill)):
+        ingest_feeds(wh, {name: lines.where(F.col("batch_id") == FIRST) for name, lines in landed.items()})
+        run(spark, wh, later)
+    assert snapshot(turn) == snapshot(once)
+    # The first run finds a corrected rate at once.
+    assert amounts(turn.read("silver", "silver_transactions"))["corrected_rate"] == Decimal("25.00")
+
+
+def test_erasure_leaves_no_readable_copy(spark, tmp_path):
+    import pandas as pd
+
+    root, warehouse = data_dir("sf0.001"), str(tmp_path)
+    jobs.ingest_customers_bronze(spark, root, warehouse)
+    jobs.silver_customers(spark, root, warehouse)
+    jobs.customer_history(spark, root, warehouse)
+    asked = [r.customer_id for r in spark.table("silver.silver_customers").where("full_name is not null and email is not null").orderBy("customer_id").limit(2).collect()]
+    names = {name for r in spark.table("bronze.bronze_customers_raw").where(F.col("customer_id").isin(asked)).collect() for name in (r.full_name, r.email) if name}
+    others = {name for r in spark.table("bronze.bronze_customers_raw").where(~F.col("customer_id").isin(asked)).collect() for name in (r.full_name, r.email)}
+    before = spark.table("bronze.bronze_customers_raw").count()
+    for _ in range(2):
+        assert jobs.erase_customer_data(spark, root, warehouse, tuple(asked)).count() == before
+    text = " ".join(pd.read_parquet(path).to_json(force_ascii=False) for path in tmp_path.rglob("*.parquet"))
+    assert names - others and not any(name in text for name in names - others)
+    assert spark.table("gold.gold_customer_history").where(F.col("customer_id").isin(asked)).count() >= 2
+
+
 def test_loads_in_turn_equal_one_pass_on_landed_tables(spark, tmp_path):
     feeds = read_feeds(spark, data_dir("sf0.001"))
     last = nightly.landed_loads(feeds)[13]
