@@ -159,7 +159,7 @@ def transactions_with_status_at_event(spark: SparkSession, root: str) -> DataFra
     """Accepted transactions with the account status, customer status and country in force when they happened."""
     from ledgerflow.feeds import ACCOUNTS, CUSTOMERS
     from ledgerflow.operators import history
-    from ledgerflow.plans.rebuild import stored
+    from ledgerflow.session import stored
 
     layers = from_root(spark, root)
     accounts = stored(history.account_states(layers.bronze(ACCOUNTS)), "account_states")
@@ -532,7 +532,7 @@ def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.operators import analytics as a
 
     layers = from_root(spark, root)
-    return a.fx_rate_gaps(layers.latest_transactions, layers.silver_fx_rates)
+    return a.fx_rate_gaps(layers.latest_transactions, layers.stored_fx_rates)
 
 
 def transactions_in_quote_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -543,7 +543,7 @@ def transactions_in_quote_currency(spark: SparkSession, root: str) -> DataFrame:
 
     layers = from_root(spark, root)
     rows = latest_transaction_rows(layers.bronze(TRANSACTIONS))
-    return a.transactions_in_quote_currency(rows, layers.silver_fx_rates, "USD")
+    return a.transactions_in_quote_currency(rows, layers.stored_fx_rates, "USD")
 
 
 def currency_code_audit(spark: SparkSession, root: str) -> DataFrame:

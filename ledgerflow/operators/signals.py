@@ -16,9 +16,9 @@ band; a purchase in bucket ``b`` can only reach buckets ``b - 1`` and
 another channel there matters.  So each (customer, bucket) is summarised
 by the number of channels it holds and, for the two channels with the
 latest and the two with the earliest purchase, those times.  The summary
-is built by aggregations (partial aggregation absorbs hot customers) and
-joined back to the purchases on (customer, bucket): an equi-join that AQE
-can split when one customer's day is huge.  The answer is exact.
+is built by aggregations (partial aggregation absorbs hot customers), stored,
+and joined back to the purchases on (customer, bucket): an equi-join that AQE
+splits when one customer's day is huge.  The answer is exact.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from ledgerflow.policy import (
     MULTI_CHANNEL_24H,
     Policy,
 )
+from ledgerflow.session import stored
 
 SIGNAL_COLUMNS = ("transaction_id", "customer_id", "signal_date", "signal_type", "risk_level", "amount_usd", "channel")
 
@@ -98,7 +99,7 @@ def multi_channel_flag(candidates: DataFrame, seconds: int = 86_400, keep: tuple
     )
     eligible = F.col("customer_id").isNotNull() & F.col("channel").isNotNull() & F.col("__sec").isNotNull()
     summary = bucket_summaries(base.where(eligible).select("customer_id", "channel", "__sec", "__bucket"))
-    joined = base.join(neighbourhoods(summary), ["customer_id", "__bucket"], "left")
+    joined = base.join(stored(neighbourhoods(summary), "bands"), ["customer_id", "__bucket"], "left")
 
     def other(role: str, which: str) -> Column:
         best_channel = F.col(f"{role}.__{which}1_ch")

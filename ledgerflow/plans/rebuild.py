@@ -1,8 +1,8 @@
 """Full rebuild of silver and gold from every landed line.
 
 ``Layers`` wires the operators lazily: each property is a DataFrame, and
-little runs until a caller writes or collects one; only the accounts and
-customers that transactions are joined with are stored first.  Within one job the
+little runs until a caller writes or collects one; only the accounts, customers
+and rates that transactions are joined with are stored first.  Within one job the
 classified transactions are shared by the accepted, quarantine and
 unaccounted outputs.
 """
@@ -18,26 +18,11 @@ from ledgerflow.feeds import ACCOUNTS, CUSTOMERS, FX_RATES, TRANSACTIONS, Feed
 from ledgerflow.operators import classify as cl
 from ledgerflow.operators import conform, gold, signals
 from ledgerflow.policy import DEFAULT_POLICY, Policy
-from ledgerflow.session import fresh_dir, prepare
+from ledgerflow.session import prepare, stored
 from ledgerflow.sources.bronze import to_bronze
 from ledgerflow.sources.landed import read_landed, up_to_batch
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back.
-
-    Spark then knows its size when it plans a join, and AQE can split a hot
-    key of the other side, which it does not next to a window's own shuffle.
-    The copy is deleted when the session's process ends.
-    """
-    folder = fresh_dir(df.sparkSession, name)
-    path = f"{folder}/{name}"
-    df.write.parquet(path)
-    made = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
-    made.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).deleteOnExit(made)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @dataclass
 class Layers:
     """Bronze, silver and gold DataFrames over a set of landed feeds.
@@ -76,13 +61,18 @@ class Layers:
         """``silver_accounts``, written once and read back, to join transactions with."""
         return stored(self.silver_accounts, "silver_accounts")
 
+    @cached_property
+    def stored_fx_rates(self) -> DataFrame:
+        """``silver_fx_rates``, written once and read back, to convert transactions with."""
+        return stored(self.silver_fx_rates, "silver_fx_rates")
+
     @cached_property
     def latest_transactions(self) -> DataFrame:
         return conform.latest_transactions(self.bronze(TRANSACTIONS))
 
     @cached_property
     def classified(self) -> DataFrame:
-        return cl.classify(self.latest_transactions, self.stored_accounts, self.silver_fx_rates, self.policy)
+        return cl.classify(self.latest_transactions, self.stored_accounts, self.stored_fx_rates, self.policy)
 
     @cached_property
     def silver_transactions(self) -> DataFrame:

@@ -34,6 +34,7 @@ from ledgerflow.operators import conform
 from ledgerflow.operators.classify import rejection_reason
 from ledgerflow.functions import cross_currency, to_usd, utc_date
 from ledgerflow.policy import DEFAULT_POLICY, EMPTY_MARK, Policy
+from ledgerflow.session import stored
 
 # Load id that sorts before every real load; opens the "no state yet" interval.
 BEFORE_FIRST_LOAD = ""
@@ -239,7 +240,8 @@ def transaction_pieces(
         F.col("v.rank").alias("__version"),
     ).withColumn("transaction_date", utc_date(F.col("transaction_timestamp")))
 
-    accounts = state_intervals(account_changes, ["account_id"], ["customer_id", "account_currency"]).select(
+    # Stored sides have a known size, and the transactions of a busy account can be split.
+    accounts = stored(state_intervals(account_changes, ["account_id"], ["customer_id", "account_currency"]), "account_intervals").select(
         F.col("account_id").alias("__a_id"),
         F.col("start").alias("__a_start"),
         F.col("end").alias("__a_end"),
@@ -259,7 +261,7 @@ def transaction_pieces(
     )
 
     usd = rate_changes.where(F.col("v.quote_currency") == policy.reporting_currency)
-    rates = state_intervals(usd, ["rate_date", "base_currency", "quote_currency"], ["exchange_rate"]).select(
+    rates = stored(state_intervals(usd, ["rate_date", "base_currency", "quote_currency"], ["exchange_rate"]), "rate_intervals").select(
         F.col("rate_date").alias("__r_date"),
         F.col("base_currency").alias("__r_base"),
         F.col("start").alias("__r_start"),

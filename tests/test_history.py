@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs
 from ledgerflow.operators import history
+from ledgerflow.operators.signals import multi_channel_flag
 from ledgerflow.sql import HISTORY_SQL
 from tests.conftest import data_dir, duck
 from tests.rowcompare import assert_same, duck_rows, spark_rows
@@ -48,20 +49,38 @@ def test_charges_across_midnight(spark):
     assert {(r.transaction_id, r.previous_transaction_id, r.seconds_apart) for r in found.collect()} == {("p2", "p1", 1), ("p3", "p2", 0), ("p4", "p3", 86_400)}
 
 
-def test_busy_account_is_split(spark):
-    """A busy account's rows are joined with its periods in several tasks."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+@pytest.fixture
+def small_partitions(spark):
+    """Joins are shuffled, and partitions over 20 kB count as skewed."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    settings |= dict.fromkeys(["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"], "20k")
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
-    try:
-        rows = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 > 0, "busy").otherwise(F.concat(F.lit("a"), "id")).alias("account_id"), F.timestamp_seconds("id").alias("at"), F.uuid().alias("text"))
-        states = spark.createDataFrame([("busy", "OPEN", 0, 30_000), ("busy", "SHUT", 30_000, None)], "account_id string, account_status string, a long, b long")
-        states = states.select("account_id", "account_status", F.timestamp_seconds("a").alias("valid_from"), F.timestamp_seconds("b").alias("valid_to"))
-        joined = history.with_state_at(rows, states, "account_id", "at")
-        assert joined.where("account_status = 'OPEN'").count() == 20_000
-        joined.collect()
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def plan_after_running(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_busy_account_is_split(spark, small_partitions):
+    rows = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 > 0, "busy").otherwise(F.concat(F.lit("a"), "id")).alias("account_id"), F.timestamp_seconds("id").alias("at"), F.uuid().alias("text"))
+    states = spark.createDataFrame([("busy", "OPEN", 0, 30_000), ("busy", "SHUT", 30_000, None)], "account_id string, account_status string, a long, b long")
+    states = states.select("account_id", "account_status", F.timestamp_seconds("a").alias("valid_from"), F.timestamp_seconds("b").alias("valid_to"))
+    joined = history.with_state_at(rows, states, "account_id", "at")
+    assert joined.where("account_status = 'OPEN'").count() == 20_000
+    assert "skew=true" in plan_after_running(joined)
+
+
+def test_busy_day_of_a_customer_is_split(spark, small_partitions):
+    rows = spark.range(0, 60_000, 1, 8).select(
+        F.uuid().alias("transaction_id"), F.when(F.col("id") % 3 > 0, "busy").otherwise(F.concat(F.lit("c"), "id")).alias("customer_id"),
+        F.when(F.col("id") % 2 > 0, "APP").otherwise("CARD").alias("channel"), F.timestamp_seconds("id").alias("transaction_timestamp"),
+    )
+    flagged = multi_channel_flag(rows, 86_400)
+    assert flagged.where("multi_channel").count() == 40_000
+    assert "skew=true" in plan_after_running(flagged)
