@@ -1,9 +1,13 @@
 """Link texts whose sets of word n-grams are similar, by vertical partitioning.
 
-All n-grams have one global order, rare ones first.  The first fragment of a
-set in that order must meet the other set's if the two are similar, which gives
-the candidates; the full sets are then cut into fragments, whose overlaps are
-counted separately and summed for each pair.
+All n-grams have one global order, rare ones first, which pivots cut into
+fragments that hold equally many.  The overlaps of two sets are counted in each
+fragment separately, by different tasks, and summed for each pair.
+
+Pairs that are worth counting share one of their first n-grams in the global
+order.  They are compared only if enough n-grams follow the shared one, and if
+the sets' parity bitmaps differ in no more bits than similar sets can; neither
+test loses a similar pair.
 
 Equal sets count once.  A family of thousands of near copies has millions of
 similar pairs, of which its component needs few: each set is first compared
@@ -15,6 +19,7 @@ is expanded into all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,15 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.components import connect
-from ledgerflow.llm.storage import Scratch, likely_in
+from ledgerflow.llm.storage import Scratch
 from ledgerflow.llm.substrings import RunHashes, hash_words, row_key
 from ledgerflow.llm.totals import add_up
 from ledgerflow.llm.words import WordTable, blocks, sums
 
 GRAM_WORDS = 5
 PERCENT = 80
-FRAGMENTS = 8
+FRAGMENTS = 4
 CENTRES = 8
+# Each bit tells whether an odd number of a set's n-grams falls on it.
+PARITY_BITS = 1024
 # N-gram frequencies are counted in this many bins.  More bins tell common
 # n-grams apart in larger corpora; results do not depend on the number.
 BINS = 1 << 20
@@ -67,8 +74,11 @@ def _bin(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(9)) & np.uint64(BINS - 1)
 
 
-def frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
-    """A rank from 0 to 255 for each bin of n-grams, by the number of texts that hold them."""
+def frequency_levels(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The global order: a rank from 0 to 255 for each bin of n-grams, by the number of texts that hold them, and pivots.
+
+    The pivots cut the order into ``FRAGMENTS`` parts with about as many n-grams each.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> np.ndarray:
         reader, total = GramReader(size), np.zeros(BINS)
@@ -76,7 +86,19 @@ def frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
             total += np.bincount(_bin(reader(rows["text"])[0]).astype(np.int64), minlength=BINS)
         return total
 
-    return np.minimum(4 * np.log2(add_up(texts.select("text"), count, BINS) + 1), 255).astype(np.uint8)
+    counts = add_up(texts.select("text"), count, BINS)
+    levels = np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint8)
+    so_far = np.concatenate([[0.0], np.cumsum(np.bincount(levels, weights=counts, minlength=256))])
+    # Within a level n-grams lie evenly, in the order of their hashes.
+    at = np.interp(np.arange(1, FRAGMENTS) / FRAGMENTS * max(so_far[-1], 1), so_far, np.arange(257))
+    return levels, (at * float(1 << 55)).astype(np.uint64)
+
+
+def parities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The parity bitmap of each set, as rows of 64-bit numbers."""
+    at = np.repeat(np.arange(len(counts)), counts) * PARITY_BITS + (grams & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    odd = np.bincount(at, minlength=len(counts) * PARITY_BITS).reshape(-1, PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
 
 
 def _may_suffice(shared: str, a: str, b: str, percent: int) -> Column:
@@ -93,53 +115,64 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _can_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets, of which one n-gram is known to be shared, can be similar if it is their first one.
+
+    Columns end in ``a`` and ``b``: the size ``n``, the place ``at`` of the
+    n-gram in the set's order, and ``bits``, the parity bitmap.
+    """
+    n_a, n_b = F.col(f"n{a}"), F.col(f"n{b}")
+    shared = F.floor((percent * (n_a + n_b) + 99 + percent) / (100 + percent))
+    follow = F.least(n_a - F.col(f"at{a}"), n_b - F.col(f"at{b}"))
+    differ = reduce(Column.__add__, (F.bit_count(F.col(f"bits{a}")[i].bitwiseXOR(F.col(f"bits{b}")[i])) for i in range(PARITY_BITS // 64)))
+    return (follow >= shared) & (differ <= n_a + n_b - 2 * shared)
+
+
 def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``id``, ``key``, number of n-grams ``n``, and ``root``, the least set of its component."""
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(texts, size))
+    order = docs.sparkSession.sparkContext.broadcast(frequency_levels(texts, size))
 
-    def first_fragments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = GramReader(size, levels.value)
+    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = GramReader(size, order.value[0])
         for rows in blocks(frames, "text"):
             grams, counts = reader(rows["text"])
             mixed = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
             names = sums((mixed ^ (mixed >> np.uint64(32))).view(np.int64), counts)
             first = np.cumsum(counts) - counts
             lengths = np.where(counts > 0, counts - -(-counts * percent // 100) + 1, 0)
-            yield rows[["id", "key"]].assign(set=names, n=counts, first=[grams[a : a + n].view(np.int64) for a, n in zip(first, lengths, strict=True)])
+            yield rows[["id", "key"]].assign(set=names, n=counts, bits=list(parities(grams, counts)), first=[grams[a : a + n].view(np.int64) for a, n in zip(first, lengths, strict=True)])
 
     def fragments_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = GramReader(size, levels.value)
+        reader, pivots = GramReader(size, order.value[0]), order.value[1]
         for rows in blocks(frames, "text"):
             grams, counts = reader(rows["text"])
-            cut = [[own[own & np.uint64(FRAGMENTS - 1) == at].view(np.int64) for at in range(FRAGMENTS)] for own in np.split(grams, np.cumsum(counts)[:-1])]
-            yield pd.DataFrame({"set": rows["set"], "fragments": cut})
+            cut = [part.view(np.int64) for own in np.split(grams, np.cumsum(counts)[:-1]) for part in np.split(own, np.searchsorted(own, pivots))]
+            yield pd.DataFrame({"set": np.repeat(rows["set"].to_numpy(), FRAGMENTS), "fragment": np.tile(np.arange(FRAGMENTS), len(rows)), "grams": cut})
 
-    own = T.StructType([texts.schema["id"], *(T.StructField(name, T.LongType()) for name in ("key", "set", "n")), T.StructField("first", T.ArrayType(T.LongType()))])
-    rows = scratch.store(texts.mapInPandas(first_fragments, own), "rows")
-    sets = scratch.store(rows.where("n > 0").groupBy("set", "n").agg(F.min(F.struct("key", "first")).alias("_one")).select("set", "n", "_one.*"), "sets")
+    own = T.StructType([texts.schema["id"], *(T.StructField(name, T.LongType()) for name in ("key", "set", "n")), *(T.StructField(name, T.ArrayType(T.LongType())) for name in ("bits", "first"))])
+    rows = scratch.store(texts.mapInPandas(describe, own), "rows")
+    sets = scratch.store(rows.where("n > 0").groupBy("set", "n").agg(F.min(F.struct("key", "bits", "first")).alias("_one")).select("set", "n", "_one.*"), "sets")
 
-    parts = docs.sparkSession.createDataFrame([], "set long, fragments array<array<long>>")
+    parts = docs.sparkSession.createDataFrame([], "set long, fragment int, grams array<long>")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs of sets that are similar; ``pairs`` is stored and has ``a``, ``b``, ``n_a`` and ``n_b``."""
         nonlocal parts
-        used = scratch.store(pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct(), f"{name}-used")
-        new = used.join(parts.select("set"), "set", "left_anti")
-        keys = scratch.store(sets.join(new, "set").select("key", "set"), f"{name}-keys")
+        used = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
+        keys = scratch.store(sets.join(used.join(parts.select("set"), "set", "left_anti"), "set").select("key", "set"), f"{name}-keys")
         # Rows that are equal in id and text give a set more than once, which does no harm.
-        more = scratch.store(likely_in(texts.select("key", "text"), keys, "key").join(keys, "key").select("set", "text").mapInPandas(fragments_of, parts.schema), f"{name}-fragments")
-        parts = parts.unionByName(more)
-        wanted = likely_in(parts, used, "set")
-        left, right = (wanted.select(F.col("set").alias(side), F.col("fragments").alias(f"_{side}")) for side in "ab")
-        overlaps = F.zip_with("_a", "_b", lambda x, y: F.size(F.array_intersect(x, y)))
-        total = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", F.aggregate(overlaps, F.lit(0), lambda done, part: done + part).alias("_shared"))
+        more = texts.select("key", "text").join(keys, "key").select("set", "text").mapInPandas(fragments_of, parts.schema).dropDuplicates(["set", "fragment"])
+        parts = parts.unionByName(scratch.store(more, f"{name}-fragments"))
+        left, right = (parts.select(F.col("set").alias(side), "fragment", F.col("grams").alias(f"_{side}")) for side in "ab")
+        overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("_a", "_b")).alias("_shared"))
+        total = overlaps.groupBy("a", "b", "n_a", "n_b").agg(F.sum("_shared").alias("_shared"))
         return scratch.store(total.where(100 * F.col("_shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("_shared"))).select("a", "b"), f"{name}-links")
 
-    index = sets.select("set", "n", F.explode("first").alias("gram"))
-    # Most n-grams are in one set only; they are left out before anything else is shuffled.
+    index = sets.select("set", "n", F.posexplode("first").alias("at", "gram"))
+    # Most n-grams are in one set only; they are left out first.
     common = scratch.store(index.groupBy("gram").count().where("count > 1").select("gram"), "common")
-    shared = scratch.store(likely_in(index, common, "gram").join(common, "gram"), "shared")
+    shared = scratch.store(index.join(common, "gram"), "shared")
     centres = scratch.store(shared.groupBy("gram").agg(F.min(F.struct("set", "n")).alias("_centre")).select("gram", F.col("_centre.set").alias("centre"), F.col("_centre.n").alias("n_centre")), "centres")
     votes = shared.join(centres, "gram").where((F.col("set") != F.col("centre")) & _similar_sizes("n", "n_centre", percent)).groupBy("set", "n", "centre", "n_centre").count()
     stars = votes.where(_may_suffice("count", "n", "n_centre", percent)).select(F.col("set").alias("a"), F.col("centre").alias("b"), F.col("n").alias("n_a"), F.col("n_centre").alias("n_b"))
@@ -149,7 +182,7 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
 
     def in_several_parts(tied: DataFrame, name: str) -> DataFrame:
         """The shared n-grams of sets in different components, with these as ``part``."""
-        placed = shared.select("gram", "set", "n").join(tied.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", "n", F.coalesce("root", "set").alias("part"))
+        placed = shared.join(tied.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", "n", "at", F.coalesce("root", "set").alias("part"))
         placed = scratch.store(placed, f"{name}-placed")
         several = scratch.store(placed.groupBy("gram").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high").select("gram"), f"{name}-grams")
         found = scratch.store(placed.join(several, "gram"), name)
@@ -170,15 +203,16 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
     scratch.drop("apart")
 
     # Whatever else is linked lies in different components by now.
-    apart = in_several_parts(near, "open")
-    a, b = (apart.select("gram", F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("part").alias(f"part_{side}")) for side in "ab")
-    met = a.join(b, "gram").where((F.col("part_a") < F.col("part_b")) & _similar_sizes("n_a", "n_b", percent)).groupBy("a", "b", "n_a", "n_b").count()
-    cross = similar(scratch.store(met.where(_may_suffice("count", "n_a", "n_b", percent)).drop("count"), "cross-pairs"), "cross")
+    apart = in_several_parts(near, "open").join(sets.select("set", "bits"), "set")
+    apart = scratch.store(apart, "open-sets")
+    a, b = (apart.select("gram", F.col("set").alias(side), *(F.col(name).alias(f"{name}_{side}") for name in ("n", "at", "bits", "part"))) for side in "ab")
+    met = a.join(b, "gram").where((F.col("part_a") < F.col("part_b")) & _can_be_similar("_a", "_b", percent))
+    cross = similar(scratch.store(met.select("a", "b", "n_a", "n_b").distinct(), "cross-pairs"), "cross")
     final = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(cross), scratch, "final")
 
     grouped = rows.select("id", "key", "set", "n").join(final.withColumnRenamed("node", "set"), "set", "left")
     grouped = scratch.store(grouped.select("id", "key", "n", F.coalesce("root", "set").alias("root")), "grouped")
-    for table in ("rows", "sets", "shared", "open"):
+    for table in ("rows", "sets", "shared", "open", "open-sets"):
         scratch.drop(table)
     return grouped
 

@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.session import shared_dir
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-MARKS = 1 << 25
-
-
-def likely_in(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """The rows whose ``name``, a 64-bit hash, is among the ``keys``, and a few others; a join must follow.
-
-    Long texts need not be shuffled then to find those that a join wants.  One
-    bit in 32 million marks each key, so at most 4 MB are broadcast.  With
-    very many keys more rows pass, and none that is wanted is ever lost.
-    """
-    at = F.pmod(name, F.lit(MARKS))
-    marks = keys.select(at.alias("_at")).groupBy(F.bitmap_bucket_number("_at").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_marks"))
-    bit = F.bitmap_bit_position(at)
-    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    met = rows.join(F.broadcast(marks), F.bitmap_bucket_number(at) == F.col("_bucket"))
-    return met.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+# While a table is written, shuffle files go as soon as they are read, so that
+# steps that follow each other do not add up on the executors' disks, and
+# Python workers get fewer texts at a time than Spark's 10,000.
+WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Scratch:
@@ -37,21 +44,10 @@ class Scratch:
         self.written: set[str] = set()
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once; later plans read the files instead of computing it again.
-
-        The shuffle files of the write go as soon as it ends, so that steps
-        that follow each other do not add up on the executors' disks.
-        """
+        """Write ``df`` once; later plans read the files instead of computing it again."""
         path = f"{self.folder}/{name}"
-        before = self.spark.conf.get(SHUFFLE_CLEANUP, None)
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
+        with settings(self.spark, WRITING):
             df.write.parquet(path)
-        finally:
-            if before is None:
-                self.spark.conf.unset(SHUFFLE_CLEANUP)
-            else:
-                self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 

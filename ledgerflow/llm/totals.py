@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from ledgerflow.llm.storage import WRITING, settings
+
 PART = 1 << 14
 TEAM = 256
 
@@ -31,7 +33,9 @@ def add_up(rows: DataFrame, compute: Callable[[Iterator[pd.DataFrame]], np.ndarr
     schema = "part int, team int, total binary"
     added = rows.mapInPandas(parts, schema).groupBy("part", "team").applyInPandas(add, schema).groupBy("part").applyInPandas(add, schema)
     total = np.zeros(length)
-    for row in added.collect():
+    with settings(rows.sparkSession, WRITING):
+        found = added.collect()
+    for row in found:
         start = row["part"] * PART
         total[start : start + PART] = np.frombuffer(row["total"])
     return total

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import chat_events, fertility, language_id, latent_leaks, mixing, ngram_join, slots, substrings, subword_quality, token_counts
-from ledgerflow.llm.storage import likely_in
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, key string, size array<int>, _text int"
 LONG = " ".join(f"word{i}" for i in range(30_000))
@@ -112,14 +111,3 @@ def test_slot_maps_keep_rows_in_place(spark, tmp_path):
         slots.save_map(version, path)
     assert slots.load_map(spark, path).first().version == 3
     assert slots.load_map(spark, path, 1).exceptAll(first).count() == 0
-
-
-def test_marks_let_every_wanted_key_through(spark):
-    rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id").unionByName(spark.createDataFrame([(0, -1), (-1, -2), (None, -3)], "key long, id long"))
-    keys = rows.where("id % 100 = 0 or id < 0").select("key")
-    passed = likely_in(rows, keys, "key")
-    assert passed.columns == rows.columns
-    wanted = {r.id for r in rows.join(keys, "key").collect()}
-    found = [r.id for r in passed.collect()]
-    assert len(found) == len(set(found)) < 300 and wanted <= set(found)
-    assert likely_in(rows, keys.limit(0), "key").count() == 0
