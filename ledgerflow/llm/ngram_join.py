@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.components import connect
-from ledgerflow.llm.storage import Scratch
+from ledgerflow.llm.storage import Scratch, settings
 from ledgerflow.llm.substrings import RunHashes, hash_words, row_key
 from ledgerflow.llm.totals import add_up
 from ledgerflow.llm.words import WordTable, blocks, sums
@@ -39,9 +39,18 @@ FRAGMENTS = 4
 CENTRES = 8
 # Each bit tells whether an odd number of a set's n-grams falls on it.
 PARITY_BITS = 1024
+# At most so many keys of 24 bytes are broadcast.
+BROADCAST_KEYS = 1_000_000
 # N-gram frequencies are counted in this many bins.  More bins tell common
 # n-grams apart in larger corpora; results do not depend on the number.
 BINS = 1 << 20
+# Spark's runtime Bloom filter drops rows that a join does not want before it
+# shuffles them.  It needs a condition on the wanted keys, and by default large inputs.
+PRUNING = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
 
 
 class GramReader:
@@ -154,25 +163,28 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
     rows = scratch.store(texts.mapInPandas(describe, own), "rows")
     sets = scratch.store(rows.where("n > 0").groupBy("set", "n").agg(F.min(F.struct("key", "bits", "first")).alias("_one")).select("set", "n", "_one.*"), "sets")
 
-    parts = docs.sparkSession.createDataFrame([], "set long, fragment int, grams array<long>")
-
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs of sets that are similar; ``pairs`` is stored and has ``a``, ``b``, ``n_a`` and ``n_b``."""
-        nonlocal parts
         used = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
-        keys = scratch.store(sets.join(used.join(parts.select("set"), "set", "left_anti"), "set").select("key", "set"), f"{name}-keys")
-        # Rows that are equal in id and text give a set more than once, which does no harm.
-        more = texts.select("key", "text").join(keys, "key").select("set", "text").mapInPandas(fragments_of, parts.schema).dropDuplicates(["set", "fragment"])
-        parts = parts.unionByName(scratch.store(more, f"{name}-fragments"))
+        keys = scratch.store(sets.join(used, "set").select("key", "set", "n"), f"{name}-keys")
+        # Few keys go to the texts; texts are shuffled only to meet many.
+        wanted = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.where("n > 0")
+        with settings(docs.sparkSession, PRUNING):
+            parts = texts.select("key", "text").join(wanted, "key").select("set", "text").mapInPandas(fragments_of, "set long, fragment int, grams array<long>")
+            parts = scratch.store(parts, f"{name}-fragments")
         left, right = (parts.select(F.col("set").alias(side), "fragment", F.col("grams").alias(f"_{side}")) for side in "ab")
-        overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("_a", "_b")).alias("_shared"))
-        total = overlaps.groupBy("a", "b", "n_a", "n_b").agg(F.sum("_shared").alias("_shared"))
-        return scratch.store(total.where(100 * F.col("_shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("_shared"))).select("a", "b"), f"{name}-links")
+        overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("_a", "_b")).alias("_shared"))
+        # Rows that are equal in id and text give a set, and so an overlap, more than once.
+        total = overlaps.distinct().groupBy("a", "b", "n_a", "n_b").agg(F.sum("_shared").alias("_shared"))
+        found = scratch.store(total.where(100 * F.col("_shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("_shared"))).select("a", "b"), f"{name}-links")
+        scratch.drop(f"{name}-fragments")
+        return found
 
     index = sets.select("set", "n", F.posexplode("first").alias("at", "gram"))
     # Most n-grams are in one set only; they are left out first.
-    common = scratch.store(index.groupBy("gram").count().where("count > 1").select("gram"), "common")
-    shared = scratch.store(index.join(common, "gram"), "shared")
+    common = scratch.store(index.groupBy("gram").count().where("count > 1"), "common")
+    with settings(docs.sparkSession, PRUNING):
+        shared = scratch.store(index.join(common.where("count > 1").select("gram"), "gram"), "shared")
     centres = scratch.store(shared.groupBy("gram").agg(F.min(F.struct("set", "n")).alias("_centre")).select("gram", F.col("_centre.set").alias("centre"), F.col("_centre.n").alias("n_centre")), "centres")
     votes = shared.join(centres, "gram").where((F.col("set") != F.col("centre")) & _similar_sizes("n", "n_centre", percent)).groupBy("set", "n", "centre", "n_centre").count()
     stars = votes.where(_may_suffice("count", "n", "n_centre", percent)).select(F.col("set").alias("a"), F.col("centre").alias("b"), F.col("n").alias("n_a"), F.col("n_centre").alias("n_b"))
