@@ -160,8 +160,9 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
             yield pd.DataFrame({"set": np.repeat(rows["set"].to_numpy(), FRAGMENTS), "fragment": np.tile(np.arange(FRAGMENTS), len(rows)), "grams": cut})
 
     own = T.StructType([texts.schema["id"], *(T.StructField(name, T.LongType()) for name in ("key", "set", "n")), *(T.StructField(name, T.ArrayType(T.LongType())) for name in ("bits", "first"))])
-    rows = scratch.store(texts.mapInPandas(describe, own), "rows")
-    sets = scratch.store(rows.where("n > 0").groupBy("set", "n").agg(F.min(F.struct("key", "bits", "first")).alias("_one")).select("set", "n", "_one.*"), "sets")
+    described = scratch.store(texts.mapInPandas(describe, own), "described")
+    rows = scratch.store(described.select("id", "key", "set", "n"), "rows")
+    sets = scratch.store(described.where("n > 0").groupBy("set", "n").agg(F.min(F.struct("key", "bits", "first")).alias("_one")).select("set", "n", "_one.*"), "sets")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs of sets that are similar; ``pairs`` is stored and has ``a``, ``b``, ``n_a`` and ``n_b``."""
@@ -180,6 +181,7 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
         scratch.drop(f"{name}-fragments")
         return found
 
+    scratch.drop("described")
     index = sets.select("set", "n", F.posexplode("first").alias("at", "gram"))
     # Most n-grams are in one set only; they are left out first.
     common = scratch.store(index.groupBy("gram").count().where("count > 1"), "common")
@@ -213,6 +215,7 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
     links = similar(pairs, "more")
     near = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links), scratch, "nearer")
     scratch.drop("apart")
+    scratch.drop("more-centres")
 
     # Whatever else is linked lies in different components by now.
     apart = in_several_parts(near, "open").join(sets.select("set", "bits"), "set")
@@ -222,7 +225,7 @@ def _components(docs: DataFrame, scratch: Scratch, percent: int, size: int, id_c
     cross = similar(scratch.store(met.select("a", "b", "n_a", "n_b").distinct(), "cross-pairs"), "cross")
     final = connect(near.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(cross), scratch, "final")
 
-    grouped = rows.select("id", "key", "set", "n").join(final.withColumnRenamed("node", "set"), "set", "left")
+    grouped = rows.join(final.withColumnRenamed("node", "set"), "set", "left")
     grouped = scratch.store(grouped.select("id", "key", "n", F.coalesce("root", "set").alias("root")), "grouped")
     for table in ("rows", "sets", "shared", "open", "open-sets"):
         scratch.drop(table)
