@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.storage import Scratch
 from ledgerflow.llm.words import WordTable, blocks, keep_rows, split_words, sums
 
 UNKNOWN = "und"
@@ -174,11 +175,16 @@ def _codes(pieces: list[bytes]) -> np.ndarray:
 
 
 def training_sample(labelled: DataFrame, rows_per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """About ``rows_per_language`` labelled texts of each language, chosen by a hash of their ids."""
-    known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
-    shares = known.groupBy(F.col(lang_col).alias("_lang")).agg((F.lit(float(rows_per_language)) / F.count("*")).alias("_share"))
+    """About ``rows_per_language`` labelled texts of each language, chosen by a hash of their ids.
+
+    The share to take of each language is stored first, so that Spark knows
+    how small that table is and sends it to the texts instead of shuffling them.
+    """
     chance = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1_000_003)) / 1_000_003
-    return known.join(shares, F.col(lang_col) == F.col("_lang")).where(chance < F.col("_share")).select(F.col(text_col).alias("text"), F.col("_lang").alias("lang"))
+    known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), chance.alias("chance"), F.col(id_col).alias("id")).dropna()
+    shares = known.groupBy("lang").agg((F.lit(float(rows_per_language)) / F.count("*")).alias("share"))
+    shares = Scratch(labelled.sparkSession, "languages").store(shares, "shares")
+    return known.join(shares, "lang").where("chance < share").select("text", "lang")
 
 
 def train(labelled: DataFrame, rows_per_language: int = 400, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:

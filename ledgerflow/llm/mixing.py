@@ -83,12 +83,12 @@ def _same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
     return left.join(right, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
 
-def decide(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+def decide(sizes: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
     """Up to which rank each source's documents get one more copy: the figures of ``targets`` and ``last``, ``extra``.
 
-    ``extra`` is the one document beyond that rank which best fills the words
-    still missing.  Ranks are summed in bins, and only the bin in which a
-    source's words run out is put in order.
+    ``extra`` holds the draws of documents beyond that rank which fill the
+    words still missing.  Ranks are summed in bins, and only the bin in which
+    a source's words run out is put in order.
     """
     rows = _ranked(_same_source(sizes, targets))
     bins = rows.groupBy("source", "_bin").agg(F.sum(F.when(F.col("_open"), F.col("size")).otherwise(0)).alias("_size"), F.sum(F.col("_copies") * F.col("size")).alias("_certain"))
@@ -103,19 +103,41 @@ def decide(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     taken = inside.withColumn("_sum", running).where("_sum <= _need").groupBy("source").agg(F.max(F.struct("_rank", "draw")).alias("_last"), F.max("_sum").alias("_taken"))
     start = F.struct((F.coalesce("_cut", F.lit(BINS + 1)) / F.lit(float(BINS))).alias("_rank"), F.lit(-(2**63)).alias("draw"))
     cut = _same_source(cut, taken, "left").select("source", F.coalesce("_last", start).alias("last"), (F.col("_need") - F.coalesce("_taken", "_before")).alias("_gap"))
-    rest = _same_source(rows.where("_open").select("source", "_rank", "draw", "size"), cut).where(F.struct("_rank", "draw") > F.col("last"))
+    cut = scratch.store(cut, "cuts")
+    rest = rows.where("_open").select("source", "_rank", "draw", "size")
+    filled = scratch.store(_same_source(cut, _fill(_same_source(rest, cut).where(F.struct("_rank", "draw") > F.col("last"))), "left"), "fills")
+    filled = filled.select("source", "last", F.coalesce("_fill.gap", "_gap").alias("_gap"), F.coalesce("_fill.draws", F.array().cast("array<bigint>")).alias("_draws"))
+    # One more document may overshoot the target if that comes nearer to it.
+    rest = _same_source(rest, filled).where((F.struct("_rank", "draw") > F.col("last")) & ~F.array_contains("_draws", F.col("draw")))
     error = F.abs(F.col("_gap") - F.col("size"))
-    best = rest.where(error < F.col("_gap")).groupBy("source").agg(F.min(F.struct(error.alias("_error"), "draw"))["draw"].alias("extra"))
-    return _same_source(_same_source(targets, cut.select("source", "last")), best, "left")
+    best = rest.where(error < F.col("_gap")).groupBy("source").agg(F.min(F.struct(error.alias("_error"), "draw"))["draw"].alias("_best"))
+    extra = F.array_compact(F.concat("_draws", F.array("_best"))).alias("extra")
+    return _same_source(targets, _same_source(filled, best, "left").select("source", "last", extra))
 
 
-def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+def _fill(rest: DataFrame) -> DataFrame:
+    """For each source, documents that fit into its missing words one after the other: ``_fill`` with ``gap`` and ``draws``.
+
+    Of all documents of about the same size (four classes for each doubling)
+    the first in rank is considered, from the longest class down, so a source
+    has at most a few hundred candidates.
+    """
+    doc = F.struct("_rank", "draw", "size")
+    firsts = rest.where("size <= _gap").groupBy("source", F.floor(4 * F.log2("size")).alias("_class")).agg(F.min(doc).alias("_doc"), F.first("_gap").alias("_gap"))
+    lists = firsts.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("_doc.size", "_doc.draw")), asc=False).alias("_docs"), F.first("_gap").alias("_gap"))
+    start = F.struct(F.col("_gap").cast("double").alias("gap"), F.array().cast("array<bigint>").alias("draws"))
+    taking = lambda left, doc: F.struct((left["gap"] - doc["size"]).alias("gap"), F.concat(left["draws"], F.array(doc["draw"])).alias("draws"))
+    return lists.select("source", F.aggregate("_docs", start, lambda left, doc: F.when(doc["size"] <= left["gap"], taking(left, doc)).otherwise(left)).alias("_fill"))
+
+
+def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[float, ...] = WEIGHTS) -> tuple[DataFrame, DataFrame]:
     """Sizes of all documents and the decision for each source, both stored."""
     scratch = Scratch(docs.sparkSession, "mix")
     size = word_count(text_col)
     sizes = scratch.store(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), _draw(id_col).alias("draw")).withColumn("preference", _preference("size")), "sizes")
-    targets = scratch.store(with_scale(source_targets(sizes), sizes), "targets")
-    return sizes, scratch.store(decide(sizes, targets), "decisions")
+    # Stored figures of the sources are small, which Spark then knows: it sends them to the documents of a large source.
+    targets = scratch.store(with_scale(scratch.store(source_targets(sizes, weights), "shares"), sizes), "targets")
+    return sizes, scratch.store(decide(sizes, targets, scratch), "decisions")
 
 
 def _draw(id_col: str) -> Column:
@@ -129,18 +151,18 @@ def _preference(size: str) -> Column:
 def copies_taken(sizes: DataFrame, decisions: DataFrame) -> DataFrame:
     """Add ``copies``, from 0 to 3, to rows with a size, source and draw."""
     rows = _ranked(_same_source(sizes, decisions))
-    more = F.col("_open") & ((F.struct("_rank", "draw") <= F.col("last")) | F.coalesce(F.col("draw") == F.col("extra"), F.lit(False)))
+    more = F.col("_open") & ((F.struct("_rank", "draw") <= F.col("last")) | F.array_contains("extra", F.col("draw")))
     return rows.withColumn("copies", (F.col("_copies") + more.cast("int")).cast("int"))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, with the columns of ``docs``.
 
     Null texts have no words, and null ids share one draw.  Documents without
     words are kept once if their source is taken at all.  Rows with equal ids
     share a decision.  An empty table stays empty.
     """
-    _, decisions = plan_mix(docs, id_col, text_col, source_col)
+    _, decisions = plan_mix(docs, id_col, text_col, source_col, weights)
     own = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("_row")
     rows = docs.select(own, F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"), _draw(id_col).alias("draw")).withColumn("preference", _preference("size"))
     taken = copies_taken(rows, decisions).where("copies > 0")

@@ -257,9 +257,10 @@ def one_of_each(docs: DataFrame, percent: int = PERCENT, size: int = GRAM_WORDS,
     """
     grouped = _components(docs, Scratch(docs.sparkSession, "ngrams"), percent, size, id_col, text_col)
     group = F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("key"))
-    kept = grouped.groupBy((F.col("n") > 0).alias("_full"), group.alias("_group")).agg(F.min(F.struct(F.isnull("id").alias("_none"), "id", "key"))["key"].alias("_key"))
-    rows = docs.withColumn("_key", row_key(id_col, text_col)).join(kept.select("_key"), "_key", "left_semi")
-    return rows.dropDuplicates(["_key"]).select(*(F.col(f"`{name}`") for name in docs.columns))
+    kept = grouped.groupBy((F.col("n") > 0).alias("_full"), group.alias("_group")).agg(F.min(F.struct(F.isnull("id").alias("_none"), "id", "key"))["key"].alias("key"))
+    own = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    rows = docs.select(own, row_key(id_col, text_col).alias("key")).join(kept.select("key"), "key", "left_semi")
+    return rows.dropDuplicates(["key"]).select("row.*")
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

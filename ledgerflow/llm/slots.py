@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import Scratch
+
 SLOTS = 4096
 
 
@@ -51,20 +53,24 @@ def rebalance(slot_map: DataFrame, loads: DataFrame) -> DataFrame:
     """The next version, with slots moved from shards above the mean load to those below it.
 
     ``loads`` is what ``slot_bytes`` returns.  An overfull shard gives away its
-    last slots as long as it stays at or above the mean; laid end to end, they
-    fill the gaps of the other shards.
+    last slots as long as it stays at or above the mean, passing over those
+    too large for that; laid end to end, they fill the same share of every
+    other shard's gap.  A further call evens out what large slots have left.
     """
     by_shard = Window.partitionBy("shard")
     filled = slot_map.join(loads.select("slot", "bytes"), "slot", "left").withColumn("bytes", F.coalesce("bytes", F.lit(0)))
     mean = F.sum("bytes").over(Window.partitionBy()) / (F.max("shard").over(Window.partitionBy()) + 1)
-    running = F.sum("bytes").over(by_shard.orderBy(F.col("slot").desc()))
-    filled = filled.select("version", "slot", "shard", "bytes", (F.sum("bytes").over(by_shard) - mean).alias("_over"), running.alias("_given"))
-    giving = (F.col("_over") > 0) & (F.col("_given") <= F.col("_over")) & (F.col("bytes") > 0)
+    filled = filled.select("slot", "shard", "bytes", (F.sum("bytes").over(by_shard) - mean).alias("_over"))
+    movable = (F.col("bytes") > 0) & (F.col("bytes") <= F.col("_over"))
+    running = F.sum(F.when(movable, F.col("bytes"))).over(by_shard.orderBy(F.col("slot").desc()))
+    filled = filled.withColumn("_given", running)
+    giving = movable & (F.col("_given") <= F.col("_over"))
     line = Window.orderBy("slot")
-    moving = filled.where(giving).select("slot", (F.sum("bytes").over(line) - F.col("bytes") / 2).alias("_middle"))
+    moving = filled.where(giving).select("slot", ((F.sum("bytes").over(line) - F.col("bytes") / 2) / F.sum("bytes").over(Window.partitionBy())).alias("_middle"))
     gaps = filled.groupBy("shard").agg((-F.min("_over")).alias("_gap")).where("_gap > 0")
-    gaps = gaps.select(F.col("shard").alias("_to"), F.sum("_gap").over(Window.orderBy("shard")).alias("_end"), "_gap")
-    target = moving.join(F.broadcast(gaps), (F.col("_middle") <= F.col("_end")) & (F.col("_middle") > F.col("_end") - F.col("_gap"))).select("slot", "_to")
+    end, total = F.sum("_gap").over(Window.orderBy("shard")), F.sum("_gap").over(Window.partitionBy())
+    gaps = gaps.select(F.col("shard").alias("_to"), (end / total).alias("_end")).withColumn("_start", F.lag("_end", 1, 0.0).over(Window.orderBy("_to")))
+    target = moving.join(F.broadcast(gaps), (F.col("_middle") <= F.col("_end")) & (F.col("_middle") > F.col("_start"))).select("slot", "_to")
     return slot_map.join(target, "slot", "left").select((F.col("version") + 1).alias("version"), "slot", F.coalesce("_to", "shard").cast("int").alias("shard"))
 
 
@@ -73,6 +79,22 @@ def save_map(slot_map: DataFrame, path: str) -> None:
     slot_map.coalesce(1).write.mode("append").partitionBy("version").parquet(path)
 
 
+def map_by_bytes(docs: DataFrame, shards: int, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """A map that evens out the bytes of ``docs`` over the shards, stored at ``path`` and read back.
+
+    Version 1 deals the slots out in turn; versions 2 and 3 move slots from
+    overfull shards to the others, first mostly large ones, then small ones.
+    A single slot is never split, so one text longer than a shard's fair share
+    still makes its shard the largest.
+    """
+    spark = docs.sparkSession
+    loads = Scratch(spark, "slots").store(slot_bytes(docs, id_col, text_col), "bytes")
+    save_map(new_map(spark, shards), path)
+    for version in (1, 2):
+        save_map(rebalance(load_map(spark, path, version), loads), path)
+    return load_map(spark, path)
+
+
 def load_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """One version of a stored map, the latest by default."""
     stored = spark.read.schema("slot int, shard int, version int").parquet(path)
@@ -86,23 +108,23 @@ def place(docs: DataFrame, slot_map: DataFrame, id_col: str = "doc_id", slots: i
     The map has one row for each slot, at most a few thousand, and is
     broadcast.  Rows with equal ids share a shard.
     """
-    held = slot_map.select(F.col("slot").alias("_slot"), F.col("shard").alias("_shard"))
-    rows = docs.drop("virtual_slot", "shard").withColumn("virtual_slot", slot_of(id_col, slots))
-    return rows.join(F.broadcast(held), F.col("virtual_slot") == F.col("_slot")).drop("_slot").withColumnRenamed("_shard", "shard")
+    held = slot_map.select(F.col("slot").alias("virtual_slot"), "shard")
+    rows = docs.withColumn("virtual_slot", slot_of(id_col, slots)).drop("shard")
+    own = [F.col(f"`{name}`") for name in docs.columns if name not in ("virtual_slot", "shard")]
+    return rows.join(F.broadcast(held), "virtual_slot").select(*own, "virtual_slot", "shard")
 
 
 def positions(placed: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``slot``: each row's place in its shard's file, from 0 without gaps.
+    """Add ``slot``: each row's place in its shard's file, from 0 without gaps; an older column of this name goes.
 
     Rows are numbered within their virtual slot, in parallel, and start where
     the shard's earlier virtual slots end.
     """
-    counts = placed.groupBy(F.col("shard").alias("_shard"), F.col("virtual_slot").alias("_slot")).agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("_shard").orderBy("_slot")) - F.col("_rows")
-    starts = counts.select("_slot", before.alias("_start"))
+    counts = placed.groupBy("shard", "virtual_slot").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("rows")
     number = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order)) - 1
-    numbered = placed.withColumn("slot", number).join(F.broadcast(starts), F.col("virtual_slot") == F.col("_slot"))
-    return numbered.withColumn("slot", (F.col("slot") + F.col("_start")).cast("long")).drop("_slot", "_start")
+    started = placed.drop("slot").join(F.broadcast(counts.select("virtual_slot", before.alias("slot"))), "virtual_slot")
+    return started.withColumn("slot", (F.col("slot") + number).cast("long"))
 
 
 SHARDS = 8

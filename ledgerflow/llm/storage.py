@@ -43,9 +43,12 @@ class Scratch:
         self.folder = f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
         self.written: set[str] = set()
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once; later plans read the files instead of computing it again."""
-        path = f"{self.folder}/{name}"
+        path = self.path(name)
         with settings(self.spark, WRITING):
             df.write.parquet(path)
         self.written.add(name)
@@ -54,6 +57,6 @@ class Scratch:
     def drop(self, name: str) -> None:
         """Delete a table that this object has written and nothing reads any more."""
         if name in self.written:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
             self.written.discard(name)

@@ -133,7 +133,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, rows: int = 2_000,
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).alias("_low"), F.max(label_col).alias("_high"))
     chosen = known.where("_low = _high").orderBy(F.xxhash64(F.col("_id").cast("string")), "_id").limit(rows)
-    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col("_low").cast("int").alias("label"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    found = texts.join(F.broadcast(chosen), F.col("id") == F.col("_id")).select("text", F.col("_low").cast("int").alias("label"))
     sample = sorted(map(tuple, found.limit(2 * rows).collect()))
     return fit([text for text, _ in sample], [label for _, label in sample])
 

@@ -103,6 +103,16 @@ def test_mix_meets_its_targets(spark):
     assert rows.set_index("doc_id").taken.sort_index().equals(again.set_index("doc_id").taken.sort_index())
 
 
+def test_small_sources_are_filled_with_documents_that_fit(spark):
+    # Made-up sizes: after the first document that is too long, shorter ones still fit.
+    sizes = [("a", n) for n in (1_100, 700, 450, 320, 240, 130, 90, 60, 45, 30, 20, 10)] + [("b", 900)] * 20
+    rows = spark.createDataFrame([(k, *row) for k, row in enumerate(sizes)], "doc_id long, source string, size int")
+    docs = rows.select("doc_id", "source", F.expr("repeat('w ', size)").alias("text"), "size")
+    taken = {r.doc_id: r["size"] for r in mixing.mix(docs, weights=(1.0, 9.0)).where("source = 'a'").collect()}
+    missing = sum(size for _, size in sizes) / 10 - sum(taken.values())
+    assert all(size > missing for at, (source, size) in enumerate(sizes) if source == "a" and at not in taken)
+
+
 @pytest.mark.parametrize("others", [1_000, 2_000])
 def test_mix_meets_its_targets_with_long_documents(spark, others):
     sizes = [("a", 400)] * 500 + [("a", 100_000)] * 5 + [("b", 2_000)] * others

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import chat_events, fertility, language_id, latent_leaks, mixing, ngram_join, slots, substrings, subword_quality, token_counts
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, key string, size array<int>, _text int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, key string, size array<int>, _text int, _id string, _lang string, _slot string, _key string"
 LONG = " ".join(f"word{i}" for i in range(30_000))
 PASSAGE = " ".join(f"shared{i}" for i in range(40))
-# Made-up rows; the last four columns carry names that operators use themselves.
+# Made-up rows; the columns after n_chars carry names that operators use themselves.
 ROWS = [
-    (1, None, None, None, None, "x", "k", [1], 1),
-    (2, "", "en", "a", 0, None, None, None, None),
-    (3, " \n\t ", "en", "a", 4, "x", "k", [1], 1),
-    (4, LONG, "en", "b", len(LONG), "x", "k", [1], 1),
-    (5, f"one {PASSAGE} end", "de", "b", 1, "x", "k", [1], 1),
-    (5, f"one {PASSAGE} end", "de", "b", 1, "x", "k", [1], 1),
-    (None, f"two {PASSAGE}", "de", None, 1, "x", "k", [1], 1),
-    (7, "...!", "fr", "b", 4, "x", "k", [1], 1),
+    (1, None, None, None, None, "x", "k", [1], 1, "i", "l", "s", "own"),
+    (2, "", "en", "a", 0, None, None, None, None, None, None, None, None),
+    (3, " \n\t ", "en", "a", 4, "x", "k", [1], 1, "i", "l", "s", "own"),
+    (4, LONG, "en", "b", len(LONG), "x", "k", [1], 1, "i", "l", "s", "own"),
+    (5, f"one {PASSAGE} end", "de", "b", 1, "x", "k", [1], 1, "i", "l", "s", "own"),
+    (5, f"one {PASSAGE} end", "de", "b", 1, "x", "k", [1], 1, "i", "l", "s", "own"),
+    (None, f"two {PASSAGE}", "de", None, 1, "x", "k", [1], 1, "i", "l", "s", "own"),
+    (7, "...!", "fr", "b", 4, "x", "k", [1], 1, "i", "l", "s", "own"),
 ]
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -64,7 +64,7 @@ def test_odd_rows(spark, name):
     if name == "links":
         assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (None, 5), (7, 7)}
     if name == "one of each":
-        assert sorted(r.doc_id for r in found) == [1, 2, 3, 4, 5, 7]
+        assert sorted((r.doc_id, r._key) for r in found) == [(1, "own"), (2, None), (3, "own"), (4, "own"), (5, "own"), (7, "own")]
     if name == "languages":
         assert {r.lang_pred for r in found if r.doc_id in (1, 2, 3, 7)} == {"und"}
 
