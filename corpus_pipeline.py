@@ -10,7 +10,7 @@ from ledgerflow.llm.language_id import keep_identified, train
 from ledgerflow.llm.latent_leaks import without_leaks
 from ledgerflow.llm.mixing import mix
 from ledgerflow.llm.ngram_join import one_of_each
-from ledgerflow.llm.slots import new_map, place
+from ledgerflow.llm.slots import map_by_bytes, place
 from ledgerflow.llm.storage import Scratch
 
 SHARDS = 8
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's virtual slot and shard."""
-    return place(docs, new_map(spark, SHARDS))
+    """Add each document's virtual slot and shard; the stored map evens out the shards' bytes."""
+    return place(docs, map_by_bytes(docs, SHARDS, Scratch(spark, "shards").path("slot-map")))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
