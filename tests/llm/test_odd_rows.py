@@ -37,7 +37,7 @@ def operators(spark):
         "quality": lambda docs: subword_quality.score(docs, subword_quality.train(docs, labels, "quality")),
         "links": ngram_join.link_similar,
         "one of each": ngram_join.one_of_each,
-        "rules": lambda docs: fertility.apply_quality_rules(docs, f"{FOLDER}/piece_bpe_32k.model"),
+        "rules": lambda docs: fertility.apply_quality_rules(docs, f"{FOLDER}/byte_bpe_multi_50k.tiktoken", f"{FOLDER}/piece_bpe_32k.model"),
         "shards": lambda docs: slots.place(docs, slots.new_map(spark, 3)),
         "languages": lambda docs: language_id.identify(docs, language_id.train(docs)),
         "identified": lambda docs: language_id.keep_identified(docs, language_id.train(docs)),
