@@ -33,4 +33,4 @@ def test_long_documents_leave_shards_even(spark, tmp_path):
         return max(held) - min(held)
 
     # Slots move whole, so a shard ends within about one long text of the mean on either side.
-    assert spread(placed) <= 2.5 * 50_000 < spread(slots.place(docs, slots.load_map(spark, path, 1)))
+    assert spread(placed) <= 2 * 50_000 < spread(slots.place(docs, slots.load_map(spark, path, 1)))
