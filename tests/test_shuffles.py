@@ -1,8 +1,9 @@
-"""Replays bring the lines of a key together once."""
+"""What jobs move and keep: lines cross the network once, and streams drop old versions."""
 
 from ledgerflow.feeds import TRANSACTIONS
 from ledgerflow.plans import replay
 from ledgerflow.sources.bronze import to_bronze
+from ledgerflow.sources.tables import Warehouse
 
 
 def test_version_history_shuffles_its_lines_once(spark):
@@ -11,3 +12,12 @@ def test_version_history_shuffles_its_lines_once(spark):
     history = replay.conformed_history(replay.version_history(spec.prepare(lines), spec.keys, spec.rank), spec)
     plan = history.groupBy("transaction_id").count()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_streamed_tables_keep_one_superseded_version(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for rows in (1, 2, 3):
+        warehouse.replace(spark.range(rows), "gold", "versions")
+    assert warehouse.drop_superseded("gold", "versions", keep=1) == []
+    assert sorted(path.name for path in (tmp_path / "gold/versions").iterdir()) == ["v00000002", "v00000003"]
+    assert warehouse.read("gold", "versions").count() == 3
