@@ -25,13 +25,13 @@ MICROS_PER_HOUR = 3_600_000_000
 def dated_versions(prepared: DataFrame, feed: Feed, at: str) -> DataFrame:
     """The top version of each record and update time, as ranking input.
 
-    ``prepared`` is the feed's ranking input.  A partial maximum absorbs
-    repeated lines before anything is shuffled.
+    ``prepared`` is the feed's ranking input.  Lines are shuffled by record and
+    sorted once, which serves the steps that follow, too.
     """
-    key = f"__{feed.key[0]}"
     rank = ["ingested_at", "source_file", *(f"__{field}" for field in feed.fields), "batch_id"]
-    top = prepared.groupBy(F.col(key).alias("__key"), at).agg(F.max(F.struct(*rank)).alias("__top"))
-    return top.select(at, "__top.*")
+    in_order = Window.partitionBy(f"__{feed.key[0]}").orderBy(*(F.col(c).asc_nulls_first() for c in (at, *rank)))
+    following = prepared.select(at, *rank, F.lead(F.struct(at)).over(in_order).alias("__next"))
+    return following.where(~F.struct(at).eqNullSafe(F.col("__next"))).drop("__next")
 
 
 def periods(versions: DataFrame, key: str, at: str, values: Sequence[str]) -> DataFrame:

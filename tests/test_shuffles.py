@@ -1,7 +1,9 @@
 """What jobs move and keep: lines cross the network once, and streams drop old versions."""
 
 from ledgerflow.feeds import TRANSACTIONS
+from ledgerflow.operators.history import status_transition_times
 from ledgerflow.plans import replay
+from ledgerflow.session import prepare
 from ledgerflow.sources.bronze import to_bronze
 from ledgerflow.sources.tables import Warehouse
 
@@ -21,3 +23,23 @@ def test_streamed_tables_keep_one_superseded_version(spark, tmp_path):
     assert warehouse.drop_superseded("gold", "versions", keep=1) == []
     assert sorted(path.name for path in (tmp_path / "gold/versions").iterdir()) == ["v00000002", "v00000003"]
     assert warehouse.read("gold", "versions").count() == 3
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _lines(spark, *rows):
+    """Landed transaction lines with these ids, files and loads, made up for the test."""
+    columns = ("transaction_id", "source_file", "batch_id")
+    return spark.createDataFrame([dict(zip(columns, row)) for row in rows], TRANSACTIONS.landed_schema)
+
+
+def test_stages_of_a_transaction_share_one_shuffle(spark):
+    times = status_transition_times(to_bronze(_lines(spark), TRANSACTIONS))
+    # By transaction, and by pair of statuses.
+    assert _plan(times).count("Exchange hashpartitioning") == 2
+
+
+def test_shuffles_start_with_enough_partitions(spark):
+    assert int(prepare(spark).conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) == 200
