@@ -5,6 +5,7 @@ from ledgerflow.operators.history import status_transition_times
 from ledgerflow.plans import replay
 from ledgerflow.session import prepare
 from ledgerflow.sources.bronze import to_bronze
+from ledgerflow.sources.ingest import unlanded_files
 from ledgerflow.sources.tables import Warehouse
 
 
@@ -35,6 +36,14 @@ def _lines(spark, *rows):
     return spark.createDataFrame([dict(zip(columns, row)) for row in rows], TRANSACTIONS.landed_schema)
 
 
+def test_lines_of_new_files_are_found_without_a_shuffle(spark):
+    lines = _lines(spark, ("t1", "a", "1"), ("t2", "a", "2"), ("t3", "b", "2"))
+    files = unlanded_files(lines, None)
+    found = lines.join(files, ["source_file", "batch_id"], "left_semi")
+    assert "Exchange hashpartitioning" not in _plan(found)
+    assert {row.transaction_id for row in found.collect()} == {"t1", "t3"}
+
+
 def test_stages_of_a_transaction_share_one_shuffle(spark):
     times = status_transition_times(to_bronze(_lines(spark), TRANSACTIONS))
     # By transaction, and by pair of statuses.
