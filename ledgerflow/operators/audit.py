@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 from ledgerflow.feeds import TRANSACTIONS, Feed
 from ledgerflow.functions import fold_upper, parse_date
 from ledgerflow.operators import conform
+from ledgerflow.session import stored
 
 
 def exact_duplicates(landed: DataFrame, feed: Feed = TRANSACTIONS) -> DataFrame:
     """Lines landed more than once: same feed fields and source file (NULLs equal),
     with the number of copies and of distinct loads that carried them.
 
-    Partial aggregation collapses copies before the shuffle, so a heavily
-    repeated line costs one partial row per task.
+    Most lines land once, so hashes are counted first and only lines whose hash
+    comes back are compared in full.  Partial aggregation collapses copies before
+    the shuffle, so a heavily repeated line costs one partial row per task.
     """
     keys = [*feed.fields, "source_file"]
+    hashed = landed.withColumn("__hash", F.xxhash64(*keys))
+    again = stored(hashed.groupBy("__hash").count().where("count > 1").select("__hash"), "repeated_hashes")
     return (
-        landed.groupBy(*keys)
+        hashed.join(again, "__hash", "left_semi").groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("batch_id").alias("loads"))
         .where(F.col("copies") > 1)
     )

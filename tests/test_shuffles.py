@@ -1,6 +1,7 @@
 """What jobs move and keep: lines cross the network once, and streams drop old versions."""
 
 from ledgerflow.feeds import TRANSACTIONS
+from ledgerflow.operators.audit import exact_duplicates
 from ledgerflow.operators.history import status_transition_times
 from ledgerflow.plans import replay
 from ledgerflow.session import prepare
@@ -44,6 +45,12 @@ def test_lines_of_new_files_are_found_without_a_shuffle(spark):
     assert {row.transaction_id for row in found.collect()} == {"t1", "t3"}
 
 
+def test_only_repeated_lines_are_shuffled_in_full(spark):
+    found = exact_duplicates(_lines(spark, ("t1", "a", "1"), ("t1", "a", "2"), ("t1", "a", "2"), (None, "a", "1"), (None, "a", "1"), ("a", None, "1")))
+    assert _plan(found).count("BroadcastHashJoin") == 1
+    assert {(row.transaction_id, row.source_file, row.copies, row.loads) for row in found.collect()} == {("t1", "a", 3, 2), (None, "a", 2, 1)}
+
+
 def test_stages_of_a_transaction_share_one_shuffle(spark):
     times = status_transition_times(to_bronze(_lines(spark), TRANSACTIONS))
     # By transaction, and by pair of statuses.
