@@ -59,3 +59,12 @@ def test_stages_of_a_transaction_share_one_shuffle(spark):
 
 def test_shuffles_start_with_enough_partitions(spark):
     assert int(prepare(spark).conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) == 200
+
+
+def test_versions_are_numbered_as_loads_see_them(spark):
+    # "t1" lands again in load 2 and has a later file in load 3.
+    lines = to_bronze(_lines(spark, ("t1", "a", "1"), ("t1", "a", "1"), ("t1", "", "2"), ("t1", "b", "3"), ("t2", "a", "3")), TRANSACTIONS)
+    spec = replay.transaction_spec()
+    history = replay.numbered_versions(replay.version_history(spec.prepare(lines), spec.keys, spec.rank))
+    found = replay.conformed_history(history, spec).select("transaction_id", "batch_id", "version").collect()
+    assert sorted(map(tuple, found)) == [("t1", "1", 1), ("t1", "2", 1), ("t1", "3", 2), ("t2", "3", 1)]
