@@ -180,3 +180,11 @@ def test_loads_in_turn_equal_one_pass_on_landed_tables(spark, tmp_path):
     nightly.backfill(spark, once, few)
     assert snapshot(turn) == snapshot(once)
     assert once.read("silver", nightly.CHANGES_TABLE).where(F.col("batch_id") == THIRD).count() == 0
+
+
+def test_backfill_keeps_no_working_tables(spark, landed, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    nightly.backfill(spark, wh, landed)
+    tracked = {*nightly.TRACKED, nightly.LATEST_TABLE, nightly.CHANGES_TABLE, nightly.REPLAYED_TABLE}
+    assert {path.name for path in (tmp_path / "silver").iterdir()} == tracked
+    assert not list((tmp_path / "_work").iterdir())
