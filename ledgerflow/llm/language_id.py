@@ -27,6 +27,8 @@ LETTER = re.compile(r"[^\W\d_]")
 HIDDEN = 16
 # Longer words are read in pieces of this many bytes.
 PIECE = 24
+# So many pieces run through the network at a time; its states take about 10 KB for each.
+AT_ONCE = 1024
 EDGE = 32
 
 
@@ -136,10 +138,10 @@ class LanguageModel:
             at[0].append(piece)
             at[1].append(word)
         for length, (pieces, owners) in by_length.items():
-            for start in range(0, len(pieces), 8192):
-                codes = _codes(pieces[start : start + 8192])
+            for start in range(0, len(pieces), AT_ONCE):
+                codes = _codes(pieces[start : start + AT_ONCE])
                 logs = self._forward(codes)[0][:, 1:-1].sum(axis=1)
-                np.add.at(out, np.array(owners[start : start + 8192]), np.column_stack([logs, np.full(len(codes), length)]))
+                np.add.at(out, np.array(owners[start : start + AT_ONCE]), np.column_stack([logs, np.full(len(codes), length)]))
         return out
 
 
