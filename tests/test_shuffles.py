@@ -2,6 +2,8 @@
 
 from ledgerflow.feeds import TRANSACTIONS
 from ledgerflow.operators.audit import exact_duplicates
+from ledgerflow.operators.classify import classify_lines
+from ledgerflow.operators.conform import latest_transaction_lines
 from ledgerflow.operators.history import status_transition_times
 from ledgerflow.plans import replay
 from ledgerflow.session import prepare
@@ -68,3 +70,18 @@ def test_versions_are_numbered_as_loads_see_them(spark):
     history = replay.numbered_versions(replay.version_history(spec.prepare(lines), spec.keys, spec.rank))
     found = replay.conformed_history(history, spec).select("transaction_id", "batch_id", "version").collect()
     assert sorted(map(tuple, found)) == [("t1", "1", 1), ("t1", "2", 1), ("t1", "3", 2), ("t2", "3", 1)]
+
+
+def test_many_accounts_do_not_shuffle_whole_lines_again(spark):
+    # Made up for the test: a transaction with two versions, one without an id, and one of an unknown account.
+    columns = ("transaction_id", "account_id", "updated_at", "transaction_timestamp", "amount", "currency")
+    rows = [("t1", "a1", "2026-01-01T00:00:00Z"), ("t1", "a2", "2026-01-02T00:00:00Z"), (None, "a1", "2026-01-01T00:00:00Z"), ("", "a2", None), ("t2", None, None), ("t3", "a9", None)]
+    landed = spark.createDataFrame([dict(zip(columns, (*row, "2026-01-01T00:00:00Z", "5.00", "USD"))) for row in rows], TRANSACTIONS.landed_schema)
+    accounts = spark.createDataFrame([("a1", "c1", "USD"), ("a2", "c2", "EUR"), (None, "c3", "USD")], "account_id string, customer_id string, account_currency string")
+    rates = spark.createDataFrame([], "rate_date date, base_currency string, quote_currency string, exchange_rate decimal(18,8)")
+    lines = latest_transaction_lines(to_bronze(landed, TRANSACTIONS))
+    few, many = classify_lines(lines, accounts, rates), classify_lines(lines, accounts, rates, broadcast=0)
+    found = {row.transaction_id: row for row in many.collect()}
+    assert found == {row.transaction_id: row for row in few.collect()}
+    assert {key: row.customer_id for key, row in found.items()} == {"t1": "c2", None: "c1", "": "c2", "t2": None, "t3": None}
+    assert "ReusedExchange" in _plan(many)
