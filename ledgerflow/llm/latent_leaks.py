@@ -102,6 +102,22 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
 
 
+def add_runs(table: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of rows of ``table`` over short runs of ``rows``, which begin at ``first``.
+
+    All runs take their next row at once, so no copy of all rows is made.
+    """
+    lengths = np.diff(np.append(first, len(rows)))
+    order = np.argsort(-lengths, kind="stable")
+    begins, total = first[order], table[rows[first[order]]]
+    for at in range(1, lengths.max(initial=0)):
+        longer = np.count_nonzero(lengths > at)
+        total[:longer] += table[rows[begins[:longer] + at]]
+    out = np.empty_like(total)
+    out[order] = total
+    return out
+
+
 def cut_words(frames: Iterable[pd.DataFrame], items: Items) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of rows with their words' numbers, the text of each word and its place there."""
     for rows in blocks(frames, "_text"):
@@ -143,13 +159,14 @@ def latent_space(texts: DataFrame, items: Items, rank: int = RANK, seed: int = 7
     size, weights = len(items.vocabulary), items.weights
     rank = min(rank, size)
     random = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, rank)))[0].astype(np.float32)
+    weighted = random * weights[:, None]
 
     def multiply(row: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The Gram matrix of rows of words, times ``random``."""
         total = np.zeros((size, rank), np.float32)
         if len(word):
             first = np.flatnonzero(np.diff(row, prepend=-1))
-            inner = np.add.reduceat(random[word] * weights[word, None], first)
+            inner = add_runs(weighted, word, first)
             inner = np.repeat(inner, np.diff(np.append(first, len(row))), axis=0)
             order = np.argsort(word, kind="stable")
             first = np.flatnonzero(np.diff(word[order], prepend=-1))
@@ -203,12 +220,12 @@ class Searcher:
         useful = np.flatnonzero((codes >= 0) & (items.weights[codes] > 0))
         if len(useful):
             first = np.flatnonzero(np.diff(number[useful], prepend=-1))
-            steps[number[useful][first]] = np.add.reduceat(items.space[codes[useful]], first)
+            steps[number[useful][first]] = add_runs(items.space, codes[useful], first)
         for step, searched in self.levels:
             # Longer steps are made of whole shorter ones.
             first = np.flatnonzero(step_starts(inside[begins], step))
             if len(first) < len(begins):
-                steps, begins = np.add.reduceat(steps, first), begins[first]
+                steps, begins = add_runs(steps, np.arange(len(steps)), first), begins[first]
             self._search(codes, text, steps, begins, searched, best)
         return [(own, item, cosine, share, answered) for (own, item), (share, cosine, answered) in best.items()]
 

@@ -143,3 +143,11 @@ def test_quality_counts(spark, docs):
         again = {i + j for i, window in enumerate(windows) if times[window] > 1 for j in range(5)}
         assert (row.n_words, row.n_repeat_words, row.word_chars) == (len(own), len(again), sum(len(word.decode()) for word in own))
         assert row.base_failed == (len(own) < 10 or 100 * len(again) > 20 * len(own))
+
+
+def test_short_runs_are_added_up_like_one_by_one():
+    table = np.random.default_rng(1).normal(size=(50, 4)).astype(np.float32)
+    rows = np.random.default_rng(2).integers(0, 50, 40)
+    first = np.array([0, 1, 9, 12, 39])
+    np.testing.assert_allclose(latent_leaks.add_runs(table, rows, first), np.add.reduceat(table[rows], first), atol=1e-5)
+    assert latent_leaks.add_runs(table, rows[:0], first[:0]).shape == (0, 4)
