@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def blocks(frames: Iterable[pd.DataFrame], text_col: str, chars: int = BLOCK_CHARS) -> Iterator[pd.DataFrame]:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import chat_events, fertility, language_id, latent_leaks, mixing, ngram_join, slots, substrings, subword_quality, token_counts
+from ledgerflow.llm.words import blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, key string, size array<int>, _text int, _id string, _lang string, _slot string, _key string"
 LONG = " ".join(f"word{i}" for i in range(30_000))
@@ -111,3 +113,8 @@ def test_slot_maps_keep_rows_in_place(spark, tmp_path):
         slots.save_map(version, path)
     assert slots.load_map(spark, path).first().version == 3
     assert slots.load_map(spark, path, 1).exceptAll(first).count() == 0
+
+
+def test_texts_are_read_in_blocks_of_a_million_characters():
+    texts = pd.DataFrame({"text": ["a" * 600_000] * 3})
+    assert [len(rows) for rows in blocks([texts], "text")] == [1, 2]
