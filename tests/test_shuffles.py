@@ -92,6 +92,12 @@ def test_many_accounts_do_not_shuffle_whole_lines_again(spark):
     assert "ReusedExchange" in _plan(many)
 
 
+def test_only_feed_text_of_latest_versions_is_shuffled(spark):
+    lines = latest_transaction_lines(to_bronze(_lines(spark, ("t1", "a", "1")), TRANSACTIONS))
+    above, _, below = _plan(lines).partition("Exchange hashpartitioning")
+    assert "record_updated_at" in above and "record_updated_at" not in below
+
+
 def test_channel_bands_share_one_shuffle_by_customer(spark):
     points = spark.createDataFrame(
         [("c1", "CARD", 5, 0), ("c1", "APP", 15, 1), ("c1", "CARD", 35, 3)], "customer_id string, channel string, __sec bigint, __bucket bigint"
